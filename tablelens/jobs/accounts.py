@@ -243,3 +243,155 @@ def insights(spark, data_dir):
         R.high_correlations(df, num, 0.65), C.categorical_summary(df, cat),
         NT.normality_test(df, num, [KEY], 5000), df.columns,
     )
+
+
+# Reference SQL (DuckDB dialect) for the queries whose result SQL can state.  Each reads
+# the tables as views named after them.
+
+_ACCOUNT_NUMERIC = ["tenure_months", "monthly_fee", "total_spend", "support_calls", "data_gb", "satisfaction",
+                    "churned", "tax_rate"]
+_ACCOUNT_TEXT = ["region", "plan", "contract", "payment_method", "total_charges", "referral_code", "notes"]
+
+
+def _finite_long_sql(cols: list[str]) -> str:
+    parts = [
+        f"SELECT '{c}' AS column_name, {i} AS ord, CAST({c} AS DOUBLE) AS x FROM accounts WHERE isfinite(CAST({c} AS DOUBLE))"
+        for i, c in enumerate(cols)
+    ]
+    return " UNION ALL ".join(parts)
+
+
+def _text_long_sql(cols: list[str]) -> str:
+    return " UNION ALL ".join(f"SELECT '{c}' AS column_name, {i} AS ord, {c} AS v FROM accounts" for i, c in enumerate(cols))
+
+
+NUMERIC_STATS_SQL = f"""
+SELECT column_name, count(x) AS count, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
+       quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3, max(x) AS max
+FROM ({_finite_long_sql(_ACCOUNT_NUMERIC)}) GROUP BY column_name
+"""
+
+SHAPE_STATS_SQL = f"""
+SELECT column_name, n, skew, kurtosis,
+       CASE WHEN skew IS NULL THEN 'N/A' WHEN round(skew, 4) > 1 THEN 'Right-skewed'
+            WHEN round(skew, 4) < -1 THEN 'Left-skewed' ELSE 'Symmetric' END AS skew_label
+FROM (
+  SELECT column_name, count(x) AS n,
+         CASE WHEN count(x) < 3 THEN NULL WHEN min(x) = max(x) THEN 0.0 ELSE skewness(x) END AS skew,
+         CASE WHEN count(x) < 4 THEN NULL WHEN min(x) = max(x) THEN 0.0 ELSE kurtosis(x) END AS kurtosis
+  FROM ({_finite_long_sql(_ACCOUNT_NUMERIC)}) GROUP BY column_name)
+"""
+
+IQR_OUTLIERS_SQL = f"""
+WITH v AS ({_finite_long_sql(_ACCOUNT_NUMERIC)}),
+q AS (SELECT column_name, count(x) AS count, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3 FROM v GROUP BY column_name),
+f AS (SELECT *, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence FROM q)
+SELECT f.column_name, f.count, f.q1, f.q3, f.iqr, f.lower_fence, f.upper_fence,
+       count_if(v.x < f.lower_fence OR v.x > f.upper_fence) AS outliers,
+       100.0 * count_if(v.x < f.lower_fence OR v.x > f.upper_fence) / f.count AS outlier_pct
+FROM f JOIN v USING (column_name)
+GROUP BY f.column_name, f.count, f.q1, f.q3, f.iqr, f.lower_fence, f.upper_fence
+"""
+
+BOX_STATS_SQL = f"""
+WITH v AS ({_finite_long_sql(_ACCOUNT_NUMERIC)}),
+q AS (SELECT column_name, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3
+      FROM v GROUP BY column_name),
+w AS (SELECT q.column_name, q1, median, q3,
+             least(q1, min(x) FILTER (WHERE x >= q1 - 1.5 * (q3 - q1))) AS lower_whisker,
+             greatest(q3, max(x) FILTER (WHERE x <= q3 + 1.5 * (q3 - q1))) AS upper_whisker
+      FROM q JOIN v USING (column_name) GROUP BY q.column_name, q1, median, q3)
+SELECT w.column_name, q1, median, q3, lower_whisker, upper_whisker, count_if(v.x < lower_whisker OR v.x > upper_whisker) AS n_fliers
+FROM w JOIN v USING (column_name) GROUP BY w.column_name, q1, median, q3, lower_whisker, upper_whisker
+"""
+
+CATEGORICAL_SUMMARY_SQL = f"""
+WITH v AS ({_text_long_sql(_ACCOUNT_TEXT)}),
+c AS (SELECT column_name, v, count(*) AS n FROM v GROUP BY ALL),
+t AS (SELECT column_name, sum(n) FILTER (WHERE v IS NOT NULL) AS non_null, coalesce(sum(n) FILTER (WHERE v IS NULL), 0) AS missing,
+             count(v) AS distinct_n, arg_min(v, (-n, v)) FILTER (WHERE v IS NOT NULL) AS top,
+             max(n) FILTER (WHERE v IS NOT NULL) AS top_count FROM c GROUP BY column_name)
+SELECT column_name, coalesce(non_null, 0) AS non_null, missing, distinct_n AS "distinct", coalesce(top, 'N/A') AS top,
+       coalesce(top_count, 0) AS top_count,
+       CASE WHEN coalesce(non_null, 0) > 0 THEN 100.0 * top_count / non_null ELSE 0.0 END AS top_pct,
+       CASE WHEN distinct_n <= 10 THEN 'Low' WHEN distinct_n <= 50 THEN 'Medium' ELSE 'High' END AS cardinality
+FROM t
+"""
+
+VALUE_COUNTS_SQL = f"""
+WITH v AS ({_text_long_sql(_ACCOUNT_TEXT)}),
+c AS (SELECT column_name, v AS value, count(*) AS n FROM v WHERE v IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value) AS rank,
+             sum(n) OVER (PARTITION BY column_name) AS tot FROM c)
+SELECT column_name, CAST(rank AS INTEGER) AS rank, value, n, 100.0 * n / tot AS pct FROM r WHERE rank <= 25
+"""
+
+STACKED_MEANS_SQL = """
+WITH m AS (SELECT contract, avg(tenure_months) AS a, avg(monthly_fee) FILTER (WHERE isfinite(monthly_fee)) AS b
+           FROM accounts WHERE contract IS NOT NULL GROUP BY contract ORDER BY contract LIMIT 12)
+SELECT contract, 'tenure_months' AS measure, a AS mean, 0.0 AS base, a AS top FROM m
+UNION ALL
+SELECT contract, 'monthly_fee', b, coalesce(a, 0.0), coalesce(a, 0.0) + b FROM m
+"""
+
+CROSSTAB_TOP_SQL = """
+WITH c AS (SELECT region, plan, count(*) AS n FROM accounts WHERE region IS NOT NULL AND plan IS NOT NULL GROUP BY ALL),
+ra AS (SELECT region, row_number() OVER (ORDER BY sum(n) DESC, region) AS region_rank FROM c GROUP BY region),
+rb AS (SELECT plan, row_number() OVER (ORDER BY sum(n) DESC, plan) AS plan_rank FROM c GROUP BY plan)
+SELECT ra.region, rb.plan, coalesce(c.n, 0) AS n, CAST(region_rank AS INTEGER) AS region_rank, CAST(plan_rank AS INTEGER) AS plan_rank
+FROM ra CROSS JOIN rb LEFT JOIN c ON c.region = ra.region AND c.plan = rb.plan
+WHERE region_rank <= 8 AND plan_rank <= 8
+"""
+
+CORRELATION_MATRIX_SQL = " UNION ALL ".join(
+    f"""SELECT '{a}' AS col_a, '{b}' AS col_b, count(*) AS n,
+         CASE WHEN count(*) >= 2 AND var_pop(a) > 0 AND var_pop(b) > 0 THEN corr(a, b) END AS r
+       FROM (SELECT CAST({a} AS DOUBLE) AS a, CAST({b} AS DOUBLE) AS b FROM accounts
+             WHERE isfinite(CAST({a} AS DOUBLE)) AND isfinite(CAST({b} AS DOUBLE)))"""
+    for i, a in enumerate(_ACCOUNT_NUMERIC) for b in _ACCOUNT_NUMERIC[i + 1:]
+)
+
+DUPLICATE_ROWS_SQL = """
+SELECT count(*) AS n_rows, (SELECT count(*) FROM (SELECT DISTINCT * FROM accounts)) AS n_distinct,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM accounts)) AS duplicate_rows
+FROM accounts
+"""
+
+PREVIEW_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY account_id) - 1 AS INTEGER) AS row_index, *
+FROM (SELECT * FROM accounts ORDER BY account_id LIMIT 8)
+"""
+
+COMPLETE_CASES_SQL = """
+SELECT account_id, tenure_months, monthly_fee, total_spend FROM accounts
+WHERE tenure_months IS NOT NULL AND monthly_fee IS NOT NULL AND NOT isnan(monthly_fee)
+  AND total_spend IS NOT NULL AND NOT isnan(total_spend)
+"""
+
+COERCE_NUMERIC_SQL = r"""
+SELECT account_id, total_charges,
+       CASE WHEN regexp_matches(trim(total_charges, E' \t\n\r\x0B\f'), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+            THEN CAST(trim(total_charges, E' \t\n\r\x0B\f') AS DOUBLE) END AS charges,
+       coalesce(CASE WHEN regexp_matches(trim(total_charges, E' \t\n\r\x0B\f'), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+            THEN CAST(trim(total_charges, E' \t\n\r\x0B\f') AS DOUBLE) END, 0.0) AS charges_or_zero
+FROM accounts
+"""
+
+SCATTER_MATRIX_SQL = """
+SELECT account_id, CAST(tenure_months AS DOUBLE) AS tenure_months, monthly_fee, total_spend,
+       CAST(support_calls AS DOUBLE) AS support_calls, data_gb, satisfaction
+FROM accounts
+WHERE isfinite(CAST(tenure_months AS DOUBLE)) AND isfinite(monthly_fee) AND isfinite(total_spend)
+  AND isfinite(CAST(support_calls AS DOUBLE)) AND isfinite(data_gb) AND isfinite(satisfaction)
+ORDER BY md5('42:' || CAST(account_id AS VARCHAR)), account_id
+LIMIT 1500
+"""
+
+FACET_SAMPLE_SQL = """
+SELECT plan, contract, account_id, x, y FROM (
+  SELECT plan, contract, account_id, CAST(tenure_months AS DOUBLE) AS x, monthly_fee AS y,
+         row_number() OVER (PARTITION BY plan, contract ORDER BY md5('42:' || CAST(account_id AS VARCHAR)), account_id) AS rn
+  FROM accounts
+  WHERE plan IS NOT NULL AND contract IS NOT NULL AND isfinite(CAST(tenure_months AS DOUBLE)) AND isfinite(monthly_fee))
+WHERE rn <= 300
+"""

@@ -104,3 +104,135 @@ def events_correlations(spark, data_dir):
 def approx_quartiles(spark, data_dir):
     return N.approx_quartiles(usage_events(spark, data_dir), MEASURES, 10_000)
 
+
+
+# Reference SQL (DuckDB dialect) for the queries whose result SQL can state; the event
+# log is a view named usage_events.
+
+GROUP_MEANS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY mean_latency_ms DESC, country) AS INTEGER) AS rank, country, mean_latency_ms, n
+FROM (SELECT country, avg(latency_ms) AS mean_latency_ms, count(*) AS n FROM usage_events
+      WHERE country IS NOT NULL AND isfinite(latency_ms) GROUP BY country)
+QUALIFY rank <= 15
+"""
+
+GROUP_COUNTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, account_id) AS INTEGER) AS rank, account_id, n, 100.0 * n / sum(n) OVER () AS pct
+FROM (SELECT account_id, count(*) AS n FROM usage_events WHERE account_id IS NOT NULL GROUP BY account_id)
+QUALIFY rank <= 15
+"""
+
+ROW_INDEX_SQL = """
+SELECT row_number() OVER (ORDER BY event_ts, event_id, ingest_ts) - 1 AS row_index, event_id, event_ts, ingest_ts
+FROM usage_events
+"""
+
+CATEGORY_SHARES_SQL = """
+SELECT channel, count(*) AS n, 100.0 * count(*) / sum(count(*)) OVER () AS pct
+FROM usage_events WHERE channel IS NOT NULL GROUP BY channel
+"""
+
+PARETO_SQL = """
+WITH t AS (SELECT account_id, coalesce(sum(bytes_used), 0) AS total FROM usage_events WHERE account_id IS NOT NULL GROUP BY account_id)
+SELECT row_number() OVER w AS rank, account_id, total, CAST(sum(total) OVER w AS BIGINT) AS cum_total,
+       CASE WHEN sum(total) OVER () <> 0 THEN 100.0 * sum(total) OVER w / sum(total) OVER () END AS cum_pct
+FROM t WINDOW w AS (ORDER BY total DESC, account_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+WATERFALL_SQL = """
+WITH s AS (SELECT event_type AS step, sum(amount) AS total FROM usage_events WHERE amount IS NOT NULL GROUP BY event_type),
+b AS (SELECT CAST(row_number() OVER (ORDER BY step) AS INTEGER) AS step_no, step, total,
+             coalesce(sum(total) OVER (ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0.0) AS start FROM s)
+SELECT step_no, step, total, start, start + total AS "end", CASE WHEN total >= 0 THEN 'up' ELSE 'down' END AS direction FROM b
+UNION ALL
+SELECT CAST((SELECT count(*) FROM s) + 1 AS INTEGER), 'Total', sum(amount), 0.0, sum(amount), 'total'
+FROM usage_events WHERE amount IS NOT NULL
+"""
+
+HEATMAP_SQL = """
+SELECT channel, device, count(*) AS n, avg(latency_ms) FILTER (WHERE isfinite(latency_ms)) AS mean_latency_ms
+FROM usage_events WHERE channel IS NOT NULL AND device IS NOT NULL GROUP BY ALL
+"""
+
+TREND_SERIES_SQL = """
+WITH d AS (SELECT CAST(event_ts AS DATE) AS day, count(*) AS n, coalesce(sum(amount), 0.0) AS total FROM usage_events GROUP BY 1),
+r AS (SELECT CAST(range AS DATE) AS day FROM range((SELECT min(day) FROM d), (SELECT max(day) FROM d) + INTERVAL 1 DAY, INTERVAL 1 DAY)),
+f AS (SELECT r.day, coalesce(n, 0) AS n, coalesce(total, 0.0) AS total FROM r LEFT JOIN d USING (day))
+SELECT day, n, total,
+       CASE WHEN row_number() OVER (ORDER BY day) >= 7 THEN avg(total) OVER (ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) END AS rolling_mean
+FROM f
+"""
+
+TREND_KPIS_SQL = """
+SELECT count(*) AS n, arg_min(amount, (event_ts, event_id, ingest_ts)) AS first, arg_max(amount, (event_ts, event_id, ingest_ts)) AS last,
+       arg_max(amount, (event_ts, event_id, ingest_ts)) - arg_min(amount, (event_ts, event_id, ingest_ts)) AS change,
+       CASE WHEN arg_min(amount, (event_ts, event_id, ingest_ts)) <> 0 THEN
+         100.0 * (arg_max(amount, (event_ts, event_id, ingest_ts)) - arg_min(amount, (event_ts, event_id, ingest_ts)))
+         / abs(arg_min(amount, (event_ts, event_id, ingest_ts))) END AS pct_change,
+       min(amount) AS min, max(amount) AS max, avg(amount) AS mean,
+       regr_slope(amount, epoch_us(event_ts) / 86400000000.0) AS slope
+FROM usage_events WHERE amount IS NOT NULL
+"""
+
+LABELED_POINTS_SQL = """
+SELECT * FROM (
+  SELECT 'high' AS kind, CAST(row_number() OVER (ORDER BY amount DESC, event_id, ingest_ts) AS INTEGER) AS rank, event_id, event_ts, amount,
+         event_type || ': ' || printf('%.2f', amount) AS label FROM usage_events WHERE amount IS NOT NULL QUALIFY rank <= 5)
+UNION ALL
+SELECT * FROM (
+  SELECT 'low', CAST(row_number() OVER (ORDER BY amount, event_id, ingest_ts) AS INTEGER) AS rank, event_id, event_ts, amount,
+         event_type || ': ' || printf('%.2f', amount) FROM usage_events WHERE amount IS NOT NULL QUALIFY rank <= 5)
+"""
+
+SAMPLE_ROWS_SQL = """
+SELECT * FROM usage_events ORDER BY md5('42:' || CAST(event_id AS VARCHAR)), ingest_ts LIMIT 5000
+"""
+
+EVENT_REPLAYS_SQL = """
+SELECT event_id, count(*) AS n_rows, count(DISTINCT ingest_ts) AS n_arrivals, count(*) - count(DISTINCT ingest_ts) AS exact_copies,
+       min(ingest_ts) AS first_ingest_ts, max(ingest_ts) AS last_ingest_ts
+FROM usage_events GROUP BY event_id HAVING count(*) > 1
+"""
+
+INGEST_DELAY_BUCKETS_SQL = """
+WITH d AS (SELECT (epoch_us(ingest_ts) - epoch_us(event_ts)) / 1e6 AS s FROM usage_events),
+b AS (SELECT CASE WHEN s < 0 THEN 1 WHEN s < 10 THEN 2 WHEN s < 60 THEN 3 WHEN s < 3600 THEN 4 WHEN s < 86400 THEN 5
+                  WHEN s < 604800 THEN 6 ELSE 7 END AS bucket_no FROM d),
+l AS (SELECT * FROM (VALUES (1, 'negative'), (2, 'under_10s'), (3, '10s_to_1m'), (4, '1m_to_1h'), (5, '1h_to_1d'),
+                            (6, '1d_to_7d'), (7, '7d_plus')) t(bucket_no, bucket))
+SELECT CAST(l.bucket_no AS INTEGER) AS bucket_no, bucket, count(b.bucket_no) AS n,
+       100.0 * count(b.bucket_no) / (SELECT count(*) FROM usage_events) AS pct
+FROM l LEFT JOIN b USING (bucket_no) GROUP BY ALL
+"""
+
+_MEASURE_PAIRS = [("amount", "duration_s"), ("amount", "bytes_used"), ("amount", "latency_ms"),
+                  ("duration_s", "bytes_used"), ("duration_s", "latency_ms"), ("bytes_used", "latency_ms")]
+
+EVENTS_CORRELATIONS_SQL = " UNION ALL ".join(
+    f"""SELECT '{a}' AS col_a, '{b}' AS col_b, count(*) AS n,
+         CASE WHEN count(*) >= 2 AND var_pop(a) > 0 AND var_pop(b) > 0 THEN corr(a, b) END AS r,
+         coalesce(abs(CASE WHEN count(*) >= 2 AND var_pop(a) > 0 AND var_pop(b) > 0 THEN corr(a, b) END) >= 0.65, false) AS high
+       FROM (SELECT CAST({a} AS DOUBLE) AS a, CAST({b} AS DOUBLE) AS b FROM usage_events
+             WHERE isfinite(CAST({a} AS DOUBLE)) AND isfinite(CAST({b} AS DOUBLE)))"""
+    for a, b in _MEASURE_PAIRS
+)
+
+EVENTS_COLUMN_SUMMARY_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, {i + 1} AS ordinal, '{t}' AS data_type,
+         count(*) FILTER (WHERE NOT ({miss})) AS non_null, count(*) FILTER (WHERE {miss}) AS missing,
+         100.0 * count(*) FILTER (WHERE {miss}) / count(*) AS missing_pct,
+         count(DISTINCT {c}) FILTER (WHERE NOT ({miss})) AS "distinct" FROM usage_events"""
+    for i, (c, t, miss) in enumerate([
+        ("event_id", "bigint", "event_id IS NULL"), ("account_id", "bigint", "account_id IS NULL"),
+        ("event_ts", "timestamp_ntz", "event_ts IS NULL"), ("ingest_ts", "timestamp_ntz", "ingest_ts IS NULL"),
+        ("event_type", "string", "event_type IS NULL"), ("channel", "string", "channel IS NULL"),
+        ("status", "string", "status IS NULL"), ("amount", "double", "amount IS NULL OR isnan(amount)"),
+        ("duration_s", "double", "duration_s IS NULL OR isnan(duration_s)"), ("bytes_used", "bigint", "bytes_used IS NULL"),
+        ("latency_ms", "double", "latency_ms IS NULL OR isnan(latency_ms)"), ("device", "string", "device IS NULL"),
+        ("country", "string", "country IS NULL"), ("user_agent", "string", "user_agent IS NULL"),
+    ])
+)
+EVENTS_COLUMN_SUMMARY_SQL = f"""
+SELECT *, CAST(row_number() OVER (ORDER BY missing_pct DESC, ordinal) AS INTEGER) AS rank
+FROM ({EVENTS_COLUMN_SUMMARY_SQL})
+"""
