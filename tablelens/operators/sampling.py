@@ -34,13 +34,24 @@ def sample_rows(df: DataFrame, key: list[str], n: int, seed: int = 42, tie_break
     return out.select(*[q(c) for c in df.columns])
 
 
-def facet_sample(df: DataFrame, x: str, y: str, row: str, col: str, key: str, n: int = 300, seed: int = 42) -> DataFrame:
-    """At most ``n`` complete ``(x, y)`` points per ``(row, col)`` cell."""
-    rows = df.select(q(row).alias(row), q(col).alias(col), q(key).alias(key), finite(df, x).alias("x"), finite(df, y).alias("y")).where(
-        F.col(row).isNotNull() & F.col(col).isNotNull() & F.col("x").isNotNull() & F.col("y").isNotNull()
+def _ties(df: DataFrame, key: str, tie_break: list[str] | None) -> list[str]:
+    return list(tie_break) if tie_break else [key]
+
+
+def facet_sample(df: DataFrame, x: str, y: str, row: str, col: str | None, key: str, n: int = 300, seed: int = 42,
+                 tie_break: list[str] | None = None) -> DataFrame:
+    """At most ``n`` complete ``(x, y)`` points per ``(row, col)`` cell; without ``col`` the
+    cells are the levels of ``row`` and ``col`` is the single level `All`."""
+    ties = _ties(df, key, tie_break)
+    col_expr = q(col) if col else F.lit("All")
+    col_name = col or "col"
+    extra = [q(t).alias(t) for t in ties if t != key]
+    rows = df.select(q(row).alias(row), col_expr.alias(col_name), q(key).alias(key), *extra, finite(df, x).alias("x"),
+                     finite(df, y).alias("y")).where(
+        F.col(row).isNotNull() & F.col(col_name).isNotNull() & F.col("x").isNotNull() & F.col("y").isNotNull()
     )
-    out = first_k(rows, [row, col], sample_key(seed, F.col(key)), [F.col(key)], n)
-    return out.select(row, col, key, "x", "y")
+    out = first_k(rows, [row, col_name], sample_key(seed, F.col(key)), [F.col(t) for t in ties], n)
+    return out.select(row, col_name, key, "x", "y")
 
 
 def scatter_pairs(cols: list[str], max_cols: int = 6, max_pairs: int = 6) -> list[tuple[str, str]]:
@@ -49,7 +60,7 @@ def scatter_pairs(cols: list[str], max_cols: int = 6, max_pairs: int = 6) -> lis
 
 
 def scatter_points(df: DataFrame, pairs: list[tuple[str, str]], key: str, color: str | None = None, n: int = 1000,
-                   seed: int = 42) -> DataFrame:
+                   seed: int = 42, tie_break: list[str] | None = None) -> DataFrame:
     """Per pair, at most ``n`` rows complete in x, y (and colour), sampled by key."""
     color_col = q(color) if color else F.lit(None).cast("string")
     entries = [
@@ -60,15 +71,17 @@ def scatter_points(df: DataFrame, pairs: list[tuple[str, str]], key: str, color:
     if not entries:
         return df.sparkSession.createDataFrame(
             [], f"pair_no int, x_column string, y_column string, {key} {df.schema[key].dataType.simpleString()}, x double, y double, color string")
-    long = df.select(q(key).alias(key), color_col.alias("color"), F.inline(F.array(*entries))).where(
+    ties = _ties(df, key, tie_break)
+    extra = [q(t).alias(t) for t in ties if t != key]
+    long = df.select(q(key).alias(key), *extra, color_col.alias("color"), F.inline(F.array(*entries))).where(
         F.col("x").isNotNull() & F.col("y").isNotNull() & (F.col("color").isNotNull() if color else F.lit(True))
     )
-    out = first_k(long, ["pair_no"], sample_key(seed, F.col(key)), [F.col(key)], n)
+    out = first_k(long, ["pair_no"], sample_key(seed, F.col(key)), [F.col(t) for t in ties], n)
     return out.select("pair_no", "x_column", "y_column", key, "x", "y", "color")
 
 
 def bubble_points(df: DataFrame, x: str, y: str, size: str, key: str, color: str | None = None, n: int = 500,
-                  seed: int = 42, lo: float = 20.0, span: float = 600.0) -> DataFrame:
+                  seed: int = 42, lo: float = 20.0, span: float = 600.0, tie_break: list[str] | None = None) -> DataFrame:
     """``n`` complete rows with a marker size scaled by the sample's own range of ``size``."""
     cond = F.lit(True)
     cols = {"x": finite(df, x), "y": finite(df, y), "size_value": finite(df, size)}
@@ -77,21 +90,27 @@ def bubble_points(df: DataFrame, x: str, y: str, size: str, key: str, color: str
     color_col = q(color) if color else F.lit(None).cast("string")
     if color:
         cond = cond & color_col.isNotNull()
-    rows = df.select(q(key).alias(key), *[v.alias(k) for k, v in cols.items()], color_col.alias("color")).where(cond).withColumn("_g", F.lit(0))
-    s = first_k(rows, ["_g"], sample_key(seed, F.col(key)), [F.col(key)], n)
+    ties = _ties(df, key, tie_break)
+    extra = [q(t).alias(t) for t in ties if t != key]
+    rows = df.select(q(key).alias(key), *extra, *[v.alias(k) for k, v in cols.items()], color_col.alias("color")).where(
+        cond).withColumn("_g", F.lit(0))
+    s = first_k(rows, ["_g"], sample_key(seed, F.col(key)), [F.col(t) for t in ties], n)
     w = Window.partitionBy("_g")
     mn, mx = F.min("size_value").over(w), F.max("size_value").over(w)
     scaled = F.greatest(F.lit(lo), F.lit(lo) + F.lit(span) * (F.col("size_value") - mn) / (mx - mn + F.lit(1e-9)))
     return s.select(key, "x", "y", "size_value", scaled.alias("size"), "color")
 
 
-def scatter_matrix(df: DataFrame, cols: list[str], key: str, n: int = 1500, seed: int = 42) -> DataFrame:
+def scatter_matrix(df: DataFrame, cols: list[str], key: str, n: int = 1500, seed: int = 42,
+                   tie_break: list[str] | None = None) -> DataFrame:
     """One sample of ``n`` rows complete in every listed column, shared by all pairs."""
     cond = F.lit(True)
     for c in cols:
         cond = cond & finite(df, c).isNotNull()
-    rows = df.select(q(key).alias(key), *[finite(df, c).alias(c) for c in cols]).where(cond).withColumn("_g", F.lit(0))
-    s = first_k(rows, ["_g"], sample_key(seed, F.col(key)), [F.col(key)], n)
+    ties = _ties(df, key, tie_break)
+    extra = [q(t).alias(t) for t in ties if t != key]
+    rows = df.select(q(key).alias(key), *extra, *[finite(df, c).alias(c) for c in cols]).where(cond).withColumn("_g", F.lit(0))
+    s = first_k(rows, ["_g"], sample_key(seed, F.col(key)), [F.col(t) for t in ties], n)
     return s.select(key, *cols)
 
 

@@ -40,7 +40,7 @@ def rolling_trend(df: DataFrame, cols: list[str], order_by: list[str], keep: lis
     for c in cols:
         parts.append(
             df.select(*[q(k) for k in dict.fromkeys(keep + order_by)], finite(df, c).alias("value"))
-            .where(F.col("value").isNotNull())
+            .where(F.col("value").isNotNull() & q(order_by[0]).isNotNull())
             .withColumn("column_name", F.lit(c))
         )
     long = parts[0]

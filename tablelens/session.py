@@ -44,3 +44,13 @@ def output_dir(spark: SparkSession, job: str, path: str | None = None) -> str:
     if configured:
         return os.path.join(configured, job)
     return os.path.join(shared_dir(spark), "tablelens-output", job)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small result once and cut its lineage with a reliable checkpoint.
+
+    Later plans that read it start from the checkpointed files in the shared folder
+    instead of re-running (and re-optimising) the whole query behind it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
