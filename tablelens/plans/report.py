@@ -11,6 +11,7 @@ returned (section, row count) is read back from what was written.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -104,90 +105,105 @@ def facet_trends(points: DataFrame, row: str, col: str) -> DataFrame:
     return fit.where(F.col("n") > 2).orderBy(row, col).select(row, col, "n", "slope", "intercept")
 
 
-def sections(ds: Dataset, s: Settings = CURRENT, names: list[str] | None = None) -> dict[str, DataFrame]:
-    """Lazy section tables of one dataset under the given settings."""
+def sections(ds: Dataset, s: Settings = CURRENT, names: list[str] | None = None) -> dict[str, Callable[[], DataFrame]]:
+    """Section builders of one dataset under the given settings: name -> function that
+    returns the section's lazy DataFrame (so sections can be planned in parallel)."""
     df, spark = ds.df, ds.df.sparkSession
     num = columns_of_kind(df, "numeric", ds.exclude)
     cat = columns_of_kind(df, "categorical", ds.exclude)
     picks = P.picks(P.column_roles(df, ds.exclude))
     ties = ds.tie_break or None
-    corr = R.correlation_matrix(df, num)
-    high = R.high_correlations(df, num, s.corr_threshold, corr)
-    if s.abs_correlations:
-        high = high.withColumn("r", F.col("abs_r"))
-    out: dict[str, DataFrame] = {
-        "overview": T.overview(df, s.boolean_kind),
-        "type_distribution": T.type_distribution(df),
-        "column_summary": T.column_summary(df),
-        "missing_ranking": T.missing_ranking(df),
-        "missing_matrix": T.missing_matrix(df, ds.order_by),
-        "numeric_stats": N.numeric_stats(df, num),
-        "shape_stats": N.shape_stats(df, num),
-        "iqr_outliers": N.iqr_outliers(df, num, s.iqr_k),
-        "normality_test": NT.normality_test(df, num, [ds.key], s.shapiro_sample, s.alpha, s.seed, ties),
-        "categorical_summary": C.categorical_summary(df, cat),
-        "value_counts": C.value_counts(df, cat, s.top_values, s.value_share_of_kept),
-        "category_bars": C.category_bars(df, cat),
-        "correlation_matrix": corr,
-        "correlation_dots": R.correlation_dots(df, num),
+
+    def first(chart: str, role: str):
+        return (picks.get((chart, role)) or [None])[0]
+
+    def high():
+        h = R.high_correlations(df, num, s.corr_threshold)
+        return h.withColumn("r", F.col("abs_r")) if s.abs_correlations else h
+
+    out: dict[str, Callable[[], DataFrame]] = {
+        "overview": lambda: T.overview(df, s.boolean_kind),
+        "type_distribution": lambda: T.type_distribution(df),
+        "column_summary": lambda: T.column_summary(df),
+        "missing_ranking": lambda: T.missing_ranking(df),
+        "missing_matrix": lambda: T.missing_matrix(df, ds.order_by),
+        "numeric_stats": lambda: N.numeric_stats(df, num),
+        "shape_stats": lambda: N.shape_stats(df, num),
+        "iqr_outliers": lambda: N.iqr_outliers(df, num, s.iqr_k),
+        "normality_test": lambda: NT.normality_test(df, num, [ds.key], s.shapiro_sample, s.alpha, s.seed, ties),
+        "categorical_summary": lambda: C.categorical_summary(df, cat),
+        "value_counts": lambda: C.value_counts(df, cat, s.top_values, s.value_share_of_kept),
+        "category_bars": lambda: C.category_bars(df, cat),
+        "correlation_matrix": lambda: R.correlation_matrix(df, num),
+        "correlation_dots": lambda: R.correlation_dots(df, num),
         "high_correlations": high,
-        "histogram": N.histogram(df, num, s.bins),
-        "box_stats": N.box_stats(df, num, s.iqr_k),
-        "violin_density": N.violin_density(df, num),
-        "qq_points": NT.qq_points(df, num, [ds.key], s.qq_sample, s.seed, tie_break=ties),
-        "preview": L.preview(df, ds.order_by, s.preview_rows),
+        "histogram": lambda: N.histogram(df, num, s.bins),
+        "box_stats": lambda: N.box_stats(df, num, s.iqr_k),
+        "violin_density": lambda: N.violin_density(df, num),
+        "qq_points": lambda: NT.qq_points(df, num, [ds.key], s.qq_sample, s.seed, tie_break=ties),
+        "preview": lambda: L.preview(df, ds.order_by, s.preview_rows),
     }
     pairs = [(x, y) for x, y in zip(picks.get(("scatter", "x"), []), picks.get(("scatter", "y"), []))]
-    color = (picks.get(("scatter", "color")) or [None])[0]
-    scatter = L.scatter_points(df, pairs, ds.key, color, s.scatter_sample, s.seed, ties)
+
+    def scatter():
+        return L.scatter_points(df, pairs, ds.key, first("scatter", "color"), s.scatter_sample, s.seed, ties)
+
     out["scatter_points"] = scatter
-    out["pair_trends"] = pair_trends(scatter)
-    time_col = (picks.get(("line", "time")) or [None])[0]
+    out["pair_trends"] = lambda: pair_trends(scatter())
+    time_col = first("line", "time")
     if time_col:
-        out["time_trend"] = W.time_trend(df, picks.get(("line", "y"), []), [time_col, *ds.order_by], [time_col, ds.key], 30)
+        out["time_trend"] = lambda: W.time_trend(df, picks.get(("line", "y"), []), [time_col, *ds.order_by],
+                                                 [time_col, ds.key], 30)
     else:
-        out["time_trend"] = W.index_trend(df, num[:6], ds.order_by, [ds.key], 20)
-    bar_by = (picks.get(("bar", "by")) or [None])[0]
-    values = picks.get(("bar", "value"), [])
+        out["time_trend"] = lambda: W.index_trend(df, num[:6], ds.order_by, [ds.key], 20)
+    bar_by, values = first("bar", "by"), picks.get(("bar", "value"), [])
     if bar_by and values:
-        out["group_means"] = G.group_means(df, bar_by, values[0], 15)
-        out["stacked_means"] = (G.stacked_means(df, bar_by, values[:2], 12) if len(values) >= 2
-                                else G.group_counts(df, bar_by, 15))
+        out["group_means"] = lambda: G.group_means(df, bar_by, values[0], 15)
+        out["stacked_means"] = (lambda: G.stacked_means(df, bar_by, values[:2], 12)) if len(values) >= 2 \
+            else (lambda: G.group_counts(df, bar_by, 15))
     else:
-        out["group_means"] = _empty(spark, "rank int, by string, mean double, n long")
-        out["stacked_means"] = _empty(spark, "by string, measure string, mean double, base double, top double")
+        out["group_means"] = lambda: _empty(spark, "rank int, by string, mean double, n long")
+        out["stacked_means"] = lambda: _empty(spark, "by string, measure string, mean double, base double, top double")
     bub = picks.get(("bubble", "x"), []) + picks.get(("bubble", "y"), []) + picks.get(("bubble", "size"), [])
     if len(bub) == 3:
-        out["bubble_points"] = L.bubble_points(df, *bub, ds.key, (picks.get(("bubble", "color")) or [None])[0],
-                                               s.bubble_sample, s.seed, tie_break=ties)
+        out["bubble_points"] = lambda: L.bubble_points(df, *bub, ds.key, first("bubble", "color"), s.bubble_sample,
+                                                       s.seed, tie_break=ties)
     else:
-        out["bubble_points"] = _empty(spark, "key long, x double, y double, size_value double, size double, color string")
-    src, tgt = picks.get(("sankey", "source")), picks.get(("sankey", "target"))
+        out["bubble_points"] = lambda: _empty(spark, "key long, x double, y double, size_value double, size double, color string")
+    src, tgt = first("sankey", "source"), first("sankey", "target")
     if src and tgt:
-        out["sankey_nodes"] = G.sankey_nodes(df, src[0], tgt[0], s.sankey_top)
-        out["sankey_links"] = G.sankey_links(df, src[0], tgt[0], s.sankey_top)
+        out["sankey_nodes"] = lambda: G.sankey_nodes(df, src, tgt, s.sankey_top)
+        out["sankey_links"] = lambda: G.sankey_links(df, src, tgt, s.sankey_top)
     else:
-        out["sankey_nodes"] = _empty(spark, "side string, label string, rank int, total long, height double, y_bottom double, y_top double")
-        out["sankey_links"] = _empty(spark, "source string, target string, n long, width double, source_y0 double, target_y0 double")
-    wrap_v, wrap_by = picks.get(("facet_wrap", "value")), picks.get(("facet_wrap", "by"))
+        out["sankey_nodes"] = lambda: _empty(
+            spark, "side string, label string, rank int, total long, height double, y_bottom double, y_top double")
+        out["sankey_links"] = lambda: _empty(
+            spark, "source string, target string, n long, width double, source_y0 double, target_y0 double")
+    wrap_v, wrap_by = first("facet_wrap", "value"), first("facet_wrap", "by")
     if wrap_v and wrap_by:
-        out["facet_histogram"] = G.facet_histogram(df, wrap_v[0], wrap_by[0], 20, s.facet_panels)
+        out["facet_histogram"] = lambda: G.facet_histogram(df, wrap_v, wrap_by, 20, s.facet_panels)
     else:
-        out["facet_histogram"] = _empty(spark, "level string, bin int, lo double, hi double, n long, level_n long, level_mean double")
-    gx, gy, grow = picks.get(("facet_grid", "x")), picks.get(("facet_grid", "y")), picks.get(("facet_grid", "row"))
+        out["facet_histogram"] = lambda: _empty(
+            spark, "level string, bin int, lo double, hi double, n long, level_n long, level_mean double")
+    gx, gy, grow, gcol = first("facet_grid", "x"), first("facet_grid", "y"), first("facet_grid", "row"), first("facet_grid", "col")
     if gx and gy and grow:
-        gcol = (picks.get(("facet_grid", "col")) or [None])[0]
-        fs = L.facet_sample(df, gx[0], gy[0], grow[0], gcol, ds.key, s.facet_sample, s.seed, ties)
-        out["facet_sample"] = fs
-        out["facet_trends"] = facet_trends(fs, grow[0], gcol or "col")
+        def facets():
+            return L.facet_sample(df, gx, gy, grow, gcol, ds.key, s.facet_sample, s.seed, ties)
+
+        out["facet_sample"] = facets
+        out["facet_trends"] = lambda: facet_trends(facets(), grow, gcol or "col")
     else:
-        out["facet_sample"] = _empty(spark, "row string, col string, key long, x double, y double")
-        out["facet_trends"] = _empty(spark, "row string, col string, n long, slope double, intercept double")
+        out["facet_sample"] = lambda: _empty(spark, "row string, col string, key long, x double, y double")
+        out["facet_trends"] = lambda: _empty(spark, "row string, col string, n long, slope double, intercept double")
     matrix_cols = picks.get(("scatter_matrix", "column"), [])
-    out["scatter_matrix"] = L.scatter_matrix(df, matrix_cols, ds.key, s.matrix_sample, s.seed, ties) if len(matrix_cols) >= 2 \
-        else _empty(spark, "key long")
     if len(matrix_cols) >= 2:
-        out["scatter_matrix_diagonal"] = L.scatter_matrix_diagonal(out["scatter_matrix"], matrix_cols)
+        def matrix():
+            return L.scatter_matrix(df, matrix_cols, ds.key, s.matrix_sample, s.seed, ties)
+
+        out["scatter_matrix"] = matrix
+        out["scatter_matrix_diagonal"] = lambda: L.scatter_matrix_diagonal(matrix(), matrix_cols)
+    else:
+        out["scatter_matrix"] = lambda: _empty(spark, "key long")
     if names is not None:
         keep = set(names) | ({"scatter_matrix_diagonal"} if "scatter_matrix" in names else set())
         out = {k: v for k, v in out.items() if k in keep}
