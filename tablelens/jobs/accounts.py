@@ -178,6 +178,11 @@ def scatter_matrix(spark, data_dir, n: int = 1500):
     return L.scatter_matrix(accounts(spark, data_dir), MATRIX_COLUMNS, KEY, n)
 
 
+def scatter_matrix_diagonal(spark, data_dir, n: int = 1500):
+    """Kernel density of each scatter-matrix column over the shared sample, on 1000 points."""
+    return L.scatter_matrix_diagonal(scatter_matrix(spark, data_dir, n), MATRIX_COLUMNS, 1000)
+
+
 def index_trend(spark, data_dir):
     return W.index_trend(accounts(spark, data_dir), [FEE, "data_gb"], [KEY], [KEY], 20)
 

@@ -184,6 +184,26 @@ def csv_column_types(lines: DataFrame) -> DataFrame:
     return column_types(read_csv_cells(lines), headers)
 
 
+def csv_column_summary(lines: DataFrame) -> DataFrame:
+    """Per CSV file and header column: inferred type, present and missing cells, missing %
+    of the kept records, and distinct present values compared by their typed value."""
+    headers, _ = _parsed(lines)
+    cells = read_csv_cells(lines)
+    types = column_types(cells, headers)
+    typed = cells.join(types.select("file_name", "column_no", "kind"), ["file_name", "column_no"]).select(
+        "file_name", "column_no", typed_value(F.col("value"), F.col("kind")).alias("_typed"),
+    )
+    distinct = typed.where(F.col("_typed").isNotNull()).groupBy("file_name", "column_no", "_typed").agg(
+        F.count(F.lit(1)).alias("_c")).groupBy("file_name", "column_no").agg(F.count(F.lit(1)).alias("distinct"))
+    records = F.col("n_present") + F.col("n_missing")
+    return types.join(distinct, ["file_name", "column_no"], "left").select(
+        "file_name", "column_no", "column_name", "kind", F.col("n_present").alias("non_null"),
+        F.col("n_missing").alias("missing"),
+        F.when(records > 0, F.col("n_missing") * 100.0 / records).otherwise(F.lit(0.0)).alias("missing_pct"),
+        F.coalesce("distinct", F.lit(0)).cast("long").alias("distinct"),
+    )
+
+
 def csv_preview(lines: DataFrame, n: int = 8) -> DataFrame:
     """Cells of the first ``n`` kept records of each file, numbered ``row_index`` from 0."""
     cells = read_csv_cells(lines)
