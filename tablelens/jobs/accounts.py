@@ -400,3 +400,171 @@ SELECT plan, contract, account_id, x, y FROM (
   WHERE plan IS NOT NULL AND contract IS NOT NULL AND isfinite(CAST(tenure_months AS DOUBLE)) AND isfinite(monthly_fee))
 WHERE rn <= 300
 """
+
+_ACCOUNT_COLUMNS = [
+    ("account_id", "bigint", False), ("signup_ts", "timestamp_ntz", False), ("region", "string", False),
+    ("plan", "string", False), ("contract", "string", False), ("payment_method", "string", False),
+    ("tenure_months", "int", False), ("monthly_fee", "double", True), ("total_charges", "string", False),
+    ("total_spend", "double", True), ("support_calls", "int", False), ("data_gb", "double", True),
+    ("satisfaction", "double", True), ("referral_code", "string", False), ("is_senior", "boolean", False),
+    ("churned", "int", False), ("notes", "string", False), ("tax_rate", "double", True),
+]
+
+
+def _missing_sql(c: str, floating: bool) -> str:
+    return f"({c} IS NULL OR isnan({c}))" if floating else f"({c} IS NULL)"
+
+
+_COLUMN_COUNTS_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, {i + 1} AS ordinal, '{t}' AS data_type,
+         count(*) FILTER (WHERE NOT {_missing_sql(c, f)}) AS non_null, count(*) FILTER (WHERE {_missing_sql(c, f)}) AS missing,
+         count(*) AS n_rows,
+         count(DISTINCT {c}) FILTER (WHERE NOT {_missing_sql(c, f)}) AS distinct_n FROM accounts"""
+    for i, (c, t, f) in enumerate(_ACCOUNT_COLUMNS)
+)
+
+COLUMN_SUMMARY_SQL = f"""
+SELECT column_name, ordinal, data_type, non_null, missing,
+       CASE WHEN n_rows = 0 THEN 0.0 ELSE 100.0 * missing / n_rows END AS missing_pct, distinct_n AS "distinct",
+       CAST(row_number() OVER (ORDER BY CASE WHEN n_rows = 0 THEN 0.0 ELSE 100.0 * missing / n_rows END DESC, ordinal) AS INTEGER) AS rank
+FROM ({_COLUMN_COUNTS_SQL})
+"""
+
+MISSING_RANKING_SQL = f"""
+WITH c AS (SELECT column_name, ordinal, missing, round(100.0 * missing / n_rows, 2) AS missing_pct FROM ({_COLUMN_COUNTS_SQL}) WHERE missing > 0)
+SELECT column_name, missing, missing_pct,
+       CASE WHEN missing_pct < 5 THEN 'Low' WHEN missing_pct < 20 THEN 'Moderate' ELSE 'High' END AS severity,
+       missing_pct > 20 AS over_20, CAST(row_number() OVER (ORDER BY missing_pct DESC, ordinal) AS INTEGER) AS rank
+FROM c
+"""
+
+OVERVIEW_SQL = f"""
+WITH m AS (SELECT CAST(sum(missing) AS BIGINT) AS missing_cells FROM ({_COLUMN_COUNTS_SQL})),
+n AS (SELECT count(*) AS n_rows, count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM accounts)) AS duplicate_rows FROM accounts)
+SELECT n_rows, 18 AS n_columns, 9 AS n_numeric, 7 AS n_categorical, 1 AS n_datetime, 1 AS n_boolean, duplicate_rows,
+       missing_cells, CASE WHEN n_rows = 0 THEN 0.0 ELSE 100.0 * missing_cells / (n_rows * 18) END AS missing_pct,
+       CASE WHEN 100.0 * missing_cells / (n_rows * 18) > 10 THEN 'red' WHEN missing_cells > 0 THEN 'amber' ELSE 'green' END AS missing_status,
+       CASE WHEN duplicate_rows > 0 THEN 'red' ELSE 'green' END AS duplicate_status
+FROM n, m
+"""
+
+HISTOGRAM_SQL = f"""
+WITH v AS ({_finite_long_sql(_ACCOUNT_NUMERIC)}),
+s AS (SELECT column_name, avg(x) AS mean, quantile_cont(x, 0.5) AS median,
+             CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+             CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi FROM v GROUP BY column_name),
+g AS (SELECT v.column_name, v.x, s.lo, (s.hi - s.lo) / 30 AS step,
+             greatest(0, least(CAST(floor((v.x - s.lo) / (s.hi - s.lo) * 30) AS INTEGER), 29)) AS b0 FROM v JOIN s USING (column_name)),
+b1 AS (SELECT column_name, CASE WHEN x < lo + b0 * step THEN b0 - 1 ELSE b0 END AS b, x, lo, step FROM g),
+b2 AS (SELECT column_name, CASE WHEN x >= lo + (b + 1) * step AND b < 29 THEN b + 1 ELSE b END AS bin FROM b1),
+c AS (SELECT column_name, bin, count(*) AS n FROM b2 GROUP BY ALL),
+grid AS (SELECT s.*, CAST(i AS INTEGER) AS bin FROM s, range(30) t(i))
+SELECT grid.column_name, grid.bin, lo + grid.bin * ((hi - lo) / 30) AS lo, lo + (grid.bin + 1) * ((hi - lo) / 30) AS hi,
+       coalesce(c.n, 0) AS n, mean, median
+FROM grid LEFT JOIN c ON c.column_name = grid.column_name AND c.bin = grid.bin
+"""
+
+CATEGORY_BARS_SQL = f"""
+WITH v AS ({_text_long_sql(_ACCOUNT_TEXT)}),
+c AS (SELECT column_name, v AS value, count(*) AS n FROM v WHERE v IS NOT NULL GROUP BY ALL),
+e AS (SELECT column_name FROM c GROUP BY column_name HAVING count(*) BETWEEN 1 AND 25),
+r AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value) AS rank FROM c WHERE column_name IN (SELECT * FROM e))
+SELECT column_name, CAST(rank AS INTEGER) AS rank, value, substring(value, 1, 25) AS label, n FROM r WHERE rank <= 15
+"""
+
+HIGH_CORRELATIONS_SQL = f"""
+WITH m AS ({CORRELATION_MATRIX_SQL}),
+o AS (SELECT * FROM (VALUES {", ".join(f"('{c}', {i})" for i, c in enumerate(_ACCOUNT_NUMERIC))}) t(c, i))
+SELECT CAST(row_number() OVER (ORDER BY abs(r) DESC, oa.i, ob.i) AS INTEGER) AS rank, col_a, col_b, r, abs(r) AS abs_r,
+       CASE WHEN r > 0 THEN 'Positive' ELSE 'Negative' END AS sign, CASE WHEN abs(r) >= 0.9 THEN 'Very high' ELSE 'High' END AS strength
+FROM m JOIN o oa ON oa.c = col_a JOIN o ob ON ob.c = col_b
+WHERE r IS NOT NULL AND abs(r) >= 0.65
+"""
+
+OUTLIER_ROWS_SQL = f"""
+WITH v AS ({" UNION ALL ".join(f"SELECT account_id, '{c}' AS column_name, CAST({c} AS DOUBLE) AS x FROM accounts WHERE isfinite(CAST({c} AS DOUBLE))" for c in _ACCOUNT_NUMERIC)}),
+q AS (SELECT column_name, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3 FROM v GROUP BY column_name),
+w AS (SELECT q.column_name, least(q1, min(x) FILTER (WHERE x >= q1 - 1.5 * (q3 - q1))) AS lw,
+             greatest(q3, max(x) FILTER (WHERE x <= q3 + 1.5 * (q3 - q1))) AS uw FROM q JOIN v USING (column_name) GROUP BY q.column_name, q1, q3)
+SELECT account_id, v.column_name, x AS value, CASE WHEN x < lw THEN 'low' ELSE 'high' END AS side
+FROM v JOIN w USING (column_name) WHERE x < lw OR x > uw
+"""
+
+BUBBLE_POINTS_SQL = """
+WITH s AS (SELECT account_id, CAST(tenure_months AS DOUBLE) AS x, monthly_fee AS y, total_spend AS size_value, plan AS color
+           FROM accounts WHERE isfinite(CAST(tenure_months AS DOUBLE)) AND isfinite(monthly_fee) AND isfinite(total_spend) AND plan IS NOT NULL
+           ORDER BY md5('42:' || CAST(account_id AS VARCHAR)), account_id LIMIT 500)
+SELECT account_id, x, y, size_value,
+       greatest(20.0, 20.0 + 600.0 * (size_value - min(size_value) OVER ()) / (max(size_value) OVER () - min(size_value) OVER () + 1e-9)) AS size,
+       color FROM s
+"""
+
+_PAIRS = [("tenure_months", "monthly_fee"), ("tenure_months", "total_spend"), ("tenure_months", "support_calls"),
+          ("tenure_months", "data_gb"), ("tenure_months", "satisfaction"), ("monthly_fee", "total_spend")]
+
+SCATTER_POINTS_SQL = " UNION ALL ".join(
+    f"""SELECT * FROM (SELECT {i + 1} AS pair_no, '{a}' AS x_column, '{b}' AS y_column, account_id, CAST({a} AS DOUBLE) AS x,
+           CAST({b} AS DOUBLE) AS y, plan AS color FROM accounts
+           WHERE isfinite(CAST({a} AS DOUBLE)) AND isfinite(CAST({b} AS DOUBLE)) AND plan IS NOT NULL
+           ORDER BY md5('42:' || CAST(account_id AS VARCHAR)), account_id LIMIT 1000)"""
+    for i, (a, b) in enumerate(_PAIRS)
+)
+
+PAIR_TRENDS_SQL = f"""
+SELECT CAST(pair_no AS INTEGER) AS pair_no, x_column, y_column, count(*) AS n,
+       CASE WHEN var_pop(x) > 0 THEN regr_slope(y, x) END AS slope, CASE WHEN var_pop(x) > 0 THEN regr_intercept(y, x) END AS intercept,
+       min(x) AS x_min, max(x) AS x_max,
+       CASE WHEN count(*) <= 2 THEN 0.0 WHEN var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) END AS r
+FROM ({SCATTER_POINTS_SQL}) GROUP BY pair_no, x_column, y_column
+"""
+
+FACET_TRENDS_SQL = f"""
+SELECT plan, contract, count(*) AS n, CASE WHEN var_pop(x) > 0 THEN regr_slope(y, x) END AS slope,
+       CASE WHEN var_pop(x) > 0 THEN regr_intercept(y, x) END AS intercept
+FROM ({FACET_SAMPLE_SQL}) GROUP BY plan, contract HAVING count(*) > 2
+"""
+
+MINMAX_SCALE_SQL = """
+WITH r AS (SELECT min(data_gb) AS lo, max(data_gb) AS hi FROM accounts WHERE isfinite(data_gb))
+SELECT account_id, data_gb,
+       CASE WHEN data_gb IS NULL OR isnan(data_gb) THEN NULL ELSE greatest(20.0, 20.0 + 600.0 * (data_gb - lo) / (hi - lo + 1e-9)) END AS size
+FROM accounts, r
+"""
+
+MISSING_MATRIX_SQL = f"""
+WITH c AS (SELECT column_name, ordinal FROM ({_COLUMN_COUNTS_SQL}) WHERE missing > 0 ORDER BY ordinal LIMIT 30),
+r AS (SELECT CAST(row_number() OVER (ORDER BY account_id) - 1 AS INTEGER) AS row_index, * FROM (SELECT * FROM accounts ORDER BY account_id LIMIT 200)),
+f AS ({" UNION ALL ".join(f"SELECT row_index, '{c}' AS column_name, CAST({_missing_sql(c, fl)} AS INTEGER) AS is_missing FROM r" for c, _, fl in _ACCOUNT_COLUMNS)})
+SELECT row_index, column_name, is_missing FROM f WHERE column_name IN (SELECT column_name FROM c)
+"""
+
+SANKEY_NODES_SQL = f"""
+WITH ct AS ({CROSSTAB_TOP_SQL}),
+nodes AS (SELECT 'source' AS side, region AS label, region_rank AS rank, sum(n) AS total FROM ct GROUP BY ALL
+          UNION ALL SELECT 'target', plan, plan_rank, sum(n) FROM ct GROUP BY ALL),
+g AS (SELECT greatest(1, sum(n)) AS grand FROM ct),
+h AS (SELECT side, label, rank, total, 0.88 * total / grand AS height FROM nodes, g)
+SELECT side, label, CAST(rank AS INTEGER) AS rank, CAST(total AS BIGINT) AS total, height,
+       1.0 - coalesce(sum(height) OVER (PARTITION BY side ORDER BY rank ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) - 0.012 * (rank - 1) - height AS y_bottom,
+       1.0 - coalesce(sum(height) OVER (PARTITION BY side ORDER BY rank ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) - 0.012 * (rank - 1) AS y_top
+FROM h
+"""
+
+SANKEY_LINKS_SQL = f"""
+WITH ct AS ({CROSSTAB_TOP_SQL}), nodes AS ({SANKEY_NODES_SQL}),
+g AS (SELECT greatest(1, sum(n)) AS grand FROM ct),
+c AS (SELECT ct.*, 0.88 * n / grand AS width FROM ct, g WHERE n > 0)
+SELECT c.region, c.plan, c.n, c.width,
+       s.y_bottom + coalesce(sum(width) OVER (PARTITION BY c.region ORDER BY plan_rank ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS source_y0,
+       t.y_bottom + coalesce(sum(width) OVER (PARTITION BY c.plan ORDER BY region_rank ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS target_y0
+FROM c JOIN nodes s ON s.side = 'source' AND s.label = c.region JOIN nodes t ON t.side = 'target' AND t.label = c.plan
+"""
+
+QUALITY_REPORT_SQL = f"""
+WITH c AS ({_COLUMN_COUNTS_SQL}), o AS ({IQR_OUTLIERS_SQL})
+SELECT c.column_name, c.ordinal, 100.0 * non_null / n_rows AS completeness_pct, 100.0 * distinct_n / n_rows AS distinct_pct,
+       CASE WHEN round(100.0 * missing / n_rows, 2) = 0 THEN 'None' WHEN round(100.0 * missing / n_rows, 2) < 5 THEN 'Low'
+            WHEN round(100.0 * missing / n_rows, 2) < 20 THEN 'Moderate' ELSE 'High' END AS severity,
+       o.outliers, o.outlier_pct
+FROM c LEFT JOIN o USING (column_name)
+"""

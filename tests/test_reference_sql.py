@@ -15,6 +15,12 @@ CASES = [
     (A.correlation_matrix, A.CORRELATION_MATRIX_SQL), (A.duplicate_rows, A.DUPLICATE_ROWS_SQL), (A.preview, A.PREVIEW_SQL),
     (A.complete_cases, A.COMPLETE_CASES_SQL), (A.coerce_numeric, A.COERCE_NUMERIC_SQL),
     (A.scatter_matrix, A.SCATTER_MATRIX_SQL), (A.facet_sample, A.FACET_SAMPLE_SQL),
+    (A.column_summary, A.COLUMN_SUMMARY_SQL), (A.missing_ranking, A.MISSING_RANKING_SQL), (A.overview, A.OVERVIEW_SQL),
+    (A.histogram, A.HISTOGRAM_SQL), (A.category_bars, A.CATEGORY_BARS_SQL), (A.high_correlations, A.HIGH_CORRELATIONS_SQL),
+    (A.outlier_rows, A.OUTLIER_ROWS_SQL), (A.bubble_points, A.BUBBLE_POINTS_SQL), (A.scatter_points, A.SCATTER_POINTS_SQL),
+    (A.pair_trends, A.PAIR_TRENDS_SQL), (A.facet_trends, A.FACET_TRENDS_SQL), (A.minmax_scale, A.MINMAX_SCALE_SQL),
+    (A.missing_matrix, A.MISSING_MATRIX_SQL), (A.sankey_nodes, A.SANKEY_NODES_SQL), (A.sankey_links, A.SANKEY_LINKS_SQL),
+    (A.quality_report, A.QUALITY_REPORT_SQL),
     (E.group_means, E.GROUP_MEANS_SQL), (E.group_counts, E.GROUP_COUNTS_SQL), (E.row_index, E.ROW_INDEX_SQL),
     (E.category_shares, E.CATEGORY_SHARES_SQL), (E.pareto, E.PARETO_SQL), (E.waterfall, E.WATERFALL_SQL),
     (E.heatmap, E.HEATMAP_SQL), (E.trend_series, E.TREND_SERIES_SQL), (E.trend_kpis, E.TREND_KPIS_SQL),
