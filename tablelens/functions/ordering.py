@@ -15,10 +15,14 @@ remaining sort keys inside the bucket's sort, which spills to disk).
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 1024
+# Buckets per group; with the sketch's 1e-5 rank error each holds about 1/8192 of the
+# group, give or take a few percent, so no task sorts more than that.
+DEFAULT_BUCKETS = 8192
+SKETCH_ACCURACY = 100_000
 
 
 def _bucket_of(key: Column, bounds: Column, n_bounds: int) -> Column:
@@ -60,8 +64,9 @@ def ordered_positions(
         base = base.withColumn("_g", F.lit(0))
     for name, expr in sums.items():
         base = base.withColumn(f"_v_{name}", expr)
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = base.groupBy(*g).agg(F.percentile_approx("_lead", probs, 10_000).alias("_bounds"))
+    # the share list reaches the JVM as one array literal, not one node per element
+    probs = F.lit(np.arange(1, buckets, dtype=np.float64) / buckets)
+    bounds = base.groupBy(*g).agg(F.percentile_approx("_lead", probs, SKETCH_ACCURACY).alias("_bounds"))
     bounds = F.broadcast(bounds) if few_groups else bounds
     tagged = base.join(bounds, g).withColumn("_bucket", _bucket_of(F.col("_lead"), F.col("_bounds"), buckets - 1)).drop("_bounds")
     per_bucket = tagged.groupBy(*g, "_bucket").agg(

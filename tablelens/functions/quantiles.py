@@ -20,6 +20,7 @@ values, the definition of pandas, NumPy and DuckDB's ``quantile_cont``.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,7 +56,7 @@ def exact_quantiles(long: DataFrame, keys: list[str], probs: list[float], value:
         F.count(x).alias("n"),
         F.min(x).alias("_min"),
         F.max(x).alias("_max"),
-        F.percentile_approx(x, ladder, acc).alias("_b"),
+        F.percentile_approx(x, F.lit(np.array(ladder, dtype=np.float64)), acc).alias("_b"),
         *(extra or []),
     )
     # A sketch value at share p+-m has a true rank within n/accuracy of (p+-m)*n, so a

@@ -26,6 +26,10 @@ from tablelens.functions.columns import is_floating, is_missing, q
 from tablelens.session import path_exists
 
 
+COUNTS_SCHEMA = "column_name string, non_null long, missing long"
+DISTINCT_SCHEMA = "column_name string, n_new long"
+
+
 def _value_text(df: DataFrame, name: str):
     """Comparable text of a present value (NaN is missing; -0.0 equals 0.0)."""
     c = q(name)
@@ -50,14 +54,17 @@ def summary_from_parts(spark: SparkSession, work: str, schema: T.StructType) ->
         "column_name string, ordinal int, data_type string",
     )
     counts_path, distinct_path = os.path.join(work, "counts"), os.path.join(work, "distinct")
+    # explicit schemas: a batch folder the other stream is still committing must not
+    # break schema inference (the final refresh runs after both streams stop)
     if path_exists(spark, counts_path):
-        counts = spark.read.parquet(counts_path).groupBy("column_name").agg(
+        counts = spark.read.schema(COUNTS_SCHEMA).parquet(counts_path).groupBy("column_name").agg(
             F.sum("non_null").alias("non_null"), F.sum("missing").alias("missing")
         )
     else:
         counts = spark.createDataFrame([], "column_name string, non_null long, missing long")
     if path_exists(spark, distinct_path):
-        distinct = spark.read.parquet(distinct_path).groupBy("column_name").agg(F.sum("n_new").alias("distinct"))
+        distinct = spark.read.schema(DISTINCT_SCHEMA).parquet(distinct_path).groupBy("column_name").agg(
+            F.sum("n_new").alias("distinct"))
     else:
         distinct = spark.createDataFrame([], "column_name string, distinct long")
     rows = F.coalesce(F.col("non_null"), F.lit(0)) + F.coalesce(F.col("missing"), F.lit(0))
