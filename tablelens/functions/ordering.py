@@ -1,16 +1,13 @@
 """Gap-free positions and running sums over a total order, without a single-task window.
 
-An unpartitioned window sorts the whole input in one task.  Here rows are first put in
-order-preserving *buckets* whose boundaries come from a quantile sketch of the
-leading sort key; then
-
-* each bucket's row count and value sums are aggregated (one small row per bucket),
-* running totals over the buckets give every bucket its offset,
-* a window partitioned by bucket numbers and sums the rows inside it.
-
-A bucket holds about ``rows / buckets`` rows, so no task sees more than that unless a
-single value of the leading key is that frequent (ties on it are still split by the
-remaining sort keys inside the bucket's sort, which spills to disk).
+An unpartitioned window sorts the whole input in one task.  Here rows are put in
+order-preserving buckets that follow the data's distribution (quantile knots of the
+leading sort key from a sketch, each knot interval split evenly); each bucket's row
+count and sums become offsets through a running total over the buckets (a few
+thousand small rows), and a window per bucket numbers and sums the rows inside it.
+No task sorts more than one bucket, unless a single value of the leading key is that
+frequent.  The knots are computed once per query and broadcast, so every use of the
+buckets in one plan agrees.
 """
 
 from __future__ import annotations
@@ -19,26 +16,24 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Buckets per group; with the sketch's 1e-5 rank error each holds about 1/8192 of the
-# group, give or take a few percent, so no task sorts more than that.
-DEFAULT_BUCKETS = 8192
-SKETCH_ACCURACY = 100_000
 
 
-def _bucket_of(key: Column, bounds: Column, n_bounds: int) -> Column:
-    """Number of boundaries ``<= key`` by binary search (boundaries sorted ascending)."""
-    steps = []
-    s = 1
-    while s <= n_bounds:
-        steps.append(s)
-        s *= 2
-    steps = list(reversed(steps))
+KNOTS = 128
+SUB_BUCKETS = 64
 
-    def step(acc, width):
-        nxt = acc + width
-        return F.when((nxt <= F.size(bounds)) & (F.element_at(bounds, nxt) <= key), nxt).otherwise(acc)
 
-    return F.aggregate(F.array(*[F.lit(v) for v in steps]), F.lit(0), step)
+def with_count_at_most(df: DataFrame, values: str, x: Column, n: int, out: str) -> DataFrame:
+    """Add ``out`` = how many of the sorted array column ``values`` (length ``n``) are
+    ``<= x``: a binary search, one small projection per halving step."""
+    width = 1
+    while width * 2 <= n:
+        width *= 2
+    df = df.withColumn(out, F.lit(0))
+    while width >= 1:
+        nxt = F.col(out) + width
+        df = df.withColumn(out, F.when((nxt <= n) & (F.element_at(values, nxt) <= x), nxt).otherwise(F.col(out)))
+        width //= 2
+    return df
 
 
 def ordered_positions(
@@ -47,14 +42,15 @@ def ordered_positions(
     lead_key: Column,
     groups: list[str] | None = None,
     sums: dict[str, Column] | None = None,
-    buckets: int = DEFAULT_BUCKETS,
-    few_groups: bool = True,
 ) -> DataFrame:
     """Add ``position`` (0-based, gap-free within each group) in ``order``, plus for each
     entry of ``sums`` an inclusive running sum named after it.
 
     ``lead_key`` is a numeric expression that never decreases along ``order`` (usually
-    the first sort column, as a number); it only chooses buckets.
+    the first sort column as a number).  Buckets follow its distribution: a sketch
+    gives ``KNOTS`` quantile knots per group, and each knot interval is split evenly
+    into ``SUB_BUCKETS``, so a bucket holds about 1/8192 of its group.  ``groups`` must
+    be few (one per column, say): knots and bucket offsets are broadcast.
     """
     groups = list(groups or [])
     sums = dict(sums or {})
@@ -64,28 +60,33 @@ def ordered_positions(
         base = base.withColumn("_g", F.lit(0))
     for name, expr in sums.items():
         base = base.withColumn(f"_v_{name}", expr)
-    # the share list reaches the JVM as one array literal, not one node per element
-    probs = F.lit(np.arange(1, buckets, dtype=np.float64) / buckets)
-    bounds = base.groupBy(*g).agg(F.percentile_approx("_lead", probs, SKETCH_ACCURACY).alias("_bounds"))
-    bounds = F.broadcast(bounds) if few_groups else bounds
-    tagged = base.join(bounds, g).withColumn("_bucket", _bucket_of(F.col("_lead"), F.col("_bounds"), buckets - 1)).drop("_bounds")
+    shares = F.lit(np.arange(1, KNOTS, dtype=np.float64) / KNOTS)
+    knots = base.groupBy(*g).agg(
+        F.percentile_approx("_lead", shares, 10_000).alias("_q"), F.min("_lead").alias("_lo"), F.max("_lead").alias("_hi")
+    )
+    k = F.col("_k")
+    edges = F.concat(F.array(F.col("_lo")), F.col("_q"), F.array(F.col("_hi")))
+    left, right = F.element_at(edges, k + 1), F.element_at(edges, k + 2)
+    sub = F.when(right > left, F.floor((F.col("_lead") - left) / (right - left) * SUB_BUCKETS)).otherwise(F.lit(0))
+    sub = F.least(F.lit(SUB_BUCKETS - 1), F.greatest(F.lit(0), sub.cast("int")))
+    # the knots are dropped right after use, so they never travel with the rows
+    joined = with_count_at_most(base.join(F.broadcast(knots), g), "_q", F.col("_lead"), KNOTS - 1, "_k")
+    tagged = joined.withColumn("_bucket", k * SUB_BUCKETS + sub).drop("_q", "_lo", "_hi", "_k")
     per_bucket = tagged.groupBy(*g, "_bucket").agg(
         F.count(F.lit(1)).alias("_bn"), *[F.sum(f"_v_{name}").alias(f"_bs_{name}") for name in sums]
     )
-    wb = Window.partitionBy(*g).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*g).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
         *g, "_bucket",
-        F.coalesce(F.sum("_bn").over(wb), F.lit(0)).alias("_off"),
-        *[F.coalesce(F.sum(f"_bs_{name}").over(wb), F.lit(0)).alias(f"_soff_{name}") for name in sums],
+        F.coalesce(F.sum("_bn").over(earlier), F.lit(0)).alias("_off"),
+        *[F.coalesce(F.sum(f"_bs_{name}").over(earlier), F.lit(0)).alias(f"_soff_{name}") for name in sums],
     )
-    offsets = F.broadcast(offsets) if few_groups else offsets
     w = Window.partitionBy(*g, "_bucket").orderBy(*order)
-    out = tagged.join(offsets, [*g, "_bucket"]).withColumn(
+    out = tagged.join(F.broadcast(offsets), [*g, "_bucket"]).withColumn(
         "position", (F.col("_off") + F.row_number().over(w) - 1).cast("long")
     )
     for name in sums:
-        running = F.sum(f"_v_{name}").over(w.rowsBetween(Window.unboundedPreceding, 0))
-        out = out.withColumn(name, F.col(f"_soff_{name}") + running)
+        out = out.withColumn(name, F.col(f"_soff_{name}") + F.sum(f"_v_{name}").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     drop = ["_lead", "_bucket", "_off", *[f"_v_{n}" for n in sums], *[f"_soff_{n}" for n in sums]]
     if not groups:
         drop.append("_g")

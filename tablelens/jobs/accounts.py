@@ -21,7 +21,7 @@ from tablelens.operators import sampling as L
 from tablelens.operators import series as W
 from tablelens.operators import table as T
 from tablelens.operators.insights import insights as run_insights
-from tablelens.session import materialize, read_table
+from tablelens.session import materialize_all, read_table
 
 KEY = "account_id"
 FEE, TENURE, SPEND = "monthly_fee", "tenure_months", "total_spend"
@@ -240,14 +240,18 @@ def quality_report(spark, data_dir):
     return D.quality_report(T.column_summary(df), N.iqr_outliers(df, numeric_columns(df)))
 
 
-def insights(spark, data_dir):
-    df = accounts(spark, data_dir)
+def finding_inputs(df: DataFrame) -> list[DataFrame]:
+    """The profile tables the findings rules read, computed once and checkpointed."""
     num, cat = numeric_columns(df), text_columns(df)
-    inputs = [
+    return materialize_all([
         T.overview(df), T.column_summary(df), N.shape_stats(df, num), N.iqr_outliers(df, num),
         R.high_correlations(df, num, 0.65), C.categorical_summary(df, cat), NT.normality_test(df, num, [KEY], 5000),
-    ]
-    return run_insights(*[materialize(t) for t in inputs], df.columns)
+    ])
+
+
+def insights(spark, data_dir):
+    df = accounts(spark, data_dir)
+    return run_insights(*finding_inputs(df), df.columns)
 
 
 # Reference SQL (DuckDB dialect) for the queries whose result SQL can state.  Each reads

@@ -22,7 +22,8 @@ from tablelens.operators import series as W
 from tablelens.operators import table as T
 from tablelens.plans.report import CLASSIC, CLASSIC_SECTIONS, CURRENT, CURRENT_SECTIONS, Dataset, run_report
 from tablelens.plans.sinks import write_tables
-from tablelens.session import materialize, output_dir
+from tablelens.operators.insights import insights
+from tablelens.session import output_dir
 
 
 def accounts_dataset(spark: SparkSession, data_dir: str) -> Dataset:
@@ -83,10 +84,11 @@ def chart_gallery(spark: SparkSession, data_dir: str, output: str | None = None)
 def summary_page(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Findings, the per-column quality report and the outlier summary of accounts, written together."""
     df = A.accounts(spark, data_dir)
-    outliers = materialize(N.iqr_outliers(df, A.numeric_columns(df)))
+    inputs = A.finding_inputs(df)
+    summary, outliers = inputs[1], inputs[3]
     tables = {
-        "insights": A.insights(spark, data_dir),
-        "quality_report": D.quality_report(T.column_summary(df), outliers),
+        "insights": insights(*inputs, df.columns),
+        "quality_report": D.quality_report(summary, outliers),
         "outlier_summary": outliers.where(F.col("outliers") > 0),
     }
     manifest = write_tables(spark, tables, output_dir(spark, "summary_page", output))

@@ -16,14 +16,15 @@ from tablelens.functions.columns import finite, q
 from tablelens.functions.ordering import epoch_micros, ordered_positions
 
 
-def row_index(df: DataFrame, order_by: list[str], keep: list[str] | None = None, lead: Column | None = None) -> DataFrame:
+def row_index(df: DataFrame, order_by: list[str], keep: list[str] | None = None) -> DataFrame:
     """Every row with a gap-free 0-based ``row_index`` in ``order_by`` order."""
-    lead_key = lead if lead is not None else _lead_of(df, order_by[0])
-    out = ordered_positions(df.select(*[q(c) for c in (keep or df.columns)]), [q(c) for c in order_by], lead_key)
+    out = ordered_positions(df.select(*[q(c) for c in (keep or df.columns)]), [q(c) for c in order_by],
+                            _lead_of(df, order_by[0]))
     return out.withColumnRenamed("position", "row_index").select("row_index", *(keep or df.columns))
 
 
 def _lead_of(df: DataFrame, name: str) -> Column:
+    """The leading sort column as a number that keeps its order."""
     from pyspark.sql import types as T
 
     dt = df.schema[name].dataType
@@ -50,9 +51,8 @@ def rolling_trend(df: DataFrame, cols: list[str], order_by: list[str], keep: lis
     w_expr = F.lit(window) if window else F.greatest(F.lit(1), F.floor(F.col("_n") / divisor))
     stats = stats.withColumn("_w", w_expr.cast("long"))
     centred = long.join(F.broadcast(stats), "column_name").withColumn("_c", F.col("value") - F.col("_mean"))
-    pos = ordered_positions(
-        centred, [q(k) for k in order_by], _lead_of(df, order_by[0]), groups=["column_name"], sums={"_P": F.col("_c")}
-    )
+    pos = ordered_positions(centred, [q(k) for k in order_by], _lead_of(df, order_by[0]), groups=["column_name"],
+                            sums={"_P": F.col("_c")})
     prev = pos.select("column_name", (F.col("position") + F.col("_w")).alias("position"), F.col("_P").alias("_P_prev"))
     out = pos.join(prev, ["column_name", "position"], "left")
     mean = F.col("_mean") + (F.col("_P") - F.coalesce(F.col("_P_prev"), F.lit(0.0))) / F.col("_w")
