@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablelens.functions.columns import KINDS, drop_nan, finite, is_missing, kind_of, q
-from tablelens.functions.labels import duplicate_status, missing_severity, missing_status, readable_bytes
+from tablelens.functions.labels import duplicate_status, missing_status, readable_bytes
 
 
 def type_distribution(df: DataFrame) -> DataFrame:

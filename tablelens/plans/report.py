@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.columns import columns_of_kind
 from tablelens.operators import categorical as C
-from tablelens.operators import charts as D
 from tablelens.operators import correlation as R
 from tablelens.operators import groups as G
 from tablelens.operators import normality as NT

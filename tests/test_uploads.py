@@ -2,8 +2,6 @@ import csv
 import io
 import zipfile
 
-import pytest
-
 from tablelens.sources import uploads as U
 from tablelens.sources import workbooks as X
 
