@@ -44,9 +44,12 @@ def first_k(df: DataFrame, groups: list[str], order_hash: Column, tie_break: lis
         F.coalesce(F.max(F.when(F.col("_cum") >= k, F.col("_lz"))), F.lit(0)).alias("_lvl"),
         F.least(F.lit(k), F.sum("_c")).alias("_group_n"),
     )
-    if few_groups:
-        levels = F.broadcast(levels)
-    kept = base.join(levels, groups).where(F.col("_lz") >= F.col("_lvl"))
+    if not groups:
+        # one group: its level and size are two scalars (at most 61 counted rows behind them)
+        lvl = levels.select(F.coalesce(F.max("_lvl"), F.lit(0))).scalar()
+        kept = base.where(F.col("_lz") >= lvl).withColumn("_group_n", levels.select(F.coalesce(F.max("_group_n"), F.lit(0))).scalar())
+    else:
+        kept = base.join(F.broadcast(levels) if few_groups else levels, groups).where(F.col("_lz") >= F.col("_lvl"))
     collapsed = kept.groupBy(*groups, "_group_n", "_md5", *[c for c in cols if c not in groups]).agg(
         F.count(F.lit(1)).alias("_copies")
     )

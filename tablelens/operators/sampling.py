@@ -29,8 +29,7 @@ def preview(df: DataFrame, order_by: list[str], n: int = 8) -> DataFrame:
 def sample_rows(df: DataFrame, key: list[str], n: int, seed: int = 42, tie_break: list[str] | None = None) -> DataFrame:
     """Exactly ``min(n, rows)`` rows, the first in MD5-of-key order; all columns unchanged."""
     tb = [q(c) for c in (tie_break or [])]
-    keyed = df.withColumn("_g", F.lit(0))
-    out = first_k(keyed, ["_g"], sample_key(seed, *[q(c) for c in key]), tb, n)
+    out = first_k(df, [], sample_key(seed, *[q(c) for c in key]), tb, n)
     return out.select(*[q(c) for c in df.columns])
 
 
@@ -92,10 +91,10 @@ def bubble_points(df: DataFrame, x: str, y: str, size: str, key: str, color: str
         cond = cond & color_col.isNotNull()
     ties = _ties(df, key, tie_break)
     extra = [q(t).alias(t) for t in ties if t != key]
-    rows = df.select(q(key).alias(key), *extra, *[v.alias(k) for k, v in cols.items()], color_col.alias("color")).where(
-        cond).withColumn("_g", F.lit(0))
-    s = first_k(rows, ["_g"], sample_key(seed, F.col(key)), [F.col(t) for t in ties], n)
-    w = Window.partitionBy("_g")
+    rows = df.select(q(key).alias(key), *extra, *[v.alias(k) for k, v in cols.items()], color_col.alias("color")).where(cond)
+    s = first_k(rows, [], sample_key(seed, F.col(key)), [F.col(t) for t in ties], n)
+    # the sample's own range: a window over at most n rows
+    w = Window.partitionBy()
     mn, mx = F.min("size_value").over(w), F.max("size_value").over(w)
     scaled = F.greatest(F.lit(lo), F.lit(lo) + F.lit(span) * (F.col("size_value") - mn) / (mx - mn + F.lit(1e-9)))
     return s.select(key, "x", "y", "size_value", scaled.alias("size"), "color")
@@ -109,8 +108,8 @@ def scatter_matrix(df: DataFrame, cols: list[str], key: str, n: int = 1500, seed
         cond = cond & finite(df, c).isNotNull()
     ties = _ties(df, key, tie_break)
     extra = [q(t).alias(t) for t in ties if t != key]
-    rows = df.select(q(key).alias(key), *extra, *[finite(df, c).alias(c) for c in cols]).where(cond).withColumn("_g", F.lit(0))
-    s = first_k(rows, ["_g"], sample_key(seed, F.col(key)), [F.col(t) for t in ties], n)
+    rows = df.select(q(key).alias(key), *extra, *[finite(df, c).alias(c) for c in cols]).where(cond)
+    s = first_k(rows, [], sample_key(seed, F.col(key)), [F.col(t) for t in ties], n)
     return s.select(key, *cols)
 
 

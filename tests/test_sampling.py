@@ -19,8 +19,7 @@ def test_first_k_matches_brute_force_with_hot_copies(spark):
     rows = [(i, float(i % 13)) for i in range(6000)] + [(7, 0.0)] * 3000
     df = spark.createDataFrame(rows, "id long, v double").repartition(11)
     for k in (1, 50, 500, 9000, 10000):
-        keyed = df.withColumn("_g", F.lit(0))
-        got = first_k(keyed, ["_g"], sample_key(42, F.col("id")), [F.col("v")], k).select("id", "v", "_rank").collect()
+        got = first_k(df, [], sample_key(42, F.col("id")), [F.col("v")], k).select("id", "v", "_rank").collect()
         want = _brute(rows, k)
         assert sorted((r["_rank"], r["id"], r["v"]) for r in got) == [(i + 1, a, b) for i, (a, b) in enumerate(want)]
 
