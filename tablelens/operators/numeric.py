@@ -44,9 +44,12 @@ def quartile_table(long: DataFrame, keys: list[str] | None = None, few_groups: b
     )
 
 
-def numeric_stats(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Count, mean, sample std, min, exact quartiles and max of every numeric column with values."""
-    t = quartile_table(numeric_long(df, cols))
+def numeric_stats(df: DataFrame, cols: list[str], stats: DataFrame | None = None) -> DataFrame:
+    """Count, mean, sample std, min, exact quartiles and max of every numeric column with values.
+
+    ``stats`` may pass a ``quartile_table`` of the same columns computed once before.
+    """
+    t = stats if stats is not None else quartile_table(numeric_long(df, cols))
     return t.orderBy(_order(cols)).select(
         "column_name", F.col("n").cast("long").alias("count"), "mean", "std", "min", "q1", "median", "q3", "max"
     )
@@ -73,10 +76,10 @@ def fences(t: DataFrame, k: float = 1.5) -> DataFrame:
     )
 
 
-def iqr_outliers(df: DataFrame, cols: list[str], k: float = 1.5) -> DataFrame:
+def iqr_outliers(df: DataFrame, cols: list[str], k: float = 1.5, stats: DataFrame | None = None) -> DataFrame:
     """IQR fences and the count of values strictly outside them, per column."""
     long = numeric_long(df, cols)
-    f = fences(quartile_table(long), k)
+    f = fences(stats if stats is not None else quartile_table(long), k)
     counted = long.join(F.broadcast(f.select("column_name", "lower_fence", "upper_fence")), "column_name").groupBy(
         "column_name"
     ).agg(F.count_if((F.col("x") < F.col("lower_fence")) | (F.col("x") > F.col("upper_fence"))).alias("outliers"))
@@ -103,10 +106,10 @@ def whiskers(long: DataFrame, t: DataFrame, k: float = 1.5, keys: list[str] | No
     )
 
 
-def box_stats(df: DataFrame, cols: list[str], k: float = 1.5) -> DataFrame:
+def box_stats(df: DataFrame, cols: list[str], k: float = 1.5, stats: DataFrame | None = None) -> DataFrame:
     """Quartiles, whiskers and the number of points beyond the whiskers, per column."""
     long = numeric_long(df, cols)
-    wk = whiskers(long, quartile_table(long), k)
+    wk = whiskers(long, stats if stats is not None else quartile_table(long), k)
     x = F.col("x")
     fl = long.join(F.broadcast(wk.select("column_name", "lower_whisker", "upper_whisker")), "column_name").groupBy(
         "column_name"
@@ -128,10 +131,10 @@ def outlier_rows(df: DataFrame, cols: list[str], key: list[str], k: float = 1.5)
     return j.withColumn("side", side).where(F.col("side").isNotNull()).select(*key, "column_name", F.col("x").alias("value"), "side")
 
 
-def histogram(df: DataFrame, cols: list[str], bins: int = 30) -> DataFrame:
+def histogram(df: DataFrame, cols: list[str], bins: int = 30, stats: DataFrame | None = None) -> DataFrame:
     """Equal-width bins per column with every bin present, plus the column's mean and median."""
     long = numeric_long(df, cols)
-    t = quartile_table(long)
+    t = stats if stats is not None else quartile_table(long)
     lo, hi = bin_edges(F.col("min"), F.col("max"))
     edges = t.select("column_name", "mean", "median", lo.alias("_lo"), hi.alias("_hi"))
     x = F.col("x")
@@ -186,10 +189,10 @@ def kde_grid(long: DataFrame, keys: list[str], points: int, min_n: int = 5) -> D
     )
 
 
-def violin_density(df: DataFrame, cols: list[str], points: int = 100) -> DataFrame:
+def violin_density(df: DataFrame, cols: list[str], points: int = 100, stats: DataFrame | None = None) -> DataFrame:
     """Kernel density on ``points`` grid points per column, with mean, median and extremes."""
     long = numeric_long(df, cols)
-    t = quartile_table(long).select("column_name", "mean", "median", "min", "max")
+    t = (stats if stats is not None else quartile_table(long)).select("column_name", "mean", "median", "min", "max")
     d = kde_grid(long, ["column_name"], points)
     return d.join(F.broadcast(t), "column_name").orderBy(_order(cols), "point").select(
         "column_name", F.col("point").cast("int").alias("point"), "x", "density", "mean", "median", "min", "max"

@@ -17,7 +17,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.functions.columns import columns_of_kind
+from tablelens.functions.columns import columns_of_kind, numeric_long
 from tablelens.operators import categorical as C
 from tablelens.operators import correlation as R
 from tablelens.operators import groups as G
@@ -29,6 +29,7 @@ from tablelens.operators import series as W
 from tablelens.operators import table as T
 from tablelens.operators.insights import insights
 from tablelens.plans.sinks import write_tables
+from tablelens.session import materialize
 
 
 @dataclass(frozen=True)
@@ -112,6 +113,8 @@ def sections(ds: Dataset, s: Settings = CURRENT, names: list[str] | None = None)
     cat = columns_of_kind(df, "categorical", ds.exclude)
     picks = P.picks(P.column_roles(df, ds.exclude))
     ties = ds.tie_break or None
+    # the exact quartile table feeds five sections: computed once, one row per column
+    quartiles = materialize(N.quartile_table(numeric_long(df, num))) if num else None
 
     def first(chart: str, role: str):
         return (picks.get((chart, role)) or [None])[0]
@@ -126,9 +129,9 @@ def sections(ds: Dataset, s: Settings = CURRENT, names: list[str] | None = None)
         "column_summary": lambda: T.column_summary(df),
         "missing_ranking": lambda: T.missing_ranking(df),
         "missing_matrix": lambda: T.missing_matrix(df, ds.order_by),
-        "numeric_stats": lambda: N.numeric_stats(df, num),
+        "numeric_stats": lambda: N.numeric_stats(df, num, quartiles),
         "shape_stats": lambda: N.shape_stats(df, num),
-        "iqr_outliers": lambda: N.iqr_outliers(df, num, s.iqr_k),
+        "iqr_outliers": lambda: N.iqr_outliers(df, num, s.iqr_k, quartiles),
         "normality_test": lambda: NT.normality_test(df, num, [ds.key], s.shapiro_sample, s.alpha, s.seed, ties),
         "categorical_summary": lambda: C.categorical_summary(df, cat),
         "value_counts": lambda: C.value_counts(df, cat, s.top_values, s.value_share_of_kept),
@@ -136,9 +139,9 @@ def sections(ds: Dataset, s: Settings = CURRENT, names: list[str] | None = None)
         "correlation_matrix": lambda: R.correlation_matrix(df, num),
         "correlation_dots": lambda: R.correlation_dots(df, num),
         "high_correlations": high,
-        "histogram": lambda: N.histogram(df, num, s.bins),
-        "box_stats": lambda: N.box_stats(df, num, s.iqr_k),
-        "violin_density": lambda: N.violin_density(df, num),
+        "histogram": lambda: N.histogram(df, num, s.bins, quartiles),
+        "box_stats": lambda: N.box_stats(df, num, s.iqr_k, quartiles),
+        "violin_density": lambda: N.violin_density(df, num, 100, quartiles),
         "qq_points": lambda: NT.qq_points(df, num, [ds.key], s.qq_sample, s.seed, tie_break=ties),
         "preview": lambda: L.preview(df, ds.order_by, s.preview_rows),
     }

@@ -68,3 +68,16 @@ def test_upload_stream_equals_batch_profile(spark, data_root):
     _split(lines, source, 4)
     got = stream_upload_profiles(spark, source, work)
     _same(got, csv_upload_profile(lines), 0)
+
+
+def test_report_sections_equal_their_queries(spark, data_root):
+    from tablelens.jobs import accounts as A
+
+    data = os.path.join(data_root, "sf0.001")
+    out = tempfile.mkdtemp(prefix="tablelens-report-")
+    sections = {r["section"] for r in P.profile_report(spark, data, out).collect()}
+    assert "insights" in sections and "scatter_matrix_diagonal" not in sections
+    for name in ["numeric_stats", "iqr_outliers", "histogram", "box_stats", "violin_density", "insights", "column_summary"]:
+        written = sorted(map(str, rows_of(spark.read.parquet(os.path.join(out, name)).toPandas())))
+        direct = sorted(map(str, rows_of(getattr(A, name)(spark, data).toPandas())))
+        assert written == direct, name
