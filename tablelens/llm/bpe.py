@@ -17,13 +17,14 @@ import itertools
 import os
 import struct
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.session import read_table
@@ -39,7 +40,9 @@ LETTER, NEAR, NUMBER, OTHER, QUOTE1, QUOTE2, JOINED, WHITE, END = range(9)
 FREE, IN_LETTERS, IN_NUMBERS, IN_OTHERS, AFTER_SPACE, SUFFIX1, SUFFIX2 = range(7)
 
 #: Texts scanned at a time hold about so many characters; pieces kept in the cache.
-SCAN_CHARS, CACHED_PIECES = 1 << 20, 400_000
+SCAN_CHARS, CACHED_PIECES = 1 << 20, 250_000
+#: Bytes of text or ids handled at a time, which bounds a worker's memory.
+SLICE_BYTES = 4 << 20
 
 
 def _transitions() -> dict[int, tuple[int, ...]]:
@@ -187,43 +190,61 @@ def read_ranks(path: str | None = None) -> bytes:
         return f.read()
 
 
-def encode(text: Column, ranks: bytes) -> Column:
-    """Token ids of a text column as a struct of binaries ``ids`` and ``offsets``; a null text is empty.
+def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The batches in parts with at most about ``SLICE_BYTES`` in ``column``, or one row."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        start = 0
+        while start < len(ends):
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
+            yield batch.slice(start, stop - start)
+            start = stop
 
-    Both hold little-endian unsigned 32-bit integers.  ``offsets`` are the bytes of the
-    UTF-8 text at which tokens end, so a part of the ids can be decoded to its place.
-    """
 
-    @F.pandas_udf("struct<ids:binary,offsets:binary>")
-    def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        own = codec(ranks)
-        for texts in batches:
-            ids = list(own.encode([x or "" for x in texts]))
-            yield pd.DataFrame({"ids": ids, "offsets": [own.offsets(x) for x in ids]})
+def _replace(frame: DataFrame, column: str, new: dict[str, str], work: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
+    """``frame`` with the columns ``new`` (name: type) that ``work`` makes of ``column``, which is left out."""
+    kept = [c for c in frame.columns if c != column and c not in new]
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, column):
+            yield pa.RecordBatch.from_arrays([*map(part.column, kept), *work(part.column(column))], names=[*kept, *new])
+
+    schema = frame.select(*kept).schema
+    for name, kind in new.items():
+        schema = schema.add(name, kind)
+    return frame.select(*kept, column).mapInArrow(mapped, schema)
 
-    return of(text)
 
+def encode_documents(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
+    """``docs`` with token ids in place of the text: ``n_tokens`` and the binaries ``ids`` and ``offsets``.
 
-def decode(ids: Column, ranks: bytes) -> Column:
-    """The bytes of encoded texts; null ids give null."""
+    Both binaries hold little-endian unsigned 32-bit integers.  ``offsets`` are the bytes
+    of the UTF-8 text at which tokens end, so a part of the ids can be decoded to its place.
+    A null text is empty.  Columns of ``docs`` that bear these names are replaced.
+    """
 
-    @F.pandas_udf("binary")
-    def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def work(texts: pa.Array) -> list[pa.Array]:
         own = codec(ranks)
-        for rows in batches:
-            yield pd.Series([None if x is None else own.decode(x) for x in rows], dtype=object)
+        ids = list(own.encode([x or "" for x in texts.to_pylist()]))
+        return [pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()), pa.array(map(own.offsets, ids), pa.binary())]
 
-    return of(ids)
+    return _replace(docs, text, {"n_tokens": "long", "ids": "binary", "offsets": "binary"}, work)
 
 
-def encode_documents(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
-    """``docs`` with ``n_tokens`` and the binaries ``ids`` and ``offsets`` of ``encode``."""
-    encoded = docs.withColumn("_encoded", encode(F.col(text), ranks))
-    return encoded.withColumns({"n_tokens": (F.octet_length("_encoded.ids") / 4).cast("long"), "ids": F.col("_encoded.ids"), "offsets": F.col("_encoded.offsets")}).drop("_encoded")
+def decode_documents(encoded: DataFrame, ranks: bytes, ids: str = "ids") -> DataFrame:
+    """``encoded`` with ``decoded``, the bytes that the ids stand for, in their place; null ids give null."""
+
+    def work(rows: pa.Array) -> list[pa.Array]:
+        own = codec(ranks)
+        return [pa.array([None if x is None else own.decode(x) for x in rows.to_pylist()], pa.binary())]
+
+    return _replace(encoded, ids, {"decoded": "binary"}, work)
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the bytes they decode to."""
     ranks = read_ranks()
-    docs = encode_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
-    return docs.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+    encoded = encode_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
+    digests = encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), "ids")
+    return decode_documents(digests, ranks).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
