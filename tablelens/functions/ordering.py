@@ -94,5 +94,10 @@ def ordered_positions(
 
 
 def epoch_micros(ts: Column) -> Column:
-    """Microseconds since 1970-01-01 of a timestamp (with or without zone), as a long."""
-    return F.unix_micros(ts.cast("timestamp"))
+    """Microseconds since 1970-01-01 of a timestamp, as a long.
+
+    A timestamp without zone is read as it stands, whatever the session's time zone.
+    """
+    seconds = F.datediff(ts, F.lit("1970-01-01")).cast("long") * 86_400 + F.hour(ts) * 3_600 + F.minute(ts) * 60
+    wall = seconds * 1_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+    return F.when(F.typeof(ts) == "timestamp_ntz", wall).otherwise(F.unix_micros(ts.cast("timestamp")))

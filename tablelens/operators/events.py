@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import q
+from tablelens.functions.ordering import epoch_micros
 
 # Arrival-delay buckets: name and lower bound in seconds (upper bound is the next one).
 DELAY_BUCKETS = [
@@ -48,7 +49,7 @@ def delay_bucket(seconds) -> F.Column:
 
 def ingest_delay_buckets(df: DataFrame, event_ts: str = "event_ts", ingest_ts: str = "ingest_ts") -> DataFrame:
     """Rows per arrival-delay bucket (all seven, empty ones included) and their share."""
-    micros = F.unix_micros(q(ingest_ts).cast("timestamp")) - F.unix_micros(q(event_ts).cast("timestamp"))
+    micros = epoch_micros(q(ingest_ts)) - epoch_micros(q(event_ts))
     seconds = micros.cast("double") / F.lit(1e6)
     counts = df.groupBy(delay_bucket(seconds).alias("bucket_no")).agg(F.count(F.lit(1)).alias("n"))
     total = df.select(F.count(F.lit(1))).scalar()

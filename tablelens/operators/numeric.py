@@ -171,7 +171,7 @@ def kde_grid(long: DataFrame, keys: list[str], points: int, min_n: int = 5) -> D
     x = F.col("x")
     stats = long.groupBy(*keys).agg(
         F.count(x).alias("n"), F.stddev_samp(x).alias("s"), F.min(x).alias("min"), F.max(x).alias("max")
-    ).where((F.col("n") >= min_n) & (F.col("s") > 0))
+    ).where((F.col("n") >= min_n) & (F.col("min") < F.col("max")) & (F.col("s") > 0))
     h = F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))
     grid = stats.select(
         *keys, "n", h.alias("h"), "min", "max", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
@@ -217,6 +217,7 @@ def skew_outlier_columns(df: DataFrame, cols: list[str], k: float = 1.5) -> Data
     m = numeric_long(df, cols).groupBy("column_name").agg(F.avg("x").alias("mean"))
     flagged = (F.abs(F.round(F.col("skew"), 4)) > 1) | (F.col("outliers") > 0)
     return o.join(s, "column_name").join(m, "column_name").orderBy(_order(cols)).select(
-        "column_name", F.col("count").alias("n"), "mean", "skew", "skew_label", "outliers",
+        "column_name", F.col("count").alias("n"), "mean", "skew",
+        F.when(F.col("skew").isNull(), "Symmetric").otherwise(F.col("skew_label")).alias("skew_label"), "outliers",
         F.coalesce(flagged, F.col("outliers") > 0).alias("flagged"),
     )

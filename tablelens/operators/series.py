@@ -24,13 +24,15 @@ def row_index(df: DataFrame, order_by: list[str], keep: list[str] | None = None)
 
 
 def _lead_of(df: DataFrame, name: str) -> Column:
-    """The leading sort column as a number that keeps its order."""
+    """The leading sort column as a number that keeps its order; nulls come first, as in a sort."""
     from pyspark.sql import types as T
 
     dt = df.schema[name].dataType
     if isinstance(dt, (T.TimestampType, T.TimestampNTZType, T.DateType)):
-        return epoch_micros(q(name)).cast("double")
-    return q(name).cast("double")
+        number = epoch_micros(q(name)) if not isinstance(dt, T.DateType) else F.unix_date(q(name))
+    else:
+        number = q(name)
+    return F.coalesce(number.cast("double"), F.lit(-1e300))
 
 
 def rolling_trend(df: DataFrame, cols: list[str], order_by: list[str], keep: list[str], divisor: int,
@@ -41,7 +43,7 @@ def rolling_trend(df: DataFrame, cols: list[str], order_by: list[str], keep: lis
     for c in cols:
         parts.append(
             df.select(*[q(k) for k in dict.fromkeys(keep + order_by)], finite(df, c).alias("value"))
-            .where(F.col("value").isNotNull() & q(order_by[0]).isNotNull())
+            .where(F.col("value").isNotNull())
             .withColumn("column_name", F.lit(c))
         )
     long = parts[0]

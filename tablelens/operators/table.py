@@ -56,7 +56,8 @@ def overview(df: DataFrame, boolean_kind: bool = True) -> DataFrame:
     """
     kinds = [kind_of(f.dataType) for f in df.schema.fields]
     n_cols = len(kinds)
-    groups = df.groupBy(*_row_distinct_keys(df)).agg(F.count(F.lit(1)).alias("_c"))
+    keys = [_distinct_key(df, c).alias(c) for c in df.columns]  # here NaN is missing, and equal to null
+    groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"))
     missing_in_row = sum((is_missing(df, c).cast("long") for c in df.columns), F.lit(0).cast("long"))
     agg = groups.agg(
         F.coalesce(F.sum("_c"), F.lit(0)).cast("long").alias("n_rows"),
@@ -214,9 +215,9 @@ def complete_cases(df: DataFrame, cols: list[str], keep: list[str] | None = None
     return out.select(*[q(c) for c in (keep or df.columns)])
 
 
-# An optional sign, digits with an optional decimal point and fraction (or a bare
-# fraction), and an optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# An optional sign, digits with an optional decimal point and fraction and an
+# optional exponent.
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
 
 
 def parse_number(c):

@@ -4,8 +4,8 @@ Uploaded CSV files arrive as one row per physical line ``(file_name, line_no, li
 Parsing is expressed with DataFrame operations, so files are parsed in parallel and a
 large upload is just more rows:
 
-* a line starts a new record when the number of double quotes on the earlier lines of
-  its file is even (an odd count means a quoted field is still open);
+* a line starts a new record unless a quoted field is still open; each line either sets
+  that state, keeps it or turns it over, so running sums give it for every line;
 * a running count of record starts numbers the records; lines are grouped by it
   (a record spans one or a few lines);
 * a record's fields come from one regular expression that honours quoted fields,
@@ -26,12 +26,20 @@ NA_TOKENS = [
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 ]
 
-# One field: a quoted run (doubled quotes inside) or anything up to the next comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# The inside of a quoted field (doubled quotes stand for one), and a whole field: quoted,
+# with what follows up to the comma, or plain.  All repeats are possessive, so that long
+# fields need no stack.
+QUOTED = r'[^"]*+(?:""[^"]*+)*+'
+FIELD = rf'(?:"{QUOTED}"[^,]*+|(?!")[^,]*+)'
+# Fields of a record that has a comma put before it; a quote left open runs as plain text.
+FIELD_PATTERN = rf',("{QUOTED}"[^,]*+|[^,]*+)'
+# Lines that leave a quoted field open, when they begin outside of and within one.
+OPENED = rf'^(?:{FIELD},)*+"{QUOTED}$'
+STILL_OPEN = rf'^{QUOTED}(?:$|"[^,]*+,(?:{FIELD},)*+"{QUOTED}$)'
 
 # Value shapes used to type a column (applied to values with surrounding spaces removed).
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
 BOOLEAN_VALUES = ["True", "TRUE", "true", "False", "FALSE", "false"]
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 
@@ -61,7 +69,7 @@ def load_table(files: DataFrame) -> DataFrame:
 def csv_lines(lines: DataFrame) -> DataFrame:
     """Lines of ``.csv`` files, less one trailing carriage return and a leading byte-order mark."""
     csv = lines.where(extension(F.col("file_name")) == ".csv")
-    text = F.regexp_replace("line", "\r$", "")
+    text = F.regexp_replace("line", r"\r\z", "")
     text = F.when(F.col("line_no") == 1, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
     return csv.select("file_name", "line_no", text.alias("text"))
 
@@ -73,12 +81,19 @@ def csv_records(lines: DataFrame) -> DataFrame:
     outside quotes are not records.
     """
     cl = csv_lines(lines)
-    quotes = F.length("text") - F.length(F.regexp_replace("text", '"', ""))
+    outside, within = F.col("text").rlike(OPENED).cast("int"), F.col("text").rlike(STILL_OPEN).cast("int")
     w = Window.partitionBy("file_name").orderBy("line_no")
-    before = F.coalesce(F.sum("_quotes").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+    # a line with the same outcome from both states sets it; turns since then are counted from there
+    turned = F.coalesce(F.sum("_turn").over(w.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0))
+    set_to = F.when(F.col("_outside") == F.col("_within"), F.col("_outside") + F.col("_turned"))
+    is_open = F.coalesce(F.last("_set", ignorenulls=True).over(earlier), F.lit(0)) + F.coalesce(F.last("_turned").over(earlier), F.lit(0))
     starts = (
-        cl.withColumn("_quotes", quotes)
-        .withColumn("_start", (before % 2) == 0)
+        cl.withColumns({"_outside": outside, "_within": within})
+        .withColumn("_turn", (F.col("_outside") > F.col("_within")).cast("int"))
+        .withColumn("_turned", turned)
+        .withColumn("_set", set_to)
+        .withColumn("_start", is_open % 2 == 0)
         .where(~(F.col("_start") & (F.col("text") == "")))
         .withColumn("record_seq", F.sum(F.col("_start").cast("long")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
     )
@@ -87,16 +102,16 @@ def csv_records(lines: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("_lines"),
     )
     raw = F.array_join(F.transform("_lines", lambda r: r["text"]), "\n")
-    fields = F.transform(F.regexp_extract_all(F.col("raw"), F.lit(FIELD_PATTERN), 1), lambda f: _unquote_expr(f))
+    fields = F.transform(F.regexp_extract_all(F.concat(F.lit(","), "raw"), F.lit(FIELD_PATTERN), 1), lambda f: _unquote_expr(f))
     return records.select("file_name", "record_seq", "first_line_no", raw.alias("raw")).withColumn(
         "fields", fields
     ).withColumn("n_fields", F.size("fields"))
 
 
 def _unquote_expr(f: Column) -> Column:
-    quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-    inner = F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"')
-    return F.when(quoted, inner).otherwise(f)
+    inner = F.regexp_extract(f, f'^"({QUOTED})"', 1)
+    rest = F.substring(f, F.length(inner) + 3, F.length(f))
+    return F.when(f.rlike(f'^"{QUOTED}"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(f)
 
 
 def _parsed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -225,7 +240,7 @@ def typed_value(value: Column, kind: Column) -> Column:
         .when(kind == "bigint", t.try_cast("bigint").cast("string"))
         .when(kind == "double", t.try_cast("double").cast("string"))
         .when(kind == "boolean", F.lower(t))
-        .when(kind == "timestamp", F.try_to_timestamp(ts).cast("string"))
+        .when(kind == "timestamp", F.coalesce(F.try_to_timestamp(ts).cast("string"), t))
         .otherwise(value)
     )
 
