@@ -46,8 +46,9 @@ def place(rows: DataFrame, key: str, shards: list[str] | int = SHARDS) -> DataFr
     """
     names = [str(i) for i in range(shards)] if isinstance(shards, int) else shards
     table = rows.sparkSession.createDataFrame(list(enumerate(lookup_table(names))), "_slot int, shard int")
+    rows = rows.drop("shard")
     hashed = F.when(F.col(key).isNull(), F.xxhash64(*rows.columns)).otherwise(F.xxhash64(key))
-    slotted = rows.drop("shard").withColumn("_slot", F.pmod(hashed, F.lit(SLOTS)).cast("int"))
+    slotted = rows.withColumn("_slot", F.pmod(hashed, F.lit(SLOTS)).cast("int"))
     # the table always has SLOTS rows, whatever the input
     return slotted.join(F.broadcast(table), "_slot").drop("_slot")
 
