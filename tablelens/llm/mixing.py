@@ -104,7 +104,8 @@ def draw(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str =
     plan = [(k, w, t, max(1, min(MOST_BLOCKS, -(-w // BLOCK_WORDS)))) for (k, w), t in zip(totals, aims)]
     plan = spark.createDataFrame(plan, "source_key string, source_size long, target double, n_blocks long")
 
-    dealt = rows.join(plan, "source_key").withColumn("block", F.pmod(F.xxhash64("rank"), "n_blocks"))
+    # a row a source, at most MOST_SOURCES: rows of a large source stay where they are
+    dealt = rows.join(F.broadcast(plan), "source_key").withColumn("block", F.pmod(F.xxhash64("rank"), "n_blocks"))
     blocks = dealt.filter("size > 0").groupBy("source_key", "block", "source_size", "target").agg(F.sum("size").alias("words"))
     passes = F.floor(F.col("target") / F.col("source_size"))
     upto = F.sum("words").over(Window.partitionBy("source_key").orderBy("block"))
