@@ -93,7 +93,7 @@ def numeric_long(df: DataFrame, cols: list[str], ids: list[str] | None = None) -
         return df.sparkSession.createDataFrame([], schema)
     wide = df.select(*[q(i) for i in ids], *[finite(df, c).alias(c) for c in cols])
     return (
-        wide.unpivot(ids or [], cols, "column_name", "x")
+        wide.unpivot([q(i) for i in ids], [q(c) for c in cols], "column_name", "x")
         .where(F.col("x").isNotNull())
     )
 

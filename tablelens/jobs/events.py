@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablelens.operators import charts as D
 from tablelens.operators import correlation as R
+from tablelens.operators import drift
 from tablelens.operators import events as E
 from tablelens.operators import groups as G
 from tablelens.operators import numeric as N
@@ -21,6 +22,7 @@ from tablelens.operators import table as T
 from tablelens.session import read_table
 
 ORDER = ["event_ts", "event_id", "ingest_ts"]
+CATEGORIES = ["event_type", "channel", "status", "device", "country", "user_agent"]
 MEASURES = ["amount", "duration_s", "bytes_used", "latency_ms"]
 
 
@@ -105,6 +107,15 @@ def approx_quartiles(spark, data_dir):
     return N.approx_quartiles(usage_events(spark, data_dir), MEASURES, 10_000)
 
 
+def missing_matrix(spark, data_dir):
+    """Missing flags of every event in event-time order, for the columns that have gaps."""
+    return T.missing_flags(usage_events(spark, data_dir), ORDER)
+
+
+def monthly_drift(spark, data_dir):
+    """How far each category and measure moved from one month to the next."""
+    return drift.monthly_drift(usage_events(spark, data_dir), "event_ts", CATEGORIES, MEASURES)
+
 
 # Reference SQL (DuckDB dialect) for the queries whose result SQL can state; the event
 # log is a view named usage_events.
@@ -115,6 +126,35 @@ FROM (SELECT country, avg(latency_ms) AS mean_latency_ms, count(*) AS n FROM usa
       WHERE country IS NOT NULL AND isfinite(latency_ms) GROUP BY country)
 QUALIFY rank <= 15
 """
+MISSING_MATRIX_SQL = " UNION ALL ".join(
+    f"""SELECT row_number() OVER (ORDER BY event_ts, event_id, ingest_ts) - 1 AS row_index, '{c}' AS column_name,
+         CAST(coalesce({gap}, true) AS INTEGER) AS is_missing FROM usage_events
+       QUALIFY max(CAST(coalesce({gap}, true) AS INTEGER)) OVER () = 1"""
+    for c, gap in [(c, f"isnan({c})" if c in ("amount", "duration_s", "latency_ms") else f"{c} IS NULL")
+                   for c in ["event_id", "account_id", "event_ts", "ingest_ts", *CATEGORIES, *MEASURES]]
+)
+
+_DRIFT_MONTHS_SQL = """
+WITH e AS (SELECT CAST(date_trunc('month', event_ts) AS DATE) AS month, * FROM usage_events),
+m AS (SELECT month, lag(month) OVER (ORDER BY month) AS before FROM e GROUP BY month)
+"""
+
+MONTHLY_DRIFT_SQL = _DRIFT_MONTHS_SQL + " UNION ALL ".join(
+    f"""SELECT * FROM (
+  WITH v AS (SELECT month, {value} AS v FROM e),
+  s AS (SELECT month, count(v) AS n_values, 100.0 * count(*) FILTER (WHERE {gap}) / count(*) AS missing_pct FROM (SELECT *, {value} AS v FROM e) GROUP BY month),
+  b AS (SELECT m.month, v, 1 AS now, 0 AS old FROM m JOIN v USING (month) WHERE v IS NOT NULL
+        UNION ALL SELECT m.month, v, 0, 1 FROM m JOIN v ON v.month = m.before WHERE v IS NOT NULL),
+  g AS (SELECT month, v, sum(now) AS now, sum(old) AS old, sum(sum(now)) OVER w AS now_up_to, sum(sum(old)) OVER w AS old_up_to,
+               sum(sum(now)) OVER (PARTITION BY month) AS n, sum(sum(old)) OVER (PARTITION BY month) AS n_old
+        FROM b GROUP BY month, v WINDOW w AS (PARTITION BY month ORDER BY v)),
+  d AS (SELECT month, {distance} AS distance FROM g WHERE n > 0 AND n_old > 0 GROUP BY month)
+  SELECT month, '{c}' AS column_name, n_values, missing_pct, distance FROM s LEFT JOIN d USING (month))"""
+    for c, value, gap, distance in
+    [(c, c, f"{c} IS NULL", "sum(abs(now / n - old / n_old)) / 2") for c in CATEGORIES]
+    + [(c, f"CASE WHEN isfinite(CAST({c} AS DOUBLE)) THEN CAST({c} AS DOUBLE) END", f"coalesce(isnan(CAST({c} AS DOUBLE)), true)",
+        "max(abs(now_up_to / n - old_up_to / n_old))") for c in MEASURES]
+)
 
 GROUP_COUNTS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY n DESC, account_id) AS INTEGER) AS rank, account_id, n, 100.0 * n / sum(n) OVER () AS pct

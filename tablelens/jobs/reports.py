@@ -15,6 +15,7 @@ from tablelens.jobs import accounts as A
 from tablelens.jobs import events as E
 from tablelens.operators import categorical as C
 from tablelens.operators import charts as D
+from tablelens.operators import events as V
 from tablelens.operators import groups as G
 from tablelens.operators import numeric as N
 from tablelens.operators import sampling as L
@@ -23,7 +24,8 @@ from tablelens.operators import table as T
 from tablelens.plans.report import CLASSIC, CLASSIC_SECTIONS, CURRENT, CURRENT_SECTIONS, Dataset, run_report
 from tablelens.plans.sinks import write_tables
 from tablelens.operators.insights import insights
-from tablelens.session import output_dir
+from tablelens.session import materialize, output_dir
+from tablelens.sources import files
 
 
 def accounts_dataset(spark: SparkSession, data_dir: str) -> Dataset:
@@ -63,6 +65,26 @@ def profile_report_events(spark: SparkSession, data_dir: str, output: str | None
                       CURRENT_SECTIONS)
 
 
+def account_activity_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Accounts joined to their whole event history: the table is written, profiled in full and returned."""
+    folder = output_dir(spark, "account_activity_report", output)
+    joined = V.account_activity(A.accounts(spark, data_dir), E.usage_events(spark, data_dir),
+                                ["plan", "contract", "tenure_months", "monthly_fee", "satisfaction", "churned"])
+    write_tables(spark, {"account_activity": joined}, folder)
+    table = spark.read.parquet(f"{folder}/account_activity")
+    run_report(Dataset(table, A.KEY, [A.KEY], [], (A.KEY,)), f"{folder}/report", CURRENT, CURRENT_SECTIONS)
+    return table
+
+
+def file_report(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    """The current report over one uploaded CSV, XLSX or Parquet file, whose records are numbered in file order."""
+    table = files.read_dataset(spark, path)
+    if "record_no" not in table.columns:
+        raise ValueError("a Parquet file needs a column record_no that numbers its rows")
+    return run_report(Dataset(materialize(table), "record_no", ["record_no"], [], ("record_no",)),
+                      output_dir(spark, "file_report", output), CURRENT, CURRENT_SECTIONS)
+
+
 def chart_gallery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The seven-chart gallery of accounts: bar, scatter, trend, pie, bubble, histogram and Pareto data."""
     df = A.accounts(spark, data_dir)
@@ -93,3 +115,15 @@ def summary_page(spark: SparkSession, data_dir: str, output: str | None = None)
     }
     manifest = write_tables(spark, tables, output_dir(spark, "summary_page", output))
     return manifest.select("table_name", "n_rows")
+
+
+# Reference SQL (DuckDB dialect) over views named accounts and usage_events.
+ACCOUNT_ACTIVITY_SQL = """
+WITH once AS (SELECT * FROM usage_events QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingest_ts) = 1),
+activity AS (SELECT account_id, count(*) AS n_events, round(sum(amount) FILTER (WHERE isfinite(amount)), 2) AS total_amount,
+                    CAST(sum(bytes_used) AS BIGINT) AS total_bytes, avg(latency_ms) FILTER (WHERE isfinite(latency_ms)) AS mean_latency_ms,
+                    max(event_ts) AS last_event_ts FROM once GROUP BY account_id)
+SELECT DISTINCT account_id, plan, contract, tenure_months, monthly_fee, satisfaction, churned, coalesce(n_events, 0) AS n_events,
+       total_amount, total_bytes, mean_latency_ms, last_event_ts
+FROM accounts LEFT JOIN activity USING (account_id)
+"""

@@ -25,7 +25,7 @@ def value_count_table(df: DataFrame, cols: list[str]) -> DataFrame:
     if not cols:
         return df.sparkSession.createDataFrame([], "column_name string, value string, n long")
     wide = df.select(*[q(c).cast("string").alias(c) for c in cols])
-    long = wide.unpivot([], cols, "column_name", "value")
+    long = wide.unpivot([], [q(c) for c in cols], "column_name", "value")
     return long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablelens.functions.columns import finite, q
+from tablelens.functions.columns import finite, kind_of, q
 from tablelens.functions.labels import missing_severity
 from tablelens.functions.ordering import ordered_positions
+from tablelens.session import materialize
 
 
 def category_shares(df: DataFrame, by: str, value: str | None = None) -> DataFrame:
@@ -30,9 +31,11 @@ def pareto(df: DataFrame, by: str, value: str | None = None) -> DataFrame:
         agg = rows.groupBy(q(by).alias(by)).agg(F.count(F.lit(1)).alias("total"))
     else:
         agg = rows.groupBy(q(by).alias(by)).agg(F.coalesce(F.sum(q(value)), F.lit(0)).alias("total"))
+    agg = materialize(agg)
     grand = agg.select(F.sum("total")).scalar()
+    numeric_key = kind_of(agg.schema[by].dataType) == "numeric"
     ranked = ordered_positions(agg, [F.desc("total"), F.asc(by)], -F.col("total").cast("double"),
-                               sums={"_cum": F.col("total")})
+                               sums={"_cum": F.col("total")}, tie_key=F.col(by) if numeric_key else None)
     return ranked.select(
         (F.col("position") + 1).cast("long").alias("rank"), by, "total",
         F.col("_cum").cast(agg.schema["total"].dataType).alias("cum_total"),

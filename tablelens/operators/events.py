@@ -1,11 +1,11 @@
-"""Event-log operators: replayed deliveries and arrival delays."""
+"""Event-log operators: replayed deliveries, arrival delays and activity per account."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.functions.columns import q
+from tablelens.functions.columns import finite, q
 from tablelens.functions.ordering import epoch_micros
 
 # Arrival-delay buckets: name and lower bound in seconds (upper bound is the next one).
@@ -58,3 +58,21 @@ def ingest_delay_buckets(df: DataFrame, event_ts: str = "event_ts", ingest_ts: s
         "bucket_no", "bucket", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
         F.when(total > 0, F.coalesce("n", F.lit(0)) * 100.0 / total).alias("pct"),
     ).orderBy("bucket_no")
+
+
+def account_activity(accounts: DataFrame, events: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per account: its columns ``keep`` and totals over its events (0 events allowed).
+
+    A replayed event counts once, as it first arrived.  Events are summed per account
+    before the join, map-side first, so a busy account is one row by then.
+    """
+    measures = {"account_id": F.col("account_id"), "event_ts": F.col("event_ts"), "amount": finite(events, "amount"),
+                "bytes_used": F.col("bytes_used"), "latency_ms": finite(events, "latency_ms")}
+    once = events.groupBy("event_id").agg(*[F.min_by(v, "ingest_ts").alias(c) for c, v in measures.items()])
+    activity = once.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("n_events"), F.round(F.sum("amount"), 2).alias("total_amount"),
+        F.sum("bytes_used").alias("total_bytes"), F.avg("latency_ms").alias("mean_latency_ms"),
+        F.max("event_ts").alias("last_event_ts"),
+    )
+    people = accounts.select("account_id", *keep).dropDuplicates(["account_id"])
+    return people.join(activity, "account_id", "left").withColumn("n_events", F.coalesce("n_events", F.lit(0).cast("long")))

@@ -2,8 +2,8 @@
 
 A trailing mean over ``w`` rows is a difference of running sums,
 ``(P[i] - P[i-w]) / w``, so it costs one distributed running sum (see
-``tablelens.functions.ordering``) and one equi-join on the shifted position, instead
-of an ``O(n*w)`` sliding frame in a single task.  Values are centred on their mean
+``tablelens.functions.ordering``) and one grouping by position, where each row meets the
+sum from ``w`` rows before, instead of an ``O(n*w)`` sliding frame in a single task.  Values are centred on their mean
 before summing so that large sums do not cancel digits away.
 """
 
@@ -12,17 +12,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablelens.functions.columns import finite, q
+from tablelens.functions.columns import finite, kind_of, q
 from tablelens.functions.ordering import epoch_micros, ordered_positions
+from tablelens.session import materialize
 
 
 def row_index(df: DataFrame, order_by: list[str], keep: list[str] | None = None) -> DataFrame:
     """Every row with a gap-free 0-based ``row_index`` in ``order_by`` order."""
     out = ordered_positions(df.select(*[q(c) for c in (keep or df.columns)]), [q(c) for c in order_by],
-                            _lead_of(df, order_by[0]))
+                            _lead_of(df, order_by[0]), tie_key=_tie_of(df, order_by))
     return out.withColumnRenamed("position", "row_index").select("row_index", *(keep or df.columns))
 
 
+def _tie_of(df: DataFrame, order_by: list[str]) -> Column | None:
+    """The second sort column as a number, if it has one."""
+    if len(order_by) > 1 and kind_of(df.schema[order_by[1]].dataType) in ("numeric", "datetime"):
+        return _lead_of(df, order_by[1])
+    return None
+
+
 def _lead_of(df: DataFrame, name: str) -> Column:
     """The leading sort column as a number that keeps its order; nulls come first, as in a sort."""
     from pyspark.sql import types as T
@@ -39,27 +47,27 @@ def rolling_trend(df: DataFrame, cols: list[str], order_by: list[str], keep: lis
                   window: int | None = None) -> DataFrame:
     """Per column: rows with a finite value, renumbered 0..n-1 in ``order_by`` order, with a
     trailing mean over ``w = max(1, n // divisor)`` rows (or ``window``); null for i < w-1."""
-    parts = []
-    for c in cols:
-        parts.append(
-            df.select(*[q(k) for k in dict.fromkeys(keep + order_by)], finite(df, c).alias("value"))
-            .where(F.col("value").isNotNull())
-            .withColumn("column_name", F.lit(c))
-        )
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
-    stats = long.groupBy("column_name").agg(F.count(F.lit(1)).alias("_n"), F.avg("value").alias("_mean"))
+    ids = list(dict.fromkeys(keep + order_by))
+    entries = [F.struct(F.lit(c).alias("column_name"), finite(df, c).alias("value")) for c in cols]
+    long = df.select(*[q(k) for k in ids], F.inline(F.array(*entries))).where(F.col("value").isNotNull())
     w_expr = F.lit(window) if window else F.greatest(F.lit(1), F.floor(F.col("_n") / divisor))
-    stats = stats.withColumn("_w", w_expr.cast("long"))
+    stats = materialize(
+        long.groupBy("column_name").agg(F.count(F.lit(1)).alias("_n"), F.avg("value").alias("_mean")).withColumn("_w", w_expr.cast("long"))
+    )
     centred = long.join(F.broadcast(stats), "column_name").withColumn("_c", F.col("value") - F.col("_mean"))
     pos = ordered_positions(centred, [q(k) for k in order_by], _lead_of(df, order_by[0]), groups=["column_name"],
-                            sums={"_P": F.col("_c")})
-    prev = pos.select("column_name", (F.col("position") + F.col("_w")).alias("position"), F.col("_P").alias("_P_prev"))
-    out = pos.join(prev, ["column_name", "position"], "left")
+                            sums={"_P": F.col("_c")}, tie_key=_tie_of(df, order_by))
+    # each row goes to its own position and, with its running sum alone, to the one w rows later
+    own = [*keep, "value", "_P"]
+    here = F.struct(F.col("position"), *[q(c) for c in own], F.lit(None).cast("double").alias("_P_prev"))
+    later = F.struct((F.col("position") + F.col("_w")).alias("position"),
+                     *[F.lit(None).cast(pos.schema[c].dataType).alias(c) for c in own], F.col("_P").alias("_P_prev"))
+    met = pos.select("column_name", "_n", F.inline(F.array(here, later))).where(F.col("position") < F.col("_n")).groupBy(
+        "column_name", "position").agg(*[F.max(q(c)).alias(c) for c in [*own, "_P_prev"]])
+    out = met.join(F.broadcast(stats), "column_name")
     mean = F.col("_mean") + (F.col("_P") - F.coalesce(F.col("_P_prev"), F.lit(0.0))) / F.col("_w")
     return out.withColumn("rolling_mean", F.when(F.col("position") >= F.col("_w") - 1, mean)).select(
-        "column_name", "position", *keep, "value", "rolling_mean"
+        "column_name", "position", *[q(c) for c in keep], "value", "rolling_mean"
     )
 
 

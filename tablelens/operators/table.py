@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from tablelens.functions.columns import KINDS, drop_nan, finite, is_missing, kind_of, q
 from tablelens.functions.labels import duplicate_status, missing_status, readable_bytes
+from tablelens.operators.series import row_index
 
 
 def type_distribution(df: DataFrame) -> DataFrame:
@@ -206,6 +207,16 @@ def missing_matrix(df: DataFrame, order_by: list[str], max_rows: int = 200, max_
     return long.join(F.broadcast(chosen), "column_name", "left_semi").select("row_index", "column_name", "is_missing")
 
 
+def missing_flags(df: DataFrame, order_by: list[str]) -> DataFrame:
+    """0/1 missing flags of every row, numbered from 0 in ``order_by`` order, for each column
+    that has a missing cell anywhere in the table."""
+    gaps = _per_column(df, _column_counts(df, None), False).where(F.col("missing") > 0).select("column_name")
+    flags = F.array(*[F.struct(F.lit(c).alias("column_name"), is_missing(df, c).cast("int").alias("is_missing")) for c in df.columns])
+    rows = row_index(df.select(*[q(c) for c in order_by], flags.alias("_flags")), order_by)
+    return rows.select("row_index", F.inline("_flags")).join(F.broadcast(gaps), "column_name", "left_semi").select(
+        "row_index", "column_name", "is_missing")
+
+
 def complete_cases(df: DataFrame, cols: list[str], keep: list[str] | None = None) -> DataFrame:
     """Rows complete in ``cols`` (null, or NaN in a floating column, is missing; infinity is present)."""
     cond = F.lit(True)

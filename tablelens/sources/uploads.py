@@ -17,6 +17,9 @@ lines are bounded by the size of one upload, and different files run in parallel
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -150,6 +153,39 @@ def read_csv_cells(lines: DataFrame) -> DataFrame:
     )
 
 
+def read_cell(value: Column, kind: str) -> Column:
+    """A cell as a value of its column's type; null where the text is no such value.
+
+    Surrounding spaces count in text columns only; a date alone means midnight.
+    """
+    if kind == "string":
+        return value
+    text = F.trim(value)
+    if kind == "boolean":
+        return F.when(text.isin(*BOOLEAN_VALUES), F.lower(text) == "true")
+    pattern = {"bigint": INTEGER_PATTERN, "double": DECIMAL_PATTERN, "timestamp": TIMESTAMP_PATTERN}[kind]
+    return F.when(text.rlike(pattern), text.try_cast("timestamp_ntz" if kind == "timestamp" else kind))
+
+
+def typed_table(lines: DataFrame, columns: list[tuple[str, str, str]]) -> DataFrame:
+    """The kept records of every CSV file with one given header, as one wide, typed table.
+
+    ``columns`` holds a header name, the name it gets here and its type, in header order.
+    A present cell that cannot be read as its column's type is null and is counted in the
+    record's ``n_unreadable``; it costs neither the record nor the column's type.
+    """
+    _, body = _parsed(lines)
+    kept = body.where((F.col("header") == F.array(*[F.lit(h) for h, _, _ in columns])) & (F.col("n_fields") <= F.col("expected_fields")))
+    present = F.transform("fields", lambda v: F.when(~v.isin(*NA_TOKENS), v))
+    cells = [F.get(F.col("_cells"), F.lit(i)) for i in range(len(columns))]
+    read = [read_cell(cell, kind) for cell, (_, _, kind) in zip(cells, columns)]
+    unreadable = [(cell.isNotNull() & value.isNull()).cast("int") for cell, value in zip(cells, read)]
+    return kept.select("file_name", F.col("record_no").cast("long").alias("record_no"), present.alias("_cells")).select(
+        "file_name", "record_no", *[value.alias(name) for value, (_, name, _) in zip(read, columns)],
+        reduce(add, unreadable).alias("n_unreadable"),
+    )
+
+
 def csv_bad_records(lines: DataFrame) -> DataFrame:
     """Records with more fields than their file's header, kept aside with their raw text."""
     _, body = _parsed(lines)

@@ -7,6 +7,7 @@ import pytest
 from oracle import assert_same
 from tablelens.jobs import accounts as A
 from tablelens.jobs import events as E
+from tablelens.jobs import reports as P
 
 CASES = [
     (A.numeric_stats, A.NUMERIC_STATS_SQL), (A.shape_stats, A.SHAPE_STATS_SQL), (A.iqr_outliers, A.IQR_OUTLIERS_SQL),
@@ -26,7 +27,8 @@ CASES = [
     (E.heatmap, E.HEATMAP_SQL), (E.trend_series, E.TREND_SERIES_SQL), (E.trend_kpis, E.TREND_KPIS_SQL),
     (E.labeled_points, E.LABELED_POINTS_SQL), (E.sample_rows, E.SAMPLE_ROWS_SQL), (E.event_replays, E.EVENT_REPLAYS_SQL),
     (E.ingest_delay_buckets, E.INGEST_DELAY_BUCKETS_SQL), (E.events_correlations, E.EVENTS_CORRELATIONS_SQL),
-    (E.events_column_summary, E.EVENTS_COLUMN_SUMMARY_SQL),
+    (E.events_column_summary, E.EVENTS_COLUMN_SUMMARY_SQL), (E.missing_matrix, E.MISSING_MATRIX_SQL),
+    (E.monthly_drift, E.MONTHLY_DRIFT_SQL), (P.account_activity_report, P.ACCOUNT_ACTIVITY_SQL),
 ]
 
 
