@@ -11,8 +11,9 @@ large upload is just more rows:
 * a record's fields come from one regular expression that honours quoted fields,
   doubled quotes and quoted line breaks.
 
-The running sums are windows partitioned by file, ordered by line number; a file's
-lines are bounded by the size of one upload, and different files run in parallel.
+The running sums are windows over blocks of lines, so one huge file is spread over many
+tasks.  What a block does to the open quote, and how many records it starts for either
+state before it, is one small row; running sums over those rows join the blocks up.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablelens.session import materialize
+
 # Cell texts the reader treats as missing (pandas' default NA tokens), exactly as written.
 NA_TOKENS = [
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
@@ -40,6 +43,8 @@ FIELD_PATTERN = rf',("{QUOTED}"[^,]*+|[^,]*+)'
 OPENED = rf'^(?:{FIELD},)*+"{QUOTED}$'
 STILL_OPEN = rf'^{QUOTED}(?:$|"[^,]*+,(?:{FIELD},)*+"{QUOTED}$)'
 
+BLOCK_LINES = 100_000  # lines of a file that one task orders
+
 # Value shapes used to type a column (applied to values with surrounding spaces removed).
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
@@ -77,29 +82,48 @@ def csv_lines(lines: DataFrame) -> DataFrame:
     return csv.select("file_name", "line_no", text.alias("text"))
 
 
-def csv_records(lines: DataFrame) -> DataFrame:
+def csv_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Records of every CSV file: ``(file_name, record_seq, first_line_no, raw, fields, n_fields)``.
 
     ``record_seq`` is 1 for the header and counts records in file order; blank lines
     outside quotes are not records.
     """
-    cl = csv_lines(lines)
+    cl = csv_lines(lines).withColumn("_block", F.floor((F.col("line_no") - 1) / block_lines))
     outside, within = F.col("text").rlike(OPENED).cast("int"), F.col("text").rlike(STILL_OPEN).cast("int")
-    w = Window.partitionBy("file_name").orderBy("line_no")
-    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+    w = Window.partitionBy("file_name", "_block").orderBy("line_no")
+    up_to, earlier = w.rowsBetween(Window.unboundedPreceding, 0), w.rowsBetween(Window.unboundedPreceding, -1)
     # a line with the same outcome from both states sets it; turns since then are counted from there
-    turned = F.coalesce(F.sum("_turn").over(w.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0))
     set_to = F.when(F.col("_outside") == F.col("_within"), F.col("_outside") + F.col("_turned"))
-    is_open = F.coalesce(F.last("_set", ignorenulls=True).over(earlier), F.lit(0)) + F.coalesce(F.last("_turned").over(earlier), F.lit(0))
-    starts = (
+    states = (
         cl.withColumns({"_outside": outside, "_within": within})
         .withColumn("_turn", (F.col("_outside") > F.col("_within")).cast("int"))
-        .withColumn("_turned", turned)
+        .withColumn("_turned", F.sum("_turn").over(up_to))
         .withColumn("_set", set_to)
-        .withColumn("_start", is_open % 2 == 0)
-        .where(~(F.col("_start") & (F.col("text") == "")))
-        .withColumn("record_seq", F.sum(F.col("_start").cast("long")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumns({"_was_set": F.last("_set", ignorenulls=True).over(earlier),
+                      "_was_turned": F.coalesce(F.last("_turned").over(earlier), F.lit(0))})
+    )
+
+    def starts_record(before: Column) -> Column:
+        """Whether a line starts a record, given the state (1: a quote is open) before its block."""
+        return ((F.coalesce("_was_set", before) + F.col("_was_turned")) % 2 == 0) & (F.col("text") != "")
+
+    by_block = Window.partitionBy("file_name").orderBy("_block")
+    blocks_up_to, blocks_earlier = by_block.rowsBetween(Window.unboundedPreceding, 0), by_block.rowsBetween(Window.unboundedPreceding, -1)
+    block_set = F.max_by("_set", F.when(F.col("_set").isNotNull(), F.col("line_no")))
+    blocks = (
+        states.groupBy("file_name", "_block").agg(
+            block_set.alias("_s"), F.sum("_turn").alias("_t"),
+            F.count_if(starts_record(F.lit(0))).alias("_n0"), F.count_if(starts_record(F.lit(1))).alias("_n1"))
+        .withColumn("_ts", F.sum("_t").over(blocks_up_to))
+        .withColumn("_before", (F.coalesce(F.last(F.col("_s") + F.col("_t") + F.col("_ts"), ignorenulls=True).over(blocks_earlier), F.lit(0))
+                                + F.coalesce(F.last("_ts").over(blocks_earlier), F.lit(0))) % 2)
+        .withColumn("_records", F.coalesce(F.sum(F.when(F.col("_before") == 0, F.col("_n0")).otherwise(F.col("_n1"))).over(blocks_earlier), F.lit(0)))
+        .select("file_name", "_block", "_before", "_records")
     )
+    placed = states.join(blocks, ["file_name", "_block"])
+    is_open = (F.coalesce("_was_set", "_before") + F.col("_was_turned")) % 2 == 1
+    starts = placed.where(is_open | (F.col("text") != "")).withColumn(
+        "record_seq", F.col("_records") + F.sum(starts_record(F.col("_before")).cast("long")).over(up_to))
     records = starts.groupBy("file_name", "record_seq").agg(
         F.min("line_no").alias("first_line_no"),
         F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("_lines"),
@@ -118,8 +142,11 @@ def _unquote_expr(f: Column) -> Column:
 
 
 def _parsed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(headers, body): header names per file and every later record with its number."""
-    rec = csv_records(lines)
+    """(headers, body): header names per file and every later record with its number.
+
+    Takes lines, or their records where several results need them (see ``_parse_once``).
+    """
+    rec = lines if "fields" in lines.columns else csv_records(lines)
     headers = rec.where(F.col("record_seq") == 1).select(
         "file_name", F.col("fields").alias("header"), F.col("n_fields").alias("expected_fields")
     )
@@ -127,6 +154,11 @@ def _parsed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return headers, body.join(headers, "file_name")
 
 
+def _parse_once(lines: DataFrame) -> DataFrame:
+    """Records written to the shared folder, so that they are not parsed again for every use."""
+    return materialize(csv_records(lines))
+
+
 def header_columns(headers: DataFrame) -> DataFrame:
     """``(file_name, column_no, column_name)``, ``column_no`` from 1."""
     return headers.select("file_name", F.posexplode("header").alias("_p", "column_name")).select(
@@ -231,6 +263,7 @@ def column_types(cells: DataFrame, headers: DataFrame) -> DataFrame:
 
 def csv_column_types(lines: DataFrame) -> DataFrame:
     """Type of every CSV column inferred from all its values, with present and missing counts."""
+    lines = _parse_once(lines)
     headers, _ = _parsed(lines)
     return column_types(read_csv_cells(lines), headers)
 
@@ -238,6 +271,7 @@ def csv_column_types(lines: DataFrame) -> DataFrame:
 def csv_column_summary(lines: DataFrame) -> DataFrame:
     """Per CSV file and header column: inferred type, present and missing cells, missing %
     of the kept records, and distinct present values compared by their typed value."""
+    lines = _parse_once(lines)
     headers, _ = _parsed(lines)
     cells = read_csv_cells(lines)
     types = column_types(cells, headers)
@@ -285,6 +319,7 @@ def csv_numeric_profile(lines: DataFrame) -> DataFrame:
     """Count, mean, std, extremes, exact quartiles and IQR outliers per numeric CSV column."""
     from tablelens.operators.numeric import fences, quartile_table
 
+    lines = _parse_once(lines)
     headers, _ = _parsed(lines)
     cells = read_csv_cells(lines)
     types = column_types(cells, headers).where(F.col("kind").isin("bigint", "double")).select("file_name", "column_no")
@@ -339,6 +374,7 @@ def profile_files(cells: DataFrame, types: DataFrame, n_bad: DataFrame | None =
 
 def csv_upload_profile(lines: DataFrame) -> DataFrame:
     """Overview row per CSV file: kept records, columns per kind, duplicates, missing cells, bad records."""
+    lines = _parse_once(lines)
     headers, body = _parsed(lines)
     cells = read_csv_cells(lines)
     types = column_types(cells, headers)

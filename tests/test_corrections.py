@@ -31,6 +31,10 @@ def test_csv_random_texts_match_the_csv_module(spark):
     quote = lambda f: '"' + f.replace('"', '""') + '"' if any(c in f for c in ",\n") or f.startswith('"') else f
     text = "\n".join(",".join(map(quote, r)) for r in rows)
     assert parsed(spark, text) == rows
+    # a file cut into blocks of a few lines, within quoted fields too
+    lines = spark.createDataFrame([("f.csv", i + 1, line) for i, line in enumerate(text.split("\n"))], "file_name string, line_no int, line string")
+    for block_lines in (1, 7):
+        assert [r.fields for r in uploads.csv_records(lines, block_lines).orderBy("record_seq").collect()] == rows
 
 
 def test_very_long_quoted_field_and_carriage_returns(spark):
