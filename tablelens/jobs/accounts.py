@@ -21,7 +21,8 @@ from tablelens.operators import sampling as L
 from tablelens.operators import series as W
 from tablelens.operators import table as T
 from tablelens.operators.insights import insights as run_insights
-from tablelens.session import materialize_all, read_table
+from tablelens.plans.sinks import write_tables
+from tablelens.session import materialize, materialize_all, output_dir, read_table
 
 KEY = "account_id"
 FEE, TENURE, SPEND = "monthly_fee", "tenure_months", "total_spend"
@@ -174,13 +175,18 @@ def bubble_points(spark, data_dir):
 MATRIX_COLUMNS = [TENURE, FEE, SPEND, "support_calls", "data_gb", "satisfaction"]
 
 
-def scatter_matrix(spark, data_dir, n: int = 1500):
-    return L.scatter_matrix(accounts(spark, data_dir), MATRIX_COLUMNS, KEY, n)
+def scatter_matrix(spark, data_dir, n: int = 1500, output=None):
+    """The sample that all pairs share; its columns' densities are written beside it as ``diagonal``."""
+    sample = materialize(L.scatter_matrix(accounts(spark, data_dir), MATRIX_COLUMNS, KEY, n))
+    folder = output_dir(spark, "scatter_matrix", output)
+    write_tables(spark, {"sample": sample, "diagonal": L.scatter_matrix_diagonal(sample, MATRIX_COLUMNS, 1000)}, folder)
+    return sample
 
 
 def scatter_matrix_diagonal(spark, data_dir, n: int = 1500):
     """Kernel density of each scatter-matrix column over the shared sample, on 1000 points."""
-    return L.scatter_matrix_diagonal(scatter_matrix(spark, data_dir, n), MATRIX_COLUMNS, 1000)
+    sample = L.scatter_matrix(accounts(spark, data_dir), MATRIX_COLUMNS, KEY, n)
+    return L.scatter_matrix_diagonal(sample, MATRIX_COLUMNS, 1000)
 
 
 def index_trend(spark, data_dir):

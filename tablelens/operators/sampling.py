@@ -49,7 +49,7 @@ def facet_sample(df: DataFrame, x: str, y: str, row: str, col: str | None, key:
                      finite(df, y).alias("y")).where(
         F.col(row).isNotNull() & F.col(col_name).isNotNull() & F.col("x").isNotNull() & F.col("y").isNotNull()
     )
-    out = first_k(rows, [row, col_name], sample_key(seed, F.col(key)), [F.col(t) for t in ties], n)
+    out = first_k(rows, [row, col_name], sample_key(seed, F.col(key)), [F.col(t) for t in ties], n, few_groups=False)
     return out.select(row, col_name, key, "x", "y")
 
 

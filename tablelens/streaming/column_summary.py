@@ -26,6 +26,7 @@ from tablelens.functions.columns import is_floating, is_missing, q
 from tablelens.session import path_exists
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 COUNTS_SCHEMA = "column_name string, non_null long, missing long"
 DISTINCT_SCHEMA = "column_name string, n_new long"
 
@@ -108,8 +109,14 @@ def stream_column_summary(spark: SparkSession, source: str, work: str, files_per
 
     counts_q = (stream.writeStream.foreachBatch(write_counts).option("checkpointLocation", os.path.join(work, "_ckpt_counts"))
                 .trigger(availableNow=True).start())
-    distinct_q = (values.writeStream.foreachBatch(write_distinct)
-                  .option("checkpointLocation", os.path.join(work, "_ckpt_distinct")).trigger(availableNow=True).start())
+    # the values seen so far outgrow memory: keep them in RocksDB, whatever the session uses otherwise
+    usual = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        distinct_q = (values.writeStream.foreachBatch(write_distinct)
+                      .option("checkpointLocation", os.path.join(work, "_ckpt_distinct")).trigger(availableNow=True).start())
+    finally:
+        spark.conf.set(STATE_STORE, usual)
     counts_q.awaitTermination()
     distinct_q.awaitTermination()
     refresh()

@@ -2,6 +2,7 @@ import hashlib
 
 import pytest
 
+from tablelens.jobs import accounts
 from tablelens.functions.numeric import sample_key
 from tablelens.functions.sampling import first_k
 from tablelens.operators import sampling as L
@@ -53,3 +54,15 @@ def test_facet_and_scatter_caps(spark):
     assert len(cells) == 4 and all(v == 300 for v in cells.values())
     sp = L.scatter_points(df, L.scatter_pairs(["x", "y"]), "id", "plan", 1000).collect()
     assert len(sp) == 1000 and {r["pair_no"] for r in sp} == {1}
+
+
+def test_scatter_matrix_writes_its_diagonal(spark, sf01, tmp_path):
+    sample = accounts.scatter_matrix(spark, sf01, output=str(tmp_path))
+    assert accounts.scatter_matrix(spark, sf01, output=str(tmp_path)).count() == sample.count() == spark.read.parquet(f"{tmp_path}/sample").count()
+    areas = {}
+    for column, x, density in spark.read.parquet(f"{tmp_path}/diagonal").orderBy("column_name", "x").select("column_name", "x", "density").collect():
+        areas.setdefault(column, []).append((x, density))
+    assert set(areas) == set(accounts.MATRIX_COLUMNS) and all(len(p) == 1000 for p in areas.values())
+    for points in areas.values():
+        # the grid ends at the extremes, so a little of each density lies outside it
+        assert 0.7 < sum((b[0] - a[0]) * (a[1] + b[1]) / 2 for a, b in zip(points, points[1:])) <= 1.001
