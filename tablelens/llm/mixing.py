@@ -148,7 +148,8 @@ def mix(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str = "
     ranked = docs.withColumn("_rank", F.xxhash64(F.lit(seed), F.col(id), F.col(text)))
     same = ranked[id].eqNullSafe(places["_id"]) & (ranked["_rank"] == places["_rank"])
     rows = ranked.join(places, same).withColumn("_place", F.explode("_places"))
-    return rows.repartition(shards, "_place.shard").sortWithinPartitions("_place").select(*(ranked[c] for c in docs.columns))
+    # sorting by range gives a large shard several tasks, so partitions stay small however few the shards
+    return rows.orderBy("_place").select(*(ranked[c] for c in docs.columns))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,6 +94,16 @@ def fingerprint_links(prints: DataFrame, distance: int = 4, most: int = 4096) ->
     return pairs.union(more)
 
 
+def _grouped(docs: DataFrame, id: str, text: str, width: int, distance: int) -> DataFrame:
+    """One row per document: ``id``, ``hash`` of its text, fingerprint ``f``, ``root`` of its group and the group's ``component_id``."""
+    prints = materialize(docs.select(F.col(id).alias("id"), F.xxhash64(text).alias("hash"), simhash(F.col(text), width).alias("f")))
+    nodes = prints.groupBy("f").agg(F.min("id").alias("first"))
+    groups = components(fingerprint_links(nodes, distance))
+    rooted = nodes.join(groups, nodes.f == groups.node, "left").withColumn("root", F.coalesce("root", "f"))
+    named = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+    return prints.join(rooted.join(named, "root").select("f", "root", "component_id"), "f")
+
+
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", width: int = 4, distance: int = 4) -> DataFrame:
     """One row per document: its id, ``fingerprint`` and ``component_id``.
 
@@ -102,26 +112,23 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wid
     copies never multiply.  Null and blank texts have the fingerprint zero and link like
     any other; rows with a null id belong to their group but cannot name it.
     """
-    prints = materialize(docs.select(F.col(id).alias("id"), simhash(F.col(text), width).alias("f")))
-    nodes = prints.groupBy("f").agg(F.min("id").alias("first"))
-    groups = components(fingerprint_links(nodes, distance))
-    rooted = nodes.join(groups, nodes.f == groups.node, "left").withColumn("root", F.coalesce("root", "f"))
-    named = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    labels = rooted.join(named, "root").select("f", "component_id")
-    return prints.join(labels, "f").select(F.col("id").alias(id), F.lower(F.lpad(F.hex("f"), 16, "0")).alias("fingerprint"), "component_id")
+    found = _grouped(docs, id, text, width, distance)
+    return found.select(F.col("id").alias(id), F.lower(F.lpad(F.hex("f"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", width: int = 4, distance: int = 4) -> DataFrame:
-    """``docs`` with one document of each group left: the one with the smallest id.
+    """``docs`` with exactly one document of each group left: the one with the smallest id.
 
-    Of rows that repeat that id one stays.  Rows with a null id stay only where their
-    whole group has no id.
+    Where rows of a group share that id, or none has an id, the smallest hash of the text
+    decides, and of rows equal in both one stays.  Other groups are not touched, even if
+    their rows bear the same id or none.
     """
-    found = near_duplicates(docs.select(id, text), id, text, width, distance)
-    first = found.filter(F.col(id).eqNullSafe(F.col("component_id"))).select(F.col(id).alias("_kept")).distinct()
-    kept = docs.join(first, docs[id].eqNullSafe(first["_kept"]), "left_semi")
-    place = Window.partitionBy(id).orderBy(id)
-    return kept.withColumn("_place", F.row_number().over(place)).filter("_place = 1").drop("_place")
+    found = _grouped(docs, id, text, width, distance).filter(F.col("id").eqNullSafe(F.col("component_id")))
+    first = found.groupBy("root", F.col("id").alias("_id")).agg(F.min("hash").alias("_hash"))
+    hashed = docs.withColumn("_text", F.xxhash64(text))
+    kept = hashed.join(first, hashed[id].eqNullSafe(first["_id"]) & (hashed["_text"] == first["_hash"]), "left_semi")
+    place = Window.partitionBy(id, "_text").orderBy(id)
+    return kept.withColumn("_place", F.row_number().over(place)).filter("_place = 1").drop("_place", "_text")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -207,8 +207,8 @@ def learn(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "t
     """A model for ``score``, as JSON, from rows of ``labels`` (id, ``toxic``) that are not held out.
 
     At most ``examples`` documents of either label are read, in hashed order of their ids.
-    Rows without a label are ignored; without examples of both labels every text gets the
-    share of toxic labels as its score.
+    Rows without a label are ignored.  Where the examples teach no term, as without
+    examples of both labels, no text can be told to be toxic and all score zero.
     """
     known = labels.filter(F.col("toxic").isin(0, 1) & ~held_out(F.col(id))).select(F.col(id).alias("_id"), "toxic").distinct()
     totals = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
@@ -216,10 +216,10 @@ def learn(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "t
     chosen = F.broadcast(chosen[0].union(chosen[1]))
     rows = materialize(docs.select(F.col(id).alias("_id"), F.col(text).alias("text")).join(chosen, "_id").select("text", "toxic"))
     terms, innocent = learn_terms(rows)
-    measured = rows.select("toxic", features(F.col("text"), terms, innocent).alias("f")).toPandas() if terms else pd.DataFrame()
+    if not terms:
+        return json.dumps({"terms": {}, "innocent": [], "beta": []})
+    measured = rows.select("toxic", features(F.col("text"), terms, innocent).alias("f")).toPandas()
     share = (totals.get(1, 0) + 0.5) / (sum(totals.values()) + 1)
-    if measured.empty:
-        return json.dumps({"terms": {}, "innocent": [], "beta": [math.log(share / (1 - share)), 0, 0, 0]})
     y = measured["toxic"].to_numpy(dtype=float)
     weight = np.where(y == 1, share / max(y.sum(), 1), (1 - share) / max((1 - y).sum(), 1)) * len(y)
     return json.dumps({"terms": terms, "innocent": innocent, "beta": fit(np.stack(measured["f"].to_numpy()), y, weight)})
@@ -240,9 +240,9 @@ def features(text: Column, terms: dict[str, tuple[float, bool]], innocent: list[
 def score(text: Column, model: str) -> Column:
     """Probability that a text is toxic; null and empty texts are scored as texts without a hit."""
     parts = json.loads(model)
-    first, *rest = map(float, parts["beta"])
     if not parts["terms"]:
-        return F.lit(1 / (1 + math.exp(-first)))
+        return F.lit(0.0)
+    first, *rest = map(float, parts["beta"])
     found = features(text, {k: tuple(v) for k, v in parts["terms"].items()}, parts["innocent"])
     logit = F.aggregate(F.zip_with(found, F.array(*map(F.lit, rest)), lambda x, b: x * b), F.lit(first), lambda a, x: a + x)
     return 1 / (1 + F.exp(-logit))

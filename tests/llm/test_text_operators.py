@@ -83,7 +83,15 @@ def test_near_duplicates_of_odd_rows(docs, empty):
     assert len(rows) == len(ROWS) and groups[2] == 1 and groups[4] == groups[5] == 3
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns and Counter(r.doc_id for r in kept.collect()) == Counter([1, 3, 6, 7, None])
-    assert simhash.near_duplicates(empty).count() == 0
+    assert simhash.near_duplicates(empty).count() == 0 == simhash.drop_near_duplicates(empty).count()
+
+
+def test_one_document_of_each_group_stays_whatever_the_ids(spark):
+    # different texts under one id or none, made up for the test
+    texts = [" ".join(random.Random(i).choices("abcdefghijklmnop", k=60)) for i in range(5)]
+    rows = [(None, texts[0]), (None, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[3]), (5, texts[3]), (4, texts[4]), (None, texts[4])]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter({(None, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[3]), (4, texts[4])})
 
 
 def test_split_groups_still_connect_everything(spark):
@@ -217,4 +225,4 @@ def test_lexicon_catches_misspellings_and_quotations():
 def test_toxicity_without_examples(docs, spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     model = toxicity.learn(docs, none)
-    assert docs.select(toxicity.score(F.col("text"), model).alias("s")).filter("s BETWEEN 0 AND 1").count() == len(ROWS)
+    assert docs.select(toxicity.score(F.col("text"), model).alias("s")).filter("s = 0").count() == len(ROWS)
