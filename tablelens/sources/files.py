@@ -21,7 +21,7 @@ from tablelens.sources import workbooks as X
 
 def csv_lines_from_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per physical line of every file under ``path`` (a file, folder or glob)."""
-    whole = spark.read.option("wholetext", True).text(path).select(
+    whole = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value")
     )
     parts = F.split("value", "\n")
