@@ -1,8 +1,9 @@
 """Licences that a text states, recognised by their sentences.
 
-Sentences are normalised and mapped to identifiers of known licence sentences; the
-sequence of identifiers is then matched against ordered rules.  Everything is a built-in
-Spark expression within the row, and texts without any licence word skip the work.
+Known licence sentences are found in the normalised text, whether they are wrapped or stand
+on a line of their own; the sequence of their identifiers is then matched against rules.
+Everything is a built-in Spark expression within the row, and texts without any licence
+word skip the work.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelens.llm.quality import let
 from tablelens.session import read_table
 
 #: Sentences of public licence texts and notices, by identifier.
@@ -19,6 +21,8 @@ SENTENCES: dict[str, str] = {
     "mit-notice": "Released under the MIT License",
     "mit-notice-2": "Licensed under the MIT License",
     "mit-title": "MIT License",
+    "mit-title-2": "The MIT License",
+    "mit-title-3": "The MIT License (MIT)",
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions",
     "mit-keep": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software",
     "apache-notice": "Licensed under the Apache License, Version 2.0",
@@ -27,7 +31,7 @@ SENTENCES: dict[str, str] = {
     "gpl2-notice": "This work is licensed under the GNU General Public License, version 2",
     "gpl3-notice": "This work is licensed under the GNU General Public License, version 3",
     "gpl-free": "This program is free software",
-    "gpl2-later": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version",
+    "gpl2-later": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
     "gpl3-later": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "bsd-endorse": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
@@ -38,11 +42,13 @@ SENTENCES: dict[str, str] = {
     "cc0": "This work is dedicated to the public domain under CC0 1.0",
 }
 
-#: Ordered rules: licence and the sentences that state it, in this order.  Of the rules
-#: that share a first sentence the first that matches counts.
+#: Licences and the sentences that state them, in this order.  Where the sentences of one
+#: rule begin those of a longer rule that matches, only the longer one counts.
 RULES: list[tuple[str, tuple[str, ...]]] = [
     ("MIT", ("mit-grant", "mit-keep")),
     ("MIT", ("mit-title",)),
+    ("MIT", ("mit-title-2",)),
+    ("MIT", ("mit-title-3",)),
     ("MIT", ("mit-notice",)),
     ("MIT", ("mit-notice-2",)),
     ("Apache-2.0", ("apache-notice-2", "apache-comply")),
@@ -60,10 +66,10 @@ RULES: list[tuple[str, tuple[str, ...]]] = [
     ("CC0-1.0", ("cc0",)),
 ]
 
-#: Where sentences end: at a stop before white space, and for one of two readings at line breaks, too.
+#: Sentences end at a stop before white space, and can begin and end at line breaks.
 STOPS = r"[.;:!?]+(?=\s|$)"
 #: A text without these words states no licence.
-HINT = r"(?i)licen[sc]e|permission is hereby|redistribut|public domain"
+HINT = r"(?i)licen[sc]e|hereby\W+granted|redistribut|public\W+domain"
 
 
 def normalised(sentence: str) -> str:
@@ -71,40 +77,49 @@ def normalised(sentence: str) -> str:
     return re.sub(r"[^a-z0-9]+", " ", sentence.lower()).strip()
 
 
-def sentence_ids(text: Column, stops: str) -> Column:
+def sentence_pattern() -> str:
+    """A pattern for every known sentence in a text of lower-case words, line breaks and stops.
+
+    Words may be parted by line breaks, and by a stop where the known sentence has one.
+    Of sentences that begin alike the longest is found.
+    """
+    def pattern(sentence: str) -> str:
+        parts = [normalised(x).split() for x in re.split(STOPS, sentence)]
+        return r"[ \n.;:!?]+".join(r"[ \n]+".join(words) for words in parts if words)
+
+    known = "|".join(pattern(s) for s in sorted(SENTENCES.values(), key=lambda s: -len(normalised(s))))
+    return rf"(?<=^|^ |[\n.;:!?]|[\n.;:!?] )(?:{known})(?= ?(?:[\n.;:!?]|\z))"
+
+
+def sentence_ids(text: Column) -> Column:
     """Identifiers of the known sentences of ``text``, in order; other sentences are left out."""
     known = F.create_map(*(F.lit(x) for name, s in SENTENCES.items() for x in (normalised(s), name)))
-    clean = lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " "))
-    return F.filter(F.transform(F.split(text, stops), lambda s: F.element_at(known, clean(s))), lambda i: i.isNotNull())
+    plain = F.regexp_replace(F.lower(text), r"[.;:!?]+(?=\S)|[^a-z0-9\n.;:!?]+", " ")
+    # a stop before a quotation mark or bracket leaves two spaces
+    found = F.regexp_extract_all(F.regexp_replace(plain, " {2,}", " "), F.lit(sentence_pattern()), F.lit(0))
+    return F.transform(found, lambda s: F.element_at(known, F.regexp_replace(s, "[^a-z0-9]+", " ")))
 
 
 def stated(ids: Column) -> Column:
     """Licences whose rules match the sequence ``ids``, in order of the rules."""
+    def pattern(sentences: tuple[str, ...]) -> str:
+        n = len(sentences)
+        longer = [",".join(other[n:]) for _, other in RULES if len(other) > n and other[:n] == sentences]
+        return f",{','.join(sentences)}," + (f"(?!(?:{'|'.join(longer)}),)" if longer else "")
+
     line = F.concat(F.lit(","), F.array_join(ids, ","), F.lit(","))
-    found, seen = [], {}
-    for licence, sentences in RULES:
-        matches = line.contains(f",{','.join(sentences)},")
-        earlier = seen.setdefault(sentences[0], [])
-        only = matches
-        for other in earlier:
-            only = only & ~other
-        earlier.append(matches)
-        found.append(F.when(only, F.lit(licence)))
-    return F.array_distinct(F.array_compact(F.array(*found)))
+    found = let(line, lambda x: F.array(*(F.when(x.rlike(pattern(s)), F.lit(licence)) for licence, s in RULES)))
+    return F.array_distinct(F.array_compact(found))
 
 
 def scan(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``licenses``, the licences a text states, and ``license_sentences``, the known sentences behind them.
 
-    Texts are read twice: with line breaks as spaces, for wrapped sentences, and with line
-    breaks as ends, for notices on a line of their own; the reading with more known
-    sentences counts.  Null texts and texts without a licence have empty arrays.
+    Null texts and texts without a known licence have empty arrays.
     """
     none = F.array().cast("array<string>")
     hinted = F.coalesce(F.col(text).rlike(HINT), F.lit(False))
-    wrapped, lines = sentence_ids(F.col(text), STOPS), sentence_ids(F.col(text), rf"{STOPS}|\n")
-    more = F.get(F.transform(F.array(F.struct(wrapped.alias("w"), lines.alias("l"))), lambda x: F.when(F.size(x["w"]) > F.size(x["l"]), x["w"]).otherwise(x["l"])), F.lit(0))
-    found = docs.withColumn("license_sentences", F.when(hinted, more).otherwise(none))
+    found = docs.withColumn("license_sentences", F.when(hinted, sentence_ids(F.col(text))).otherwise(none))
     return found.withColumn("licenses", F.when(F.size("license_sentences") > 0, stated(F.col("license_sentences"))).otherwise(none))
 
 

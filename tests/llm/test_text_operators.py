@@ -3,6 +3,7 @@
 import base64
 import os
 import random
+import textwrap
 from collections import Counter
 from itertools import product
 
@@ -181,6 +182,24 @@ def test_licences_by_sentence_rules(docs, empty, spark):
     assert licenses.scan(docs).filter("size(licenses) > 0").count() == 0 and licenses.scan(empty).count() == 0
 
 
+def test_licence_headers_with_unpunctuated_and_wrapped_lines(spark):
+    # headers put together for the test, with a made-up holder
+    holder = "Copyright (c) 2020 Jane Doe\n"
+    mit = "\n".join(textwrap.wrap(licenses.SENTENCES["mit-grant"] + ":", 70)) + "\n\n" + "\n".join(textwrap.wrap(licenses.SENTENCES["mit-keep"] + ".", 70))
+    gpl = "# This program is free software{} you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation{} either version {} of the License, or\n# (at your option) any later version.\n"
+    gpl2, gpl3 = gpl.format(";", ";", 2), gpl.format(":", ",", 3)
+    bsd = licenses.SENTENCES["bsd-grant"] + ":\n"
+    texts = {
+        holder + mit: ["MIT"], "The MIT License (MIT)\n\n" + holder + "\n" + mit: ["MIT"], holder + gpl3: ["GPL-3.0-or-later"],
+        holder + gpl3 + "\nLicensed under CC BY 4.0\nand more": ["GPL-3.0-or-later", "CC-BY-4.0"], gpl2 + gpl3: ["GPL-2.0-or-later", "GPL-3.0-or-later"],
+        holder + bsd + "1. Keep this.\n2. " + licenses.SENTENCES["bsd-endorse"] + ".": ["BSD-3-Clause"], holder + bsd: ["BSD-2-Clause"],
+        "This is not the MIT License": [],
+    }
+    rows = licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.licenses for r in rows] == list(texts.values())
+    assert rows[1].license_sentences == ["mit-title-3", "mit-grant", "mit-keep"]
+
+
 def test_shards_are_even_and_stable(docs, empty):
     many, fewer = (sharding.lookup_table([str(i) for i in range(n)]) for n in (64, 63))
     assert np.ptp(list(Counter(many).values())) <= 1
