@@ -35,6 +35,30 @@ SENTENCES: dict[str, str] = {
     "gpl3-later": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "bsd-endorse": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+    "bsd-2-title": "BSD 2-Clause License",
+    "bsd-3-title": "BSD 3-Clause License",
+    "lgpl-free": "This library is free software",
+    "gpl2-only": "you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation",
+    "lgpl2-later": "you can redistribute it and/or modify it under the terms of the GNU Library General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
+    "lgpl21-later": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version",
+    "lgpl3-later": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 3 of the License, or (at your option) any later version",
+    "agpl3-later": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation; either version 3 of the License, or (at your option) any later version",
+    "lgpl21-notice": "This work is licensed under the GNU Lesser General Public License, version 2.1",
+    "lgpl3-notice": "This work is licensed under the GNU Lesser General Public License, version 3",
+    "agpl3-notice": "This work is licensed under the GNU Affero General Public License, version 3",
+    "mpl2-form": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "mpl2-notice": "Licensed under the Mozilla Public License, Version 2.0",
+    "isc-title": "ISC License",
+    "isc-notice": "Licensed under the ISC License",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "isc-grant-2": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "epl1-terms": "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html",
+    "epl2-terms": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
+    "epl2-terms-2": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at http://www.eclipse.org/legal/epl-2.0",
+    "epl2-terms-3": "This program and the accompanying materials are made available under the terms of the Eclipse Public License v. 2.0 which is available at http://www.eclipse.org/legal/epl-2.0",
+    "epl2-terms-4": "This program and the accompanying materials are made available under the terms of the Eclipse Public License v2.0 which accompanies this distribution, and is available at https://www.eclipse.org/legal/epl-v20.html",
+    "epl2-notice": "Licensed under the Eclipse Public License 2.0",
+    "unlicense": "This is free and unencumbered software released into the public domain",
     "cc-by-4": "Licensed under CC BY 4.0",
     "cc-by-sa-4": "Licensed under CC BY-SA 4.0",
     "cc-by-nc-4": "Licensed under CC BY-NC 4.0",
@@ -59,12 +83,31 @@ RULES: list[tuple[str, tuple[str, ...]]] = [
     ("GPL-3.0-only", ("gpl3-notice",)),
     ("BSD-3-Clause", ("bsd-grant", "bsd-endorse")),
     ("BSD-2-Clause", ("bsd-grant",)),
+    ("BSD-2-Clause", ("bsd-2-title",)),
+    ("BSD-3-Clause", ("bsd-3-title",)),
+    ("GPL-2.0-only", ("gpl-free", "gpl2-only")),
+    *((licence, (free, terms)) for free in ("lgpl-free", "gpl-free") for licence, terms in (
+        ("LGPL-2.0-or-later", "lgpl2-later"), ("LGPL-2.1-or-later", "lgpl21-later"), ("LGPL-3.0-or-later", "lgpl3-later"))),
+    ("LGPL-2.1-only", ("lgpl21-notice",)),
+    ("LGPL-3.0-only", ("lgpl3-notice",)),
+    ("AGPL-3.0-or-later", ("gpl-free", "agpl3-later")),
+    ("AGPL-3.0-only", ("agpl3-notice",)),
+    ("MPL-2.0", ("mpl2-form",)),
+    ("MPL-2.0", ("mpl2-notice",)),
+    *(("ISC", (name,)) for name in ("isc-title", "isc-notice", "isc-grant", "isc-grant-2")),
+    ("EPL-1.0", ("epl1-terms",)),
+    *(("EPL-2.0", (name,)) for name in ("epl2-terms", "epl2-terms-2", "epl2-terms-3", "epl2-terms-4", "epl2-notice")),
+    ("Unlicense", ("unlicense",)),
     ("CC-BY-4.0", ("cc-by-4",)),
     ("CC-BY-4.0", ("cc-by-4-long",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-4",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-4",)),
     ("CC0-1.0", ("cc0",)),
 ]
+# every licence can also be stated by its identifier
+for _licence in dict.fromkeys(name for name, _ in RULES):
+    SENTENCES[f"spdx-{_licence}"] = f"SPDX-License-Identifier: {_licence}"
+    RULES.append((_licence, (f"spdx-{_licence}",)))
 
 #: Sentences end at a stop before white space, and can begin and end at line breaks.
 STOPS = r"[.;:!?]+(?=\s|$)"

@@ -200,6 +200,15 @@ def test_licence_headers_with_unpunctuated_and_wrapped_lines(spark):
     assert rows[1].license_sentences == ["mit-title-3", "mit-grant", "mit-keep"]
 
 
+def test_every_licence_rule_finds_its_licence_however_its_lines_break(spark):
+    known = {name for name, _ in licenses.RULES}
+    assert {"LGPL-2.1-or-later", "LGPL-3.0-or-later", "AGPL-3.0-or-later", "MPL-2.0", "ISC", "EPL-2.0", "Unlicense"} <= known
+    plain = [". ".join(licenses.SENTENCES[s] for s in names) + "." for _, names in licenses.RULES]
+    texts = [*plain, *("# Some title\n# " + t.replace(" ", "\n# ") for t in plain)]
+    rows = licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.licenses for r in rows] == [[name] for name, _ in licenses.RULES] * 2
+
+
 def test_shards_are_even_and_stable(docs, empty):
     many, fewer = (sharding.lookup_table([str(i) for i in range(n)]) for n in (64, 63))
     assert np.ptp(list(Counter(many).values())) <= 1
