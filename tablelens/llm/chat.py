@@ -13,7 +13,7 @@ from __future__ import annotations
 from functools import lru_cache
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelens.session import read_table
@@ -25,7 +25,7 @@ ROLES = ("", "system", "user", "assistant")
 SAME_AS = {"human": "user", "prompter": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant", "ai": "assistant"}
 #: Cost of each kind of repair; naming an unknown role is cheaper than changing a known one.
 MERGE, NAME, RELABEL, INSERT = 2.0, 1.0, 3.0, 4.0
-#: Turn numbers in a part.
+#: Turn numbers in a part; a part with more rows than this is cut further.
 SPAN = 512
 
 NEVER = float("inf")
@@ -108,12 +108,39 @@ def render(texts: list[str], roles: tuple[int, ...], start: int, end: int, last:
     return {"text": "".join(out) + "\n<|end|>\n" * last, "roles": [ROLES[r] for r in new], "n_merged": merged, "n_relabelled": relabelled, "n_inserted": inserted}
 
 
+def cut_parts(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``cut``, which splits every part of more than SPAN rows into pieces of about SPAN.
+
+    Pieces are ranges of turn number and role.  More than SPAN rows that tie in both are
+    split by ranges of a hash of their text.
+    """
+    place = [F.coalesce("turn", F.lit(0)).alias("turn"), "role"]
+    cells = rows.groupBy("id", "part", *place).agg(F.count(F.lit(1)).alias("n"))
+    # a part has SPAN turn numbers and four roles, so these windows are small however many rows it has
+    part = Window.partitionBy("id", "part")
+    order = part.orderBy("turn", "role")
+    cells = cells.withColumns({"total": F.sum("n").over(part), "before": F.sum("n").over(order) - F.col("n")}).filter(F.col("total") > SPAN)
+    cells = cells.withColumns({"first": F.floor(F.col("before") / SPAN), "tied": F.col("n") > SPAN})
+    begins = F.coalesce((F.lag("first").over(order) != F.col("first")) | F.lag("tied").over(order), F.lit(True))
+    cells = cells.withColumn("begins", begins).filter(F.col("begins") | F.col("tied"))
+    starts = cells.groupBy(F.col("id").alias("_id"), F.col("part").alias("_part")).agg(F.sort_array(F.collect_list(F.struct("turn", "role", "before", "n"))).alias("starts"))
+
+    # two starts for SPAN rows of a crowded part at most, so this table is a small share of the rows
+    found = rows.join(F.broadcast(starts), rows["id"].eqNullSafe(starts["_id"]) & (rows["part"] == starts["_part"]), "left")
+    at = F.struct(*place)
+    found = found.withColumn("start", F.element_at(F.filter("starts", lambda x: F.struct(x["turn"], x["role"]) <= at), -1))
+    share = F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(1 << 53))
+    within = F.when(F.col("start.n") > SPAN, F.floor(share * F.col("start.n"))).otherwise(0)
+    cut = F.coalesce(F.floor((F.col("start.before") + within) / SPAN), F.lit(0))
+    return found.select(*(rows[c] for c in rows.columns), cut.alias("cut"))
+
+
 def repair(turns: DataFrame, id: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text") -> DataFrame:
     """Repaired conversations: a row for each part, in order of ``part``, whose texts join to the whole.
 
-    Columns: the id, ``part``, ``text``, ``roles`` (of the turns after the repair),
+    Columns: the id, ``part`` (from 0), ``text``, ``roles`` (of the turns after the repair),
     ``n_merged``, ``n_relabelled``, ``n_inserted``.  Turns go by number, then role and
-    text; rows equal in all four are one delivery.  Turns without a number come last, a null text is
+    text (see ``cut_parts`` for very many ties); rows equal in all four are one delivery.  Turns without a number come last, a null text is
     empty, an unknown or null role is named as costs least, and turns with a null id form
     one conversation.
     """
@@ -123,6 +150,7 @@ def repair(turns: DataFrame, id: str = "conv_id", turn: str = "turn", role: str
     rows = turns.select(F.col(id).alias("id"), F.col(turn).cast("long").alias("turn"), number.alias("role"), F.coalesce(F.col(text), F.lit("")).alias("text")).distinct()
     late = F.lit(1 << 53) + F.pmod(F.xxhash64("text"), F.lit(1024))
     rows = rows.withColumn("part", F.coalesce(F.floor(F.col("turn") / SPAN), late))
+    rows = cut_parts(rows).withColumn("part", F.struct("part", "cut"))
     parts = rows.groupBy("id", "part").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
 
     @F.pandas_udf("array<double>")
@@ -140,9 +168,9 @@ def repair(turns: DataFrame, id: str = "conv_id", turn: str = "turn", role: str
     # a conversation's matrices are 16 numbers for each SPAN turns
     summed = parts.select("id", "part", matrix("turns.role").alias("m")).groupBy("id").agg(F.sort_array(F.collect_list(F.struct("part", "m"))).alias("ps"))
     ways = summed.select("id", "ps.part", states("ps.m").alias("s")).select("id", "s", F.posexplode("part").alias("i", "part"))
-    ways = ways.select(F.col("id").alias("_id"), F.col("part").alias("_part"), F.get("s", F.col("i")).alias("start"), F.get("s", F.col("i") + 1).alias("end"), (F.col("i") == F.size("s") - 2).alias("last"))
+    ways = ways.select(F.col("id").alias("_id"), F.col("part").alias("_part"), F.col("i").cast("long").alias("place"), F.get("s", F.col("i")).alias("start"), F.get("s", F.col("i") + 1).alias("end"), (F.col("i") == F.size("s") - 2).alias("last"))
     joined = parts.join(ways, parts["id"].eqNullSafe(ways["_id"]) & (parts["part"] == ways["_part"]))
-    return joined.select(F.col("id").alias(id), "part", rendered("turns.text", "turns.role", "start", "end", "last").alias("r")).select(id, "part", "r.*")
+    return joined.select(F.col("id").alias(id), F.col("place").alias("part"), rendered("turns.text", "turns.role", "start", "end", "last").alias("r")).select(id, "part", "r.*")
 
 
 def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -237,6 +237,23 @@ def test_chat_repair_is_cheapest_and_parts_join(spark):
     assert chat.repair(df.limit(0)).count() == 0
 
 
+def test_chat_parts_stay_small_when_turn_numbers_tie(spark):
+    # turns made up for the test: no id, and a conversation whose turns have two numbers or none
+    turns = [(None, i % 8, "user" if i % 2 else "assistant", f"a{i}") for i in range(20_000)]
+    turns += [(1, None if i % 3 == 0 else i % 3, "user", f"b{i}") for i in range(6_000)]
+    turns += [(2, i // 2, "user", f"c{i}") for i in range(2_000)]
+    df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    rows = chat.repair(df).orderBy("conv_id", "part").collect()
+    assert max(len(r.roles) for r in rows) <= 3 * chat.SPAN and len(rows) < 1200
+    for conv in (None, 1, 2):
+        parts = [r for r in rows if r.conv_id == conv]
+        assert [r.part for r in parts] == list(range(len(parts)))
+        texts = [x for r in parts for x in r.text.split("\n") if x[:1] in ("a", "b", "c")]
+        number = {x: (t is None, t or 0) for c, t, _, x in turns if c == conv}
+        assert sorted(texts) == sorted(number) and [number[x] for x in texts] == sorted(number.values())
+        assert "".join(r.text for r in parts).count("<|end|>") == "".join(r.text for r in parts).count("<|") / 2
+
+
 def test_toxicity_on_held_out_rows(spark, sf01):
     rows = toxicity.toxicity_scores(spark, sf01).filter("held_out").join(spark.read.parquet(os.path.join(sf01, "labels.parquet")), "doc_id").collect()
     assert sum(r.predicted == r.toxic for r in rows) >= 0.95 * len(rows)
