@@ -2,7 +2,8 @@
 
 Each source's documents are put in a hashed order and cut into blocks.  A source's target
 decides how often its blocks are drawn; the last, partial pass draws whole blocks and then
-fills the remainder from one more block, document by document.  A splitting tree deals the
+fills the remainder from one more block, document by document; words that its documents
+can't fill go to those of the blocks after it.  A splitting tree deals the
 drawn blocks to the output shards: at each node a multivariate hypergeometric draw divides
 the sources' block counts between the two halves, which is how a full shuffle of all
 blocks would divide them, without making that shuffle.
@@ -73,13 +74,51 @@ def split_quotas(counts: np.ndarray, shards: int, seed: int) -> np.ndarray:
 
 
 def fill(rows: pd.DataFrame) -> pd.DataFrame:
-    """Of one block's documents in hashed order, those that fit into the words still wanted."""
+    """Which of one block's documents to take for the words still wanted, and how many words are ``missing`` then.
+
+    Documents are taken in hashed order at first, then the longest that fit.  The switch
+    comes as late as the best of 17 fits allows, so that long documents aren't preferred.
+    """
     rows = rows.sort_values(["rank", "size"])
-    left, taken = float(rows["wanted"].iloc[0]), []
-    for size in rows["size"]:
-        taken.append(bool(size <= left))
-        left -= size if size <= left else 0
-    return rows.loc[taken, ["source_key", "rank", "size"]]
+    sizes, wanted = rows["size"].tolist(), float(rows["wanted"].iloc[0])
+    n, missing, best = len(sizes), float("inf"), []
+    for k in (n * i // 16 for i in range(16, -1, -1)):
+        left, taken = wanted, [False] * n
+        for i in (*range(k), *sorted(range(k, n), key=lambda i: -sizes[i])):
+            if sizes[i] <= left:
+                left, taken[i] = left - sizes[i], True
+        if int(left) < missing:
+            missing, best = int(left), taken
+        if not missing:
+            break
+    return rows.assign(fits=best, missing=missing)[["source_key", "rank", "part", "fits", "missing"]]
+
+
+def longest(rows: pd.DataFrame) -> pd.DataFrame:
+    """How many documents of each size to ``take`` for a source's missing words, the longest that fit first."""
+    rows = rows.sort_values("size", ascending=False)
+    left, take = int(rows["missing"].iloc[0]), []
+    for size, n in zip(rows["size"], rows["n"]):
+        take.append(min(int(n), left // int(size)))
+        left -= take[-1] * int(size)
+    return rows.assign(take=take).query("take > 0")[["source_key", "size", "take"]]
+
+
+def top_up(spare: DataFrame) -> DataFrame:
+    """Of the documents ``spare``, those that fill the ``missing`` words of their source, earlier blocks first.
+
+    Less is missing afterwards than the shortest spare document has, unless all are taken.
+    """
+    spare = materialize(spare)
+    cells = spare.groupBy("source_key", "missing", "size", "block").agg(F.count(F.lit(1)).alias("n"))
+    sizes = cells.groupBy("source_key", "missing", "size").agg(F.sum("n").alias("n"))
+    takes = sizes.groupBy("source_key").applyInPandas(longest, "source_key string, size long, take long")
+    # a window has a row a block, at most MOST_BLOCKS
+    earlier = F.sum("n").over(Window.partitionBy("source_key", "size").orderBy("block")) - F.col("n")
+    quotas = cells.join(takes, ["source_key", "size"]).withColumn("quota", F.col("take") - earlier).filter("quota > 0")
+    place = F.row_number().over(Window.partitionBy("source_key", "size", "block").orderBy("rank"))
+    found = spare.join(quotas.select("source_key", "size", "block", "quota"), ["source_key", "size", "block"])
+    return found.withColumn("place", place).filter("place <= quota").select("source_key", "rank", "part")
 
 
 def draw(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str = "source", weights: Sequence[float] = WEIGHTS, share: float = SHARE, repeats: int = REPEATS, shards: int = 64, seed: int = 7) -> DataFrame:
@@ -127,11 +166,17 @@ def draw(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str =
     )
 
     placed = dealt.join(by_block, ["source_key", "block"], "left")
-    border = placed.filter("part IS NOT NULL AND size > 0").groupBy("source_key", "rank", "wanted").agg(F.sum("size").alias("size"))
-    fitting = border.groupBy("source_key").applyInPandas(fill, "source_key string, rank long, size long")
-    fitting = fitting.select("source_key", "rank", F.lit(True).alias("fits"))
-    whole = F.when(F.col("size") > 0, F.coalesce("whole", F.array().cast("array<int>"))).otherwise(F.array().cast("array<int>"))
-    extra = F.when(F.col("fits"), F.array("part")).otherwise(F.array().cast("array<int>"))
+    border = placed.filter("part IS NOT NULL AND size > 0").groupBy("source_key", "rank", "part", "wanted").agg(F.sum("size").alias("size"))
+    filled = materialize(border.groupBy("source_key").applyInPandas(fill, "source_key string, rank long, part int, fits boolean, missing long"))
+    short = filled.filter("missing > 0").select("source_key", "part", "missing").distinct()
+    nowhere = F.array().cast("array<int>")
+    drawn_whole = F.coalesce("whole", nowhere)
+    # blocks that the last pass has not drawn; ``short`` has a row a source
+    spare = placed.filter(F.col("part").isNull() & (F.col("size") > 0) & (F.size(drawn_whole) == passes)).drop("part").join(F.broadcast(short), "source_key")
+    spare = spare.filter("size <= missing").groupBy("source_key", "block", "rank", "part", "missing").agg(F.sum("size").alias("size")).filter("size <= missing")
+    fitting = filled.filter("fits").select("source_key", "rank", "part").unionByName(top_up(spare)).withColumnRenamed("part", "extra")
+    whole = F.when(F.col("size") > 0, drawn_whole).otherwise(nowhere)
+    extra = F.when(F.col("extra").isNotNull() & (F.col("size") > 0), F.array("extra")).otherwise(nowhere)
     result = placed.join(fitting, ["source_key", "rank"], "left")
     return result.select(F.col("id").alias(id), "rank", "size", "source_size", "target", F.concat(whole, extra).alias("shards"))
 

@@ -121,6 +121,16 @@ def test_mix_targets_and_draws(spark, empty):
     assert mixing.mix(df).count() == drawn["shards"].map(len).sum() and mixing.mix(empty).count() == 0
 
 
+def test_mix_reaches_its_targets_beside_very_long_texts(spark):
+    # each source has 1,500 short texts and one of 18,000 words, made up for the test
+    size = F.when(F.col("id") < 6, 18_000).otherwise(1 + F.col("id") * 7 % 59).cast("int")
+    df = spark.range(9_006).select(F.col("id").alias("doc_id"), F.repeat(F.lit("w "), size).alias("text"), (F.col("id") % 6).cast("string").alias("source"))
+    for share in (0.4, 1.3):
+        drawn = mixing.draw(df, weights=(1.0,), share=share).withColumn("times", F.size("shards"))
+        rows = drawn.join(df, "doc_id").groupBy("source").agg(F.first("target").alias("target"), F.sum(F.col("size") * F.col("times")).alias("taken"), F.max("times").alias("most")).collect()
+        assert len(rows) == 6 and all(0 <= r.target - r.taken < 1 and r.most <= 2 for r in rows)
+
+
 def test_mix_of_odd_rows(docs):
     assert mixing.draw(docs).count() == len(ROWS) and mixing.mix(docs).columns == docs.columns
 
