@@ -1,7 +1,7 @@
 """Reading uploads straight from storage paths.
 
 ``csv_lines_from_files`` turns CSV files into the ``(file_name, line_no, line)`` rows the
-upload parser works on (each file is read whole, so its lines keep their numbers), and
+upload parser works on (large files are read in blocks, by many tasks), and
 ``workbook_files`` reads XLSX files as ``(file_name, content)``.  ``load_table`` picks
 the reader by extension and rejects anything else.  ``read_dataset`` gives one file as a
 wide table with typed columns, ready for queries and reports.
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import q
@@ -21,15 +21,16 @@ from tablelens.sources import workbooks as X
 
 def csv_lines_from_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per physical line of every file under ``path`` (a file, folder or glob)."""
-    whole = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value")
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"),
     )
-    parts = F.split("value", "\n")
-    lines = whole.select("file_name", F.size(parts).alias("_n"), F.posexplode(parts).alias("_i", "line"))
-    # a file ending with a line break has no line after it
-    last = F.col("_i") == F.col("_n") - 1
-    return lines.where(~(last & (F.col("line") == "") & (F.col("_i") > 0))).select(
-        "file_name", (F.col("_i") + 1).cast("int").alias("line_no"), "line"
+    # ids run on within a block of a file; the blocks' counts, one small row each, join them up
+    so_far = F.sum("_n").over(Window.partitionBy("file_name").orderBy("_start"))
+    blocks = lines.groupBy("file_name", "_start").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n")).select(
+        "file_name", "_start", (so_far - F.col("_n") - F.col("_first")).alias("_shift"))
+    return lines.join(F.broadcast(blocks), ["file_name", "_start"]).select(
+        "file_name", (F.col("_id") + F.col("_shift") + 1).cast("int").alias("line_no"), "line"
     )
 
 
