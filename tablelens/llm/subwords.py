@@ -108,22 +108,29 @@ def learn(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "t
     known = labels.filter(F.col(label).isin(0, 1) & ~held_out(F.col(id))).select(F.col(id).alias("_id"), F.col(label).cast("int").alias("label")).distinct()
     totals = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
     share = (totals.get(1, 0) + 0.5) / (sum(totals.values()) + 1)
-    if len(totals) < 2:
-        return Model(np.zeros(BUCKETS, dtype=np.float32), math.log(share / (1 - share)))
     chosen = [known.filter(F.col("label") == t).orderBy(F.xxhash64("_id"), "_id").limit(examples) for t in (0, 1)]
 
     @F.pandas_udf("struct<places: array<int>, shares: array<float>>")
     def measured(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([shares(t) for t in texts], columns=["places", "shares"])
 
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        # sorted, as the order of the examples matters to the descent
+        rows = rows.sort_values(["_id", "hash", "label"])
+        y = rows["label"].to_numpy()
+        if len(set(y)) < 2:
+            return pd.DataFrame(columns=["votes", "bias"])
+        weights = np.where(y == 1, share / (y == 1).mean(), (1 - share) / (y == 0).mean())
+        model = train(list(zip(rows["places"], rows["shares"])), y, weights)
+        return pd.DataFrame([(model.votes.tobytes(), model.bias)], columns=["votes", "bias"])
+
     rows = docs.select(F.col(id).alias("_id"), F.col(text).alias("text")).join(F.broadcast(chosen[0].union(chosen[1])), "_id")
-    # sorted, as the order of the examples matters to the descent
-    found = rows.select("_id", F.xxhash64("text").alias("h"), "label", measured("text").alias("m")).select("_id", "h", "label", "m.*").toPandas().sort_values(["_id", "h", "label"])
-    y = found["label"].to_numpy()
-    if len(set(y)) < 2:
+    rows = rows.select("_id", F.xxhash64("text").alias("hash"), "label", measured("text").alias("m")).select("_id", "hash", "label", "m.*")
+    # the examples are few enough for one task, and only the model comes to the driver
+    model = rows.groupBy().applyInPandas(fit, "votes binary, bias double").first()
+    if model is None:
         return Model(np.zeros(BUCKETS, dtype=np.float32), math.log(share / (1 - share)))
-    weights = np.where(y == 1, share / (y == 1).mean(), (1 - share) / (y == 0).mean())
-    return train(list(zip(found["places"], found["shares"])), y, weights)
+    return Model(np.frombuffer(model.votes, dtype=np.float32), model.bias)
 
 
 def score(text: Column, model: Model) -> Column:
