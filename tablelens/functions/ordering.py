@@ -53,8 +53,8 @@ def ordered_positions(
     gives ``KNOTS`` quantile knots per group, and each knot interval is split evenly
     into ``SUB_BUCKETS``, so a bucket holds about 1/8192 of its group.  ``tie_key`` is the
     same for the second sort column; with it, rows that share a frequent leading value are
-    spread over ``SUB_BUCKETS`` too.  Knots are broadcast (one small row per group), and
-    with ``few_groups`` (one per column, say) the bucket offsets as well.
+    spread over ``SUB_BUCKETS`` too.  With ``few_groups`` (one per column, say) the knots, one
+    small row per group, and the bucket offsets are broadcast.
     """
     groups = list(groups or [])
     sums = dict(sums or {})
@@ -75,7 +75,7 @@ def ordered_positions(
     sub = F.when(right > left, F.floor((F.col("_lead") - left) / (right - left) * SUB_BUCKETS)).otherwise(F.lit(0))
     sub = F.least(F.lit(SUB_BUCKETS - 1), F.greatest(F.lit(0), sub.cast("int")))
     # the knots are dropped right after use, so they never travel with the rows
-    joined = with_count_at_most(base.join(F.broadcast(knots), g), "_q", F.col("_lead"), KNOTS - 1, "_k")
+    joined = with_count_at_most(base.join(F.broadcast(knots) if few_groups else knots, g), "_q", F.col("_lead"), KNOTS - 1, "_k")
     tagged = joined.withColumn("_bucket", (k * SUB_BUCKETS + sub) * (SUB_BUCKETS + 1)).drop("_q", "_lo", "_hi", "_k")
     if tie_key is not None:
         tagged = _split_ties(tagged, base, knots, g)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tablelens.jobs import accounts as A
 from tablelens.jobs import events as E
+from tablelens.jobs import uploads as J
 from tablelens.operators import categorical as C
 from tablelens.operators import charts as D
 from tablelens.operators import events as V
@@ -21,11 +22,13 @@ from tablelens.operators import numeric as N
 from tablelens.operators import sampling as L
 from tablelens.operators import series as W
 from tablelens.operators import table as T
-from tablelens.plans.report import CLASSIC, CLASSIC_SECTIONS, CURRENT, CURRENT_SECTIONS, Dataset, run_report
+from tablelens.plans.report import CLASSIC, CLASSIC_SECTIONS, CURRENT, CURRENT_SECTIONS, Dataset, run_file_reports, run_report
 from tablelens.plans.sinks import write_tables
 from tablelens.operators.insights import insights
 from tablelens.session import materialize, output_dir
 from tablelens.sources import files
+from tablelens.sources import uploads as U
+from tablelens.sources import workbooks as X
 
 
 def accounts_dataset(spark: SparkSession, data_dir: str) -> Dataset:
@@ -85,6 +88,22 @@ def file_report(spark: SparkSession, path: str, output: str | None = None) -> Da
                       output_dir(spark, "file_report", output), CURRENT, CURRENT_SECTIONS)
 
 
+def upload_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every uploaded CSV file and workbook as a table of its own, with the current report; returns the findings.
+
+    Files that can't be read are listed in the table ``unreadable`` with the reason.
+    """
+    folder = output_dir(spark, "upload_report", output)
+    lines, books = J.upload_lines(spark, data_dir), J.workbooks(spark, data_dir)
+    records, sheets = U.parse_once(lines), materialize(X.read_sheets(books))
+    (columns, rows), (sheet_columns, sheet_rows) = U.typed_records(records), X.typed_records(sheets)
+    damaged = sheets.where(F.col("record_no") < 0).select("file_name", F.col("value").alias("error"))
+    unsupported = U.load_table(lines.select("file_name").union(books.select("file_name"))).where(F.col("error").isNotNull()).select("file_name", "error")
+    write_tables(spark, {"unreadable": unsupported.union(damaged)}, folder)
+    overview = U.csv_upload_profile(records).drop("n_bad").unionByName(X.workbook_upload_profile(sheets))
+    return run_file_reports(columns.unionByName(sheet_columns), rows.unionByName(sheet_rows), overview, folder, CURRENT)
+
+
 def chart_gallery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The seven-chart gallery of accounts: bar, scatter, trend, pie, bubble, histogram and Pareto data."""
     df = A.accounts(spark, data_dir)

@@ -161,7 +161,7 @@ def histogram(df: DataFrame, cols: list[str], bins: int = 30, stats: DataFrame |
     )
 
 
-def kde_grid(long: DataFrame, keys: list[str], points: int, min_n: int = 5) -> DataFrame:
+def kde_grid(long: DataFrame, keys: list[str], points: int, min_n: int = 5, few_groups: bool = True) -> DataFrame:
     """Gaussian KDE (Scott's bandwidth) of each group on ``points`` evenly spaced points.
 
     Values are first collapsed to ``(value, count)``, then each distinct value adds its
@@ -179,7 +179,7 @@ def kde_grid(long: DataFrame, keys: list[str], points: int, min_n: int = 5) -> D
     values = long.groupBy(*keys, "x").agg(F.count(F.lit(1)).alias("w"))
     z = (F.col("gx") - F.col("x")) / F.col("h")
     dens = (
-        values.join(F.broadcast(grid), keys)
+        values.join(F.broadcast(grid) if few_groups else grid, keys)
         .groupBy(*keys, "point")
         .agg(F.sum(F.col("w") * F.exp(-(z * z) / 2)).alias("_k"), F.first("gx").alias("gx"), F.first("n").alias("n"), F.first("h").alias("h"))
     )

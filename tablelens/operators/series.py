@@ -50,24 +50,31 @@ def rolling_trend(df: DataFrame, cols: list[str], order_by: list[str], keep: lis
     ids = list(dict.fromkeys(keep + order_by))
     entries = [F.struct(F.lit(c).alias("column_name"), finite(df, c).alias("value")) for c in cols]
     long = df.select(*[q(k) for k in ids], F.inline(F.array(*entries))).where(F.col("value").isNotNull())
-    w_expr = F.lit(window) if window else F.greatest(F.lit(1), F.floor(F.col("_n") / divisor))
+    w = F.lit(window) if window else F.greatest(F.lit(1), F.floor(F.col("_n") / divisor))
+    return trailing_means(long, ["column_name"], [q(k) for k in order_by], _lead_of(df, order_by[0]), keep, w, _tie_of(df, order_by))
+
+
+def trailing_means(long: DataFrame, keys: list[str], order: list[Column], lead: Column, keep: list[str], w: Column,
+                   tie_key: Column | None = None, few_groups: bool = True) -> DataFrame:
+    """``(keys..., position, keep..., value, rolling_mean)``: each group's values in ``order`` with
+    the mean of the last ``w`` of them, where ``w`` may use the group's size ``_n``."""
+    small = F.broadcast if few_groups else lambda df: df
     stats = materialize(
-        long.groupBy("column_name").agg(F.count(F.lit(1)).alias("_n"), F.avg("value").alias("_mean")).withColumn("_w", w_expr.cast("long"))
+        long.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.avg("value").alias("_mean")).withColumn("_w", w.cast("long"))
     )
-    centred = long.join(F.broadcast(stats), "column_name").withColumn("_c", F.col("value") - F.col("_mean"))
-    pos = ordered_positions(centred, [q(k) for k in order_by], _lead_of(df, order_by[0]), groups=["column_name"],
-                            sums={"_P": F.col("_c")}, tie_key=_tie_of(df, order_by))
+    centred = long.join(small(stats), keys).withColumn("_c", F.col("value") - F.col("_mean"))
+    pos = ordered_positions(centred, order, lead, groups=keys, sums={"_P": F.col("_c")}, tie_key=tie_key, few_groups=few_groups)
     # each row goes to its own position and, with its running sum alone, to the one w rows later
     own = [*keep, "value", "_P"]
     here = F.struct(F.col("position"), *[q(c) for c in own], F.lit(None).cast("double").alias("_P_prev"))
     later = F.struct((F.col("position") + F.col("_w")).alias("position"),
                      *[F.lit(None).cast(pos.schema[c].dataType).alias(c) for c in own], F.col("_P").alias("_P_prev"))
-    met = pos.select("column_name", "_n", F.inline(F.array(here, later))).where(F.col("position") < F.col("_n")).groupBy(
-        "column_name", "position").agg(*[F.max(q(c)).alias(c) for c in [*own, "_P_prev"]])
-    out = met.join(F.broadcast(stats), "column_name")
+    met = pos.select(*keys, "_n", F.inline(F.array(here, later))).where(F.col("position") < F.col("_n")).groupBy(
+        *keys, "position").agg(*[F.max(q(c)).alias(c) for c in [*own, "_P_prev"]])
+    out = met.join(small(stats), keys)
     mean = F.col("_mean") + (F.col("_P") - F.coalesce(F.col("_P_prev"), F.lit(0.0))) / F.col("_w")
     return out.withColumn("rolling_mean", F.when(F.col("position") >= F.col("_w") - 1, mean)).select(
-        "column_name", "position", *[q(c) for c in keep], "value", "rolling_mean"
+        *keys, "position", *[q(c) for c in keep], "value", "rolling_mean"
     )
 
 

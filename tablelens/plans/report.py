@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tablelens.functions.columns import columns_of_kind, numeric_long
 from tablelens.operators import categorical as C
 from tablelens.operators import correlation as R
+from tablelens.operators import filewise as V
 from tablelens.operators import groups as G
 from tablelens.operators import normality as NT
 from tablelens.operators import numeric as N
@@ -212,6 +213,29 @@ def sections(ds: Dataset, s: Settings = CURRENT, names: list[str] | None = None)
     return out
 
 
+def run_file_reports(columns: DataFrame, records: DataFrame, overview: DataFrame, output: str, s: Settings = CURRENT) -> DataFrame:
+    """Write every section for all files at once under ``output`` and return their findings.
+
+    The tables are described in ``tablelens.operators.filewise``; ``overview`` has one row per
+    file.  The number of jobs doesn't depend on the number of files.
+    """
+    spark = records.sparkSession
+    write_tables(spark, {"columns": columns, "records": records, "overview": overview}, f"{output}/_inputs")
+    load = lambda name: spark.read.parquet(f"{output}/_inputs/{name}")
+    columns, records = load("columns"), load("records")
+    shared = {
+        "value_counts": lambda: V.text_counts(records),
+        "quartiles": lambda: N.quartile_table(V.numbers(records), V.COLUMN, few_groups=False),
+    }
+    write_tables(spark, shared, f"{output}/_inputs")
+    counts = load("value_counts")
+    write_tables(spark, {"column_picks": lambda: V.column_picks(columns, V.column_table(columns, counts))}, f"{output}/_inputs")
+    write_tables(spark, V.sections(records, columns, load("overview"), counts, load("quartiles"), load("column_picks"), s), output)
+    found = V.findings(*[spark.read.parquet(f"{output}/{name}") for name in FINDING_INPUTS])
+    write_tables(spark, {"insights": found}, output)
+    return spark.read.parquet(f"{output}/insights")
+
+
 FINDING_INPUTS = ["overview", "column_summary", "shape_stats", "iqr_outliers", "high_correlations",
                   "categorical_summary", "normality_test"]
 

@@ -144,7 +144,7 @@ def _unquote_expr(f: Column) -> Column:
 def _parsed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(headers, body): header names per file and every later record with its number.
 
-    Takes lines, or their records where several results need them (see ``_parse_once``).
+    Takes lines, or their records where several results need them (see ``parse_once``).
     """
     rec = lines if "fields" in lines.columns else csv_records(lines)
     headers = rec.where(F.col("record_seq") == 1).select(
@@ -154,9 +154,9 @@ def _parsed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return headers, body.join(headers, "file_name")
 
 
-def _parse_once(lines: DataFrame) -> DataFrame:
+def parse_once(lines: DataFrame) -> DataFrame:
     """Records written to the shared folder, so that they are not parsed again for every use."""
-    return materialize(csv_records(lines))
+    return lines if "fields" in lines.columns else materialize(csv_records(lines))
 
 
 def header_columns(headers: DataFrame) -> DataFrame:
@@ -263,7 +263,7 @@ def column_types(cells: DataFrame, headers: DataFrame) -> DataFrame:
 
 def csv_column_types(lines: DataFrame) -> DataFrame:
     """Type of every CSV column inferred from all its values, with present and missing counts."""
-    lines = _parse_once(lines)
+    lines = parse_once(lines)
     headers, _ = _parsed(lines)
     return column_types(read_csv_cells(lines), headers)
 
@@ -271,7 +271,7 @@ def csv_column_types(lines: DataFrame) -> DataFrame:
 def csv_column_summary(lines: DataFrame) -> DataFrame:
     """Per CSV file and header column: inferred type, present and missing cells, missing %
     of the kept records, and distinct present values compared by their typed value."""
-    lines = _parse_once(lines)
+    lines = parse_once(lines)
     headers, _ = _parsed(lines)
     cells = read_csv_cells(lines)
     types = column_types(cells, headers)
@@ -304,22 +304,40 @@ def csv_preview(lines: DataFrame, n: int = 8) -> DataFrame:
 def typed_value(value: Column, kind: Column) -> Column:
     """Canonical text of a cell as its column's type reads it (null when missing)."""
     t = F.trim(value)
-    ts = F.regexp_replace(t, "T", " ")
     return (
         F.when(value.isNull(), F.lit(None).cast("string"))
         .when(kind == "bigint", t.try_cast("bigint").cast("string"))
-        .when(kind == "double", t.try_cast("double").cast("string"))
+        .when(kind == "double", (t.try_cast("double") + F.lit(0.0)).cast("string"))  # -0.0 + 0.0 is 0.0
         .when(kind == "boolean", F.lower(t))
-        .when(kind == "timestamp", F.coalesce(F.try_to_timestamp(ts).cast("string"), t))
+        .when(kind == "timestamp", F.coalesce(t.try_cast("timestamp_ntz").cast("string"), t))
         .otherwise(value)
     )
 
 
+def typed_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Columns and kept records of every CSV file, as ``tablelens.operators.filewise`` takes them."""
+    headers, body = _parsed(lines)
+    types = column_types(read_csv_cells(lines), headers)
+    columns = types.select("file_name", "column_no", "column_name", kind_of_type(F.col("kind")).alias("kind"), F.col("kind").alias("data_type"),
+                           F.col("n_present").alias("non_null"), F.col("n_missing").alias("missing"))
+    kinds = types.groupBy("file_name").agg(F.transform(F.array_sort(F.collect_list(F.struct("column_no", "kind"))), lambda c: c["kind"]).alias("_kinds"))
+    kept = body.where(F.col("n_fields") <= F.col("expected_fields")).join(kinds, "file_name")
+
+    def present(i: Column) -> Column:
+        field = F.get("fields", i)
+        return F.when(~field.isin(*NA_TOKENS), field)
+
+    texts = kept.select("file_name", "record_no", "_kinds", F.transform("_kinds", lambda kind, i: typed_value(present(i), kind)).alias("texts"))
+    finite = lambda x: F.when(F.abs(x) < float("inf"), x)
+    numbers = F.transform("_kinds", lambda kind, i: F.when(kind.isin("bigint", "double"), finite(F.get("texts", i).try_cast("double"))))
+    return columns, texts.select("file_name", F.col("record_no").cast("long").alias("record_no"), "texts", numbers.alias("numbers"))
+
+
 def csv_numeric_profile(lines: DataFrame) -> DataFrame:
     """Count, mean, std, extremes, exact quartiles and IQR outliers per numeric CSV column."""
     from tablelens.operators.numeric import fences, quartile_table
 
-    lines = _parse_once(lines)
+    lines = parse_once(lines)
     headers, _ = _parsed(lines)
     cells = read_csv_cells(lines)
     types = column_types(cells, headers).where(F.col("kind").isin("bigint", "double")).select("file_name", "column_no")
@@ -337,12 +355,16 @@ def csv_numeric_profile(lines: DataFrame) -> DataFrame:
     )
 
 
+def kind_of_type(kind: Column) -> Column:
+    """Column kind of a reader's type; kinds stay as they are."""
+    return F.coalesce(F.element_at(F.create_map(*[x for k, v in KIND_OF_TYPE.items() for x in (F.lit(k), F.lit(v))]), kind), kind)
+
+
 def profile_files(cells: DataFrame, types: DataFrame, n_bad: DataFrame | None = None) -> DataFrame:
     """Overview row per file from its cells ``(file_name, record_no, column_no, value)`` and
     column kinds ``(file_name, column_no, kind)``, where kinds are reader types or kinds."""
     kinds = types.select(
-        "file_name", "column_no", F.coalesce(F.element_at(F.create_map(*[x for k, v in KIND_OF_TYPE.items() for x in (F.lit(k), F.lit(v))]),
-                                                          F.col("kind")), F.col("kind")).alias("_k"), "kind"
+        "file_name", "column_no", kind_of_type(F.col("kind")).alias("_k"), "kind"
     )
     cols = kinds.groupBy("file_name").agg(
         F.count(F.lit(1)).cast("int").alias("n_columns"),
@@ -374,7 +396,7 @@ def profile_files(cells: DataFrame, types: DataFrame, n_bad: DataFrame | None =
 
 def csv_upload_profile(lines: DataFrame) -> DataFrame:
     """Overview row per CSV file: kept records, columns per kind, duplicates, missing cells, bad records."""
-    lines = _parse_once(lines)
+    lines = parse_once(lines)
     headers, body = _parsed(lines)
     cells = read_csv_cells(lines)
     types = column_types(cells, headers)
