@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tablelens.llm.quality import let
 from tablelens.session import read_table
 
-#: Sentences of public licence texts and notices, by identifier.
+#: Sentences of public licence texts and notices, by identifier.  ``...`` stands for a name of up to 16 words.
 SENTENCES: dict[str, str] = {
     "mit-notice": "Released under the MIT License",
     "mit-notice-2": "Licensed under the MIT License",
@@ -27,6 +27,16 @@ SENTENCES: dict[str, str] = {
     "mit-keep": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software",
     "apache-notice": "Licensed under the Apache License, Version 2.0",
     "apache-notice-2": "Licensed under the Apache License, Version 2.0 (the \"License\")",
+    "apache-asf": "The ASF licenses this file to You under the Apache License, Version 2.0",
+    "apache-asf-2": "The ASF licenses this file to You under the Apache License, Version 2.0 (the \"License\")",
+    "apache-text": "Apache License Version 2.0, January 2004",
+    "gpl2-text": "GNU General Public License Version 2, June 1991",
+    "gpl3-text": "GNU General Public License Version 3, 29 June 2007",
+    "lgpl21-text": "GNU Lesser General Public License Version 2.1, February 1999",
+    "lgpl3-text": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "agpl3-text": "GNU Affero General Public License Version 3, 19 November 2007",
+    "mpl2-text": "Mozilla Public License Version 2.0",
+    "epl2-text": "Eclipse Public License - v 2.0",
     "apache-comply": "you may not use this file except in compliance with the License",
     "gpl2-notice": "This work is licensed under the GNU General Public License, version 2",
     "gpl3-notice": "This work is licensed under the GNU General Public License, version 3",
@@ -34,7 +44,7 @@ SENTENCES: dict[str, str] = {
     "gpl2-later": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
     "gpl3-later": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    "bsd-endorse": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+    "bsd-endorse": "Neither the name of ... nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
     "bsd-2-title": "BSD 2-Clause License",
     "bsd-3-title": "BSD 3-Clause License",
     "lgpl-free": "This library is free software",
@@ -77,6 +87,7 @@ RULES: list[tuple[str, tuple[str, ...]]] = [
     ("MIT", ("mit-notice-2",)),
     ("Apache-2.0", ("apache-notice-2", "apache-comply")),
     ("Apache-2.0", ("apache-notice",)),
+    *(("Apache-2.0", (name,)) for name in ("apache-asf", "apache-asf-2", "apache-text")),
     ("GPL-2.0-or-later", ("gpl-free", "gpl2-later")),
     ("GPL-3.0-or-later", ("gpl-free", "gpl3-later")),
     ("GPL-2.0-only", ("gpl2-notice",)),
@@ -94,6 +105,9 @@ RULES: list[tuple[str, tuple[str, ...]]] = [
     ("AGPL-3.0-only", ("agpl3-notice",)),
     ("MPL-2.0", ("mpl2-form",)),
     ("MPL-2.0", ("mpl2-notice",)),
+    # a full text by its title: it states the version it is, and whatever notices it holds besides
+    *((licence, (name,)) for licence, name in (("GPL-2.0-only", "gpl2-text"), ("GPL-3.0-only", "gpl3-text"), ("LGPL-2.1-only", "lgpl21-text"), ("LGPL-3.0-only", "lgpl3-text"),
+                                               ("AGPL-3.0-only", "agpl3-text"), ("MPL-2.0", "mpl2-text"), ("EPL-2.0", "epl2-text"))),
     *(("ISC", (name,)) for name in ("isc-title", "isc-notice", "isc-grant", "isc-grant-2")),
     ("EPL-1.0", ("epl1-terms",)),
     *(("EPL-2.0", (name,)) for name in ("epl2-terms", "epl2-terms-2", "epl2-terms-3", "epl2-terms-4", "epl2-notice")),
@@ -127,6 +141,8 @@ def sentence_pattern() -> str:
     Of sentences that begin alike the longest is found.
     """
     def pattern(sentence: str) -> str:
+        if "..." in sentence:
+            return rf"[ \n]+(?:[a-z0-9]+[ \n.]+){{1,16}}?".join(map(pattern, sentence.split("...")))
         parts = [normalised(x).split() for x in re.split(STOPS, sentence)]
         return r"[ \n.;:!?]+".join(r"[ \n]+".join(words) for words in parts if words)
 
@@ -140,7 +156,8 @@ def sentence_ids(text: Column) -> Column:
     plain = F.regexp_replace(F.lower(text), r"[.;:!?]+(?=\S)|[^a-z0-9\n.;:!?]+", " ")
     # a stop before a quotation mark or bracket leaves two spaces
     found = F.regexp_extract_all(F.regexp_replace(plain, " {2,}", " "), F.lit(sentence_pattern()), F.lit(0))
-    return F.transform(found, lambda s: F.element_at(known, F.regexp_replace(s, "[^a-z0-9]+", " ")))
+    gaps = "|".join(rf"(?<=^{normalised(before)} ).*(?={normalised(after)}$)" for before, after in (s.split("...") for s in SENTENCES.values() if "..." in s))
+    return F.transform(found, lambda s: F.element_at(known, F.regexp_replace(F.regexp_replace(s, "[^a-z0-9]+", " "), gaps, "")))
 
 
 def stated(ids: Column) -> Column:

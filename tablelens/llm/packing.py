@@ -12,8 +12,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tablelens.llm.bpe import codec, read_ranks
 from tablelens.session import read_table
@@ -69,18 +71,19 @@ def pack(lengths: list[int], length: int) -> list[list[int]]:
     return packed
 
 
-def _sequences(rows: list[tuple[int | None, np.ndarray]], length: int) -> pd.DataFrame:
-    """Packed sequences of (id, token ids)."""
-    parts = [(id, start, ids[start : start + length]) for id, ids in rows for start in range(0, len(ids), length)]
+def _sequences(rows: list[tuple[object, int, np.ndarray]], length: int) -> list[dict]:
+    """Packed sequences of (id, document number, token ids)."""
+    parts = [(id, number, start, ids[start : start + length]) for id, number, ids in rows for start in range(0, len(ids), length)]
     out = []
-    for segments in pack([len(p[2]) for p in parts], length):
-        ids, starts, tokens = zip(*(parts[i] for i in segments))
+    for segments in pack([len(p[3]) for p in parts], length):
+        ids, numbers, starts, tokens = zip(*(parts[i] for i in segments))
         row = np.full(length, PADDING, dtype="<u4")
         ends = np.cumsum([0, *map(len, tokens)])
         row[: ends[-1]] = np.concatenate(tokens)
         # positions restart with a document and go on where a split one was cut
-        out.append((row.astype("<u2").tobytes() if row.max() < 1 << 16 else row.tobytes(), ends.tolist(), list(starts), list(ids)))
-    return pd.DataFrame(out, columns=["ids", "cu_seqlens", "position_starts", "doc_ids"])
+        matrix_row = row.astype("<u2").tobytes() if row.max() < 1 << 16 else row.tobytes()
+        out.append({"ids": matrix_row, "cu_seqlens": ends.tolist(), "position_starts": starts, "doc_ids": ids, "doc_numbers": numbers})
+    return out
 
 
 def pack_documents(docs: DataFrame, ranks: bytes, id: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
@@ -91,23 +94,31 @@ def pack_documents(docs: DataFrame, ranks: bytes, id: str = "doc_id", text: str
     the cumulative lengths of its segments from 0, ``doc_ids`` their documents and
     ``position_starts`` the position id at which each begins: 0, or for a later part of a
     split document the number of its tokens before.  Sorting a document's segments by that
-    gives its tokens back.  Null and empty texts have no tokens and are in no sequence.
+    gives its tokens back.
+
+    Ids of any type come back as they are, null included.  ``doc_numbers`` tells apart documents
+    that share an id or have none.  Null and empty texts have no tokens and are in no
+    sequence; other columns are not read.
     """
+    source = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.monotonically_increasing_id().alias("number"))
+    kind = source.schema["id"].dataType
+    fields = {"ids": "binary", "cu_seqlens": "array<int>", "position_starts": "array<int>", "doc_ids": f"array<{kind.simpleString()}>", "doc_numbers": "array<long>"}
+    schema = pa.schema([("ids", pa.binary()), ("cu_seqlens", pa.list_(pa.int32())), ("position_starts", pa.list_(pa.int32())),
+                        ("doc_ids", pa.list_(to_arrow_type(kind))), ("doc_numbers", pa.list_(pa.int64()))])
 
-    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, waiting, tokens = codec(ranks), [], 0
         for batch in batches:
-            texts = [x or "" for x in batch["text"]]
-            for doc, ids in zip(batch["id"], own.encode(texts)):
-                waiting.append((None if pd.isna(doc) else int(doc), np.frombuffer(ids, dtype="<u4")))
+            doc_ids, texts, numbers = (c.to_pylist() for c in batch.columns)
+            for doc, number, ids in zip(doc_ids, numbers, own.encode([x or "" for x in texts])):
+                waiting.append((doc, number, np.frombuffer(ids, dtype="<u4")))
                 tokens += len(ids) // 4
                 if tokens >= WINDOW:
-                    yield _sequences(waiting, length)
+                    yield pa.RecordBatch.from_pylist(_sequences(waiting, length), schema)
                     waiting, tokens = [], 0
-        yield _sequences(waiting, length)
+        yield pa.RecordBatch.from_pylist(_sequences(waiting, length), schema)
 
-    columns = docs.selectExpr(f"cast(`{id}` as long) AS id", f"`{text}` AS text")
-    return columns.mapInPandas(packed, "ids binary, cu_seqlens array<int>, position_starts array<int>, doc_ids array<long>")
+    return source.mapInArrow(packed, ", ".join(map(" ".join, fields.items())))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -152,14 +152,21 @@ def test_encoding_matches_tiktoken_and_decodes(docs, empty):
 
 def test_packing_is_lossless(docs, empty):
     raw = bpe.read_ranks()
-    rows = packing.pack_documents(docs.filter("doc_id IS NOT NULL").dropDuplicates(["doc_id"]), raw, length=64).collect()
-    parts = {}
-    for r in rows:
-        ids = np.frombuffer(r.ids, "<u2")
-        for start, doc, a, b in zip(r.position_starts, r.doc_ids, r.cu_seqlens, r.cu_seqlens[1:]):
-            parts.setdefault(doc, []).append((start, ids[a:b].astype("<u4").tobytes()))
-    texts = {d: bpe.codec(raw).decode(b"".join(x for _, x in sorted(p))).decode() for d, p in parts.items()}
-    assert texts == {r[0]: r[1] for r in ROWS if r[0] and r[1]}
+
+    def unpacked(df):
+        parts = {}
+        for r in packing.pack_documents(df, raw, length=64).collect():
+            ids = np.frombuffer(r.ids, "<u2")
+            for start, *doc, a, b in zip(r.position_starts, r.doc_ids, r.doc_numbers, r.cu_seqlens, r.cu_seqlens[1:]):
+                parts.setdefault(tuple(doc), []).append((start, ids[a:b].astype("<u4").tobytes()))
+        return Counter((d, bpe.codec(raw).decode(b"".join(x for _, x in sorted(p))).decode()) for (d, _), p in parts.items())
+
+    assert unpacked(docs) == Counter((r[0], r[1]) for r in ROWS if r[1])
+    # ids beyond what a double holds beside a null one, and text ids
+    wide = docs.withColumn("doc_id", F.col("doc_id") + (1 << 60))
+    assert unpacked(wide) == Counter((r[0] and r[0] + (1 << 60), r[1]) for r in ROWS if r[1])
+    named = docs.withColumn("doc_id", F.concat(F.lit("d"), "doc_id"))
+    assert unpacked(named) == Counter((r[0] and f"d{r[0]}", r[1]) for r in ROWS if r[1])
     assert packing.pack_documents(empty, raw).count() == 0
 
 
@@ -202,7 +209,7 @@ def test_licence_headers_with_unpunctuated_and_wrapped_lines(spark):
     texts = {
         holder + mit: ["MIT"], "The MIT License (MIT)\n\n" + holder + "\n" + mit: ["MIT"], holder + gpl3: ["GPL-3.0-or-later"],
         holder + gpl3 + "\nLicensed under CC BY 4.0\nand more": ["GPL-3.0-or-later", "CC-BY-4.0"], gpl2 + gpl3: ["GPL-2.0-or-later", "GPL-3.0-or-later"],
-        holder + bsd + "1. Keep this.\n2. " + licenses.SENTENCES["bsd-endorse"] + ".": ["BSD-3-Clause"], holder + bsd: ["BSD-2-Clause"],
+        holder + bsd + "1. Keep this.\n2. " + licenses.SENTENCES["bsd-endorse"].replace("...", "the copyright holder") + ".": ["BSD-3-Clause"], holder + bsd: ["BSD-2-Clause"],
         "This is not the MIT License": [],
     }
     rows = licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
@@ -213,12 +220,42 @@ def test_licence_headers_with_unpunctuated_and_wrapped_lines(spark):
 def test_every_licence_rule_finds_its_licence_however_its_lines_break(spark):
     known = {name for name, _ in licenses.RULES}
     assert {"LGPL-2.1-or-later", "LGPL-3.0-or-later", "AGPL-3.0-or-later", "MPL-2.0", "ISC", "EPL-2.0", "Unlicense"} <= known
-    plain = [". ".join(licenses.SENTENCES[s] for s in names) + "." for _, names in licenses.RULES]
+    plain = [". ".join(licenses.SENTENCES[s].replace("...", "the copyright holder") for s in names) + "." for _, names in licenses.RULES]
     texts = [*plain, *("# Some title\n# " + t.replace(" ", "\n# ") for t in plain)]
     rows = licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
     assert [r.licenses for r in rows] == [[name] for name, _ in licenses.RULES] * 2
 
 
+def test_packing_takes_the_tightest_room():
+    rng = random.Random(11)
+    for _ in range(200):
+        lengths = [rng.randint(1, 20) for _ in range(rng.randint(0, 30))]
+        rooms, want = [], []
+        for i in sorted(range(len(lengths)), key=lambda i: (-lengths[i], i)):
+            fitting = [r for r in rooms if r >= lengths[i]]
+            if fitting:
+                rooms.remove(min(fitting))
+            rooms.append((min(fitting) if fitting else 20) - lengths[i])
+        packed = packing.pack(lengths, 20)
+        assert sorted(20 - sum(lengths[i] for i in p) for p in packed) == sorted(rooms)
+        assert sorted(i for p in packed for i in p) == list(range(len(lengths)))
+
+
+def test_licences_that_name_an_organisation_and_full_texts(spark):
+    # headers put together for the test; the organisation is made up
+    bsd = licenses.SENTENCES["bsd-grant"] + ":\n1. Keep this.\n3. " + licenses.SENTENCES["bsd-endorse"].replace("...", "{}") + "."
+    texts = {
+        bsd.format("Example Inc."): ["BSD-3-Clause"], bsd.format("the University of\n   Nowhere, Somewhere"): ["BSD-3-Clause"],
+        "Licensed to the Apache Software Foundation (ASF) under one or more\ncontributor license agreements.  The ASF licenses this file to You under the Apache License, Version 2.0\n"
+        "(the \"License\"); you may not use this file except in compliance with\nthe License.": ["Apache-2.0"],
+        "                                 Apache License\n                           Version 2.0, January 2004\n                        http://www.apache.org/licenses/\n": ["Apache-2.0"],
+        "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright": ["GPL-3.0-only"],
+        "Neither the name of the game nor the licence matters.": [],
+    }
+    rows = licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.licenses for r in rows] == list(texts.values())
+
+
 def test_shards_are_even_and_stable(docs, empty):
     many, fewer = (sharding.lookup_table([str(i) for i in range(n)]) for n in (64, 63))
     assert np.ptp(list(Counter(many).values())) <= 1
