@@ -20,6 +20,8 @@ from tablelens.session import materialize
 
 KNOTS = 128
 SUB_BUCKETS = 64
+# Texts that splitters are drawn from, how many splitters, and the characters kept of each.
+TEXTS, SPLITTERS, TEXT_CHARS = 20_000, 1023, 1000
 
 
 def with_count_at_most(df: DataFrame, values: str, x: Column, n: int, out: str) -> DataFrame:
@@ -36,6 +38,25 @@ def with_count_at_most(df: DataFrame, values: str, x: Column, n: int, out: str)
     return df
 
 
+def with_text_rank(df: DataFrame, text: Column, out: str) -> DataFrame:
+    """Add ``out``, a number that never decreases along the order of ``text``; null for null.
+
+    It tells how many splitters are not above a text.  They are drawn evenly from the sorted texts of
+    a sample of about ``TEXTS`` rows, so that texts that begin alike are told apart where
+    there are many of them.  The splitters are checkpointed, so every use of them agrees.
+    """
+    present = df.select(F.substring(text, 1, TEXT_CHARS).alias("t")).where(F.col("t").isNotNull())
+    drawn = present.sample(min(1.0, TEXTS / max(1, present.count())), seed=5)
+    listed = drawn.agg(F.sort_array(F.collect_list("t")).alias("t"))
+    every = F.transform(F.sequence(F.lit(1), F.lit(SPLITTERS)), lambda i: F.get("t", F.floor(i * F.size("t") / (SPLITTERS + 1)).cast("int")))
+    splitters = materialize(listed.select(every.alias("_splitters"), F.lit(0).alias("_g")))
+    keyed = df.withColumns({"_text": text, "_g": F.lit(0)}).join(F.broadcast(splitters), "_g")
+    # a binary search: halving steps from (SPLITTERS + 1) / 2 down to 1
+    steps = F.lit([(SPLITTERS + 1) >> i for i in range(1, SPLITTERS.bit_length() + 1)])
+    found = F.aggregate(steps, F.lit(0), lambda k, step: F.when(F.element_at("_splitters", k + step) <= F.col("_text"), k + step).otherwise(k))
+    return keyed.withColumn(out, F.when(F.col("_text").isNotNull(), found)).drop("_g", "_text", "_splitters")
+
+
 def ordered_positions(
     df: DataFrame,
     order: list[Column],

@@ -13,14 +13,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import finite, kind_of, q
-from tablelens.functions.ordering import epoch_micros, ordered_positions
+from tablelens.functions.ordering import epoch_micros, ordered_positions, with_text_rank
 from tablelens.session import materialize
 
 
 def row_index(df: DataFrame, order_by: list[str], keep: list[str] | None = None) -> DataFrame:
-    """Every row with a gap-free 0-based ``row_index`` in ``order_by`` order."""
-    out = ordered_positions(df.select(*[q(c) for c in (keep or df.columns)]), [q(c) for c in order_by],
-                            _lead_of(df, order_by[0]), tie_key=_tie_of(df, order_by))
+    """Every row with a gap-free 0-based ``row_index`` in ``order_by`` order, which may begin with a text column."""
+    rows, lead = df.select(*[q(c) for c in dict.fromkeys([*(keep or df.columns), *order_by])]), None
+    if kind_of(df.schema[order_by[0]].dataType) == "categorical":
+        rows = with_text_rank(rows, q(order_by[0]), "_text_rank")
+        lead = F.coalesce(F.col("_text_rank").cast("double"), F.lit(-1e300))
+    out = ordered_positions(rows, [q(c) for c in order_by], _lead_of(df, order_by[0]) if lead is None else lead, tie_key=_tie_of(df, order_by))
     return out.withColumnRenamed("position", "row_index").select("row_index", *(keep or df.columns))
 
 

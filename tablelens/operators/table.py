@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,41 +32,47 @@ def _distinct_key(df: DataFrame, name: str):
     return drop_nan(df, name)
 
 
-def _row_distinct_keys(df: DataFrame) -> list:
-    return [_distinct_key(df, f.name).alias(f.name) if isinstance(f.dataType, T.MapType) else q(f.name) for f in df.schema.fields]
+def row_digest(keys: list[Column]) -> Column:
+    """128 bits that equal rows share.  Nulls count by their place, which the hash alone skips."""
+    parts = [*keys, *[k.isNull() for k in keys]]
+    return F.struct(F.xxhash64(F.lit(1), *parts), F.xxhash64(F.lit(2), *parts))
+
+
+def distinct_rows(rows: DataFrame, digest: Callable[[list[Column]], Column] = row_digest) -> DataFrame:
+    """One row: ``n_rows`` and ``n_distinct`` of ``rows``.
+
+    First only digests are shuffled and counted.  A digest that occurs once is a distinct
+    row; rows whose digest repeats are then compared in full, so the count is exact whatever
+    the digests do.  Copies collapse before the shuffle, so a hot group of them never
+    reaches one task whole.
+    """
+    tagged = rows.withColumn("_digest", digest([q(c) for c in rows.columns]))
+    counts = tagged.groupBy("_digest").agg(F.count(F.lit(1)).alias("_c"))
+    again = tagged.join(counts.where(F.col("_c") > 1), "_digest", "left_semi").drop("_digest")
+    compared = again.groupBy(*[q(c) for c in again.columns]).agg(F.count(F.lit(1)).alias("_c")).select(F.count(F.lit(1))).scalar()
+    return counts.agg(F.coalesce(F.sum("_c"), F.lit(0)).cast("long").alias("n_rows"), F.count_if(F.col("_c") == 1).alias("_once")).select(
+        "n_rows", (F.col("_once") + compared).alias("n_distinct"))
 
 
 def duplicate_rows(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
     """Rows that repeat another row on every column (or on ``subset``): rows minus distinct rows.
 
-    Null equals null and NaN equals NaN, as in Spark's grouping.  Copies collapse in the
-    map-side partial aggregation, so a hot group of copies never reaches one task whole.
+    Null equals null and NaN equals NaN, as in Spark's grouping.
     """
-    cols = subset or df.columns
-    keyed = df.select(*[q(c) for c in cols]) if subset else df
-    groups = keyed.groupBy(*_row_distinct_keys(keyed)).agg(F.count(F.lit(1)).alias("_c"))
-    return groups.agg(
-        F.coalesce(F.sum("_c"), F.lit(0)).cast("long").alias("n_rows"),
-        F.count(F.lit(1)).cast("long").alias("n_distinct"),
-    ).select("n_rows", "n_distinct", (F.col("n_rows") - F.col("n_distinct")).alias("duplicate_rows"))
+    chosen = [f for f in df.schema.fields if not subset or f.name in subset]
+    keys = [_distinct_key(df, f.name) if isinstance(f.dataType, T.MapType) else q(f.name) for f in chosen]
+    return distinct_rows(df.select(*[k.alias(f"_k{i}") for i, k in enumerate(keys)])).select(
+        "n_rows", "n_distinct", (F.col("n_rows") - F.col("n_distinct")).alias("duplicate_rows"))
 
 
 def overview(df: DataFrame, boolean_kind: bool = True) -> DataFrame:
-    """One-row overview: size, columns per kind, duplicate rows, missing cells and status flags.
-
-    A single shuffle does all the work: rows are grouped on every column (which gives the
-    duplicate count), and the missing cells of each group are weighted by its size.
-    """
+    """One-row overview: size, columns per kind, duplicate rows, missing cells and status flags."""
     kinds = [kind_of(f.dataType) for f in df.schema.fields]
     n_cols = len(kinds)
-    keys = [_distinct_key(df, c).alias(c) for c in df.columns]  # here NaN is missing, and equal to null
-    groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"))
+    keys = [_distinct_key(df, c).alias(f"_k{i}") for i, c in enumerate(df.columns)]  # here NaN is missing, and equal to null
     missing_in_row = sum((is_missing(df, c).cast("long") for c in df.columns), F.lit(0).cast("long"))
-    agg = groups.agg(
-        F.coalesce(F.sum("_c"), F.lit(0)).cast("long").alias("n_rows"),
-        F.count(F.lit(1)).cast("long").alias("_distinct"),
-        F.coalesce(F.sum(F.col("_c") * missing_in_row), F.lit(0)).cast("long").alias("missing_cells"),
-    )
+    missing = df.select(F.coalesce(F.sum(missing_in_row), F.lit(0))).scalar()
+    agg = distinct_rows(df.select(*keys)).withColumn("missing_cells", missing.cast("long"))
     cells = F.col("n_rows") * F.lit(n_cols)
     pct = F.when(cells == 0, F.lit(0.0)).otherwise(F.col("missing_cells") * 100.0 / cells)
     return agg.select(
@@ -74,7 +82,7 @@ def overview(df: DataFrame, boolean_kind: bool = True) -> DataFrame:
         F.lit(kinds.count("categorical")).alias("n_categorical"),
         F.lit(kinds.count("datetime")).alias("n_datetime"),
         F.lit(kinds.count("boolean") if boolean_kind else 0).alias("n_boolean"),
-        (F.col("n_rows") - F.col("_distinct")).alias("duplicate_rows"),
+        (F.col("n_rows") - F.col("n_distinct")).alias("duplicate_rows"),
         "missing_cells",
         pct.alias("missing_pct"),
     ).select("*", missing_status(F.col("missing_pct")).alias("missing_status"),
