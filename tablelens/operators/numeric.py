@@ -161,31 +161,48 @@ def histogram(df: DataFrame, cols: list[str], bins: int = 30, stats: DataFrame |
     )
 
 
+# Terms of the expansion around a cell's centre, and cells read on either side of a grid point.
+TERMS, NEAR_CELLS = 18, 9
+
+
 def kde_grid(long: DataFrame, keys: list[str], points: int, min_n: int = 5, few_groups: bool = True) -> DataFrame:
     """Gaussian KDE (Scott's bandwidth) of each group on ``points`` evenly spaced points.
 
-    Values are first collapsed to ``(value, count)``, then each distinct value adds its
-    weighted kernel at every grid point; partial aggregation keeps the shuffle to the
-    grid size.  Groups with fewer than ``min_n`` values or no spread are skipped.
+    A fast Gauss transform: values are summed into moments of cells one bandwidth wide, and a
+    grid point reads the cells within nine bandwidths.  With t a value's distance from its cell's
+    centre and u the grid point's, the kernel is ``exp(-u*u/2) * sum(He_k(u) * t**k / k!)``, where
+    He_k are Hermite polynomials; ``TERMS`` terms leave an error below 1e-11 of a kernel.  So the
+    work for a value doesn't depend on the number of grid points.
+
+    Groups with fewer than ``min_n`` values or no spread are skipped.
     """
     x = F.col("x")
+    small = F.broadcast if few_groups else lambda df: df
     stats = long.groupBy(*keys).agg(
         F.count(x).alias("n"), F.stddev_samp(x).alias("s"), F.min(x).alias("min"), F.max(x).alias("max")
     ).where((F.col("n") >= min_n) & (F.col("min") < F.col("max")) & (F.col("s") > 0))
-    h = F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))
-    grid = stats.select(
-        *keys, "n", h.alias("h"), "min", "max", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
-    ).withColumn("gx", F.col("min") + F.col("point").cast("double") * (F.col("max") - F.col("min")) / F.lit(float(points - 1)))
-    values = long.groupBy(*keys, "x").agg(F.count(F.lit(1)).alias("w"))
-    z = (F.col("gx") - F.col("x")) / F.col("h")
-    dens = (
-        values.join(F.broadcast(grid) if few_groups else grid, keys)
-        .groupBy(*keys, "point")
-        .agg(F.sum(F.col("w") * F.exp(-(z * z) / 2)).alias("_k"), F.first("gx").alias("gx"), F.first("n").alias("n"), F.first("h").alias("h"))
-    )
-    return dens.select(
+    stats = stats.withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
+
+    placed = long.join(small(stats.select(*keys, "min", "h")), keys).withColumn("_z", (x - F.col("min")) / F.col("h"))
+    placed = placed.withColumn("_cell", F.floor("_z")).withColumn("_t", F.col("_z") - F.col("_cell") - 0.5)
+    powers = [F.sum(F.pow("_t", F.lit(k)) / math.factorial(k)) for k in range(TERMS)]
+    cells = placed.groupBy(*keys, "_cell").agg(F.array(*powers).alias("_moments"))
+
+    gx = F.col("min") + F.col("point").cast("double") * (F.col("max") - F.col("min")) / F.lit(float(points - 1))
+    grid = stats.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))).withColumn("gx", gx)
+    at = F.floor((F.col("gx") - F.col("min")) / F.col("h"))
+    near = grid.withColumn("_cell", F.explode(F.sequence(at - NEAR_CELLS, at + NEAR_CELLS)))
+    u = (F.col("gx") - F.col("min")) / F.col("h") - F.col("_cell") - 0.5
+    # He_(k+1)(u) = u He_k(u) - k He_(k-1)(u)
+    series = F.expr(
+        "aggregate(_moments, struct(0D AS before, 1D AS he, 0D AS k, 0D AS total),"
+        " (a, m) -> struct(a.he AS before, _u * a.he - a.k * a.before AS he, a.k + 1D AS k, a.total + m * a.he AS total), a -> a.total)")
+    read = near.join(cells, [*keys, "_cell"]).withColumn("_u", u).withColumn("_k", F.exp(-F.col("_u") * F.col("_u") / 2) * series)
+    dens = read.groupBy(*keys, "point", "gx", "n", "h").agg(F.sum("_k").alias("_k"))
+    # a grid point far from all values has no cell near it
+    return grid.join(dens.select(*keys, "point", "_k"), [*keys, "point"], "left").select(
         *keys, "point", F.col("gx").alias("x"),
-        (F.col("_k") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))).alias("density"),
+        (F.greatest(F.coalesce("_k", F.lit(0.0)), F.lit(0.0)) / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))).alias("density"),
     )
 
 
