@@ -88,14 +88,15 @@ def near_vectors(rows: DataFrame, id: str = "vec_id", vector: str = "embedding",
     linked directly, ``component_id`` is the smallest id reachable, and ``kept`` marks the
     row that bears it.  Vectors that are null, empty, zero or hold a null or non-finite
     component link with nothing, and vectors of different lengths do not compare.  Equal
-    vectors are one node with a number of copies.
+    vectors are one node with a number of copies.  Different vectors may share an id, each with links of its own.
+    Vectors without an id link like others but can't name a component.
     """
     v = F.col("v")
     number = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     source = rows.select(F.col(id).alias("id"), F.col(vector).cast("array<double>").alias("v"))
     fit = F.coalesce(F.forall(v, number) & F.exists(v, lambda x: x != 0), F.lit(False))
-    usable = source.filter(fit).groupBy("v").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
-    nodes = materialize(usable.filter("node IS NOT NULL"))
+    usable = source.filter(fit).groupBy("v").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+    nodes = materialize(usable.withColumn("node", F.monotonically_increasing_id()))
 
     @F.pandas_udf("array<struct<t:int,home:boolean,key:long>>")
     def keys(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -147,10 +148,12 @@ def near_vectors(rows: DataFrame, id: str = "vec_id", vector: str = "embedding",
     counts = blocks.select(F.explode(count("members", "low", "high")).alias("c")).groupBy("c.node").agg(F.sum("c.n").alias("others"))
 
     linked = nodes.join(groups, "node", "left").join(counts, "node", "left")
-    labels = linked.select("v", F.coalesce("root", "node").alias("root"), (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n"))
+    linked = linked.withColumn("root", F.coalesce("root", "node"))
+    named = linked.groupBy("root").agg(F.min("first").alias("component"))
+    labels = linked.join(named, "root").select("v", "component", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n"))
     keyed_rows = source.select("id", F.when(fit, v).alias("v"))
     result = keyed_rows.join(labels, "v", "left")
-    component = F.coalesce("root", "id")
+    component = F.coalesce("component", "id")
     return result.select(F.col("id").alias(id), F.coalesce("n", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
 
 

@@ -60,23 +60,18 @@ def words(text: Column) -> Column:
 def repeated_window_words(tokens: Column, width: int = 3) -> Column:
     """How many words lie in a window of ``width`` words that occurs more than once.
 
-    Windows are compared by hash.  One sorted array of longs puts equal windows side by
-    side: each holds a window's hash, rounded down to a multiple of the number of
-    windows n, plus its position.  Long texts cost n log n; the hash keeps 62 - log2(n)
-    bits, so that two different windows of a million-word text meet once in 10 such texts.
+    Windows are compared by their 64-bit hashes.  A sorted array of hashes and positions puts
+    equal windows side by side, so long texts cost n log n.
     """
 
     def covered(hashes: Column) -> Column:
-        n = F.size(hashes).cast("long")
-        keys = F.sort_array(F.transform(hashes, lambda h, i: h - F.pmod(h, n) + i))
+        keys = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
 
         def positions(s: Column) -> Column:
             def has_twin(x: Column, i: Column) -> Column:
-                least = x - F.pmod(x, n)
-                before, after = F.get(s, i - 1), F.get(s, i + 1)
-                return F.coalesce(before >= least, F.lit(False)) | F.coalesce(after < least + n, F.lit(False))
+                return F.coalesce(F.get(s, i - 1)["h"] == x["h"], F.lit(False)) | F.coalesce(F.get(s, i + 1)["h"] == x["h"], F.lit(False))
 
-            return F.transform(F.filter(s, has_twin), lambda x: F.pmod(x, n).cast("int"))
+            return F.transform(F.filter(s, has_twin), lambda x: x["i"])
 
         shifted = lambda p, by: F.transform(p, lambda x: x + by)
         spread = lambda p: F.concat(*(shifted(p, k) for k in range(width)))
@@ -84,7 +79,7 @@ def repeated_window_words(tokens: Column, width: int = 3) -> Column:
 
     def count(w: Column) -> Column:
         starts = F.slice(w, F.lit(1), F.greatest(F.size(w) - (width - 1), F.lit(0)))
-        hashes = F.transform(starts, lambda x, i: F.shiftrightunsigned(F.xxhash64(x, *(F.get(w, i + k) for k in range(1, width))), 2))
+        hashes = F.transform(starts, lambda x, i: F.xxhash64(x, *(F.get(w, i + k) for k in range(1, width))))
         return let(hashes, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(covered(h)))
 
     return let(tokens, count)

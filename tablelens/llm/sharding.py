@@ -48,9 +48,9 @@ def place(rows: DataFrame, key: str, shards: list[str] | int = SHARDS) -> DataFr
     table = rows.sparkSession.createDataFrame(list(enumerate(lookup_table(names))), "_slot int, shard int")
     rows = rows.drop("shard")
     hashed = F.when(F.col(key).isNull(), F.xxhash64(*rows.columns)).otherwise(F.xxhash64(key))
-    slotted = rows.withColumn("_slot", F.pmod(hashed, F.lit(SLOTS)).cast("int"))
+    slotted = rows.select(F.struct("*").alias("row"), F.pmod(hashed, F.lit(SLOTS)).cast("int").alias("_slot"))
     # the table always has SLOTS rows, whatever the input
-    return slotted.join(F.broadcast(table), "_slot").drop("_slot")
+    return slotted.join(F.broadcast(table), "_slot").select("row.*", "shard")
 
 
 def write_shards(placed: DataFrame, path: str, files: int = 1) -> None:

@@ -124,11 +124,11 @@ def drop_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text"
     their rows bear the same id or none.
     """
     found = _grouped(docs, id, text, width, distance).filter(F.col("id").eqNullSafe(F.col("component_id")))
-    first = found.groupBy("root", F.col("id").alias("_id")).agg(F.min("hash").alias("_hash"))
-    hashed = docs.withColumn("_text", F.xxhash64(text))
-    kept = hashed.join(first, hashed[id].eqNullSafe(first["_id"]) & (hashed["_text"] == first["_hash"]), "left_semi")
-    place = Window.partitionBy(id, "_text").orderBy(id)
-    return kept.withColumn("_place", F.row_number().over(place)).filter("_place = 1").drop("_place", "_text")
+    first = found.groupBy("root", "id").agg(F.min("hash").alias("hash")).select(F.col("id").alias("first_id"), F.col("hash").alias("first_hash"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id).alias("id"), F.xxhash64(text).alias("hash"))
+    kept = rows.join(first, F.col("id").eqNullSafe(F.col("first_id")) & (F.col("hash") == F.col("first_hash")), "left_semi")
+    place = Window.partitionBy("id", "hash").orderBy("id")
+    return kept.withColumn("place", F.row_number().over(place)).filter("place = 1").select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

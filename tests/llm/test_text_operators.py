@@ -189,6 +189,22 @@ def test_near_vectors_match_brute_force(spark):
     assert lattice.near_vectors(df.limit(0)).count() == 0
 
 
+def test_vectors_without_an_id_and_under_one_id(spark):
+    rows = [(None, [1.0, 0.0]), (7, [1.0, 0.01]), (7, [0.0, 1.0]), (9, [0.01, 1.0]), (3, [-1.0, 0.0]), (None, [-1.0, 0.0]), (None, [1.0, -1.0])]
+    found = lattice.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    want = [(None, 1, 7, True), (7, 1, 7, True), (7, 1, 7, True), (9, 1, 7, False), (3, 1, 3, True), (None, 1, 3, True), (None, 0, None, True)]
+    assert Counter(map(tuple, found)) == Counter(want)
+
+
+def test_columns_keep_their_names_and_values(docs):
+    # names that the operators use themselves
+    named = docs.withColumns({c: F.lit(c) for c in ("_text", "_place", "_slot", "measures", "failures", "hash", "row", "id")})
+    kept = simhash.drop_near_duplicates(named)
+    assert kept.columns == named.columns and {r["_place"] + r["row"] for r in kept.collect()} == {"_placerow"}
+    placed = sharding.place(named, "doc_id")
+    assert placed.columns == [c for c in named.columns if c != "shard"] + ["shard"] and placed.filter("_slot = '_slot'").count() == len(ROWS)
+
+
 def test_licences_by_sentence_rules(docs, empty, spark):
     texts = [
         "Intro\nReleased under the MIT License.\nMore", "This program is free software: you can redistribute it and/or modify it\nunder the terms of the GNU General Public License as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.",
