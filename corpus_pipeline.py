@@ -21,7 +21,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality.ledger(docs).filter(quality.passes("v1")).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return quality.ledger(rows).filter(quality.passes("v1")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
