@@ -12,13 +12,13 @@ blocks would divide them, without making that shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import cycle
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablelens.operators.series import row_index
 from tablelens.session import materialize, read_table
 
 #: Weights of the sources in order of their names, repeating.
@@ -27,8 +27,8 @@ WEIGHTS = (3.0, 1.0, 2.0)
 SHARE, REPEATS = 1.5, 2
 #: Blocks of a source hold about so many words, but a source has no more than MOST_BLOCKS.
 BLOCK_WORDS, MOST_BLOCKS = 20_000, 65_536
-#: Sources are named in a mix's settings, so their table is small; more than this is an error.
-MOST_SOURCES = 100_000
+#: Groups of sources that shards' quotas are first drawn for; the quotas of a group are then dealt to its sources.
+GROUPS = 4096
 
 
 def word_count(text: Column) -> Column:
@@ -36,41 +36,61 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def targets(sizes: Sequence[int], weights: Sequence[float], share: float = SHARE, repeats: float = REPEATS) -> list[float]:
-    """Words to take from each source: ``share`` of all words by weight, at most ``repeats`` times a source.
+def targets(sources: DataFrame, share: float = SHARE, repeats: float = REPEATS) -> DataFrame:
+    """``sources`` (with ``words`` and ``weight``) and each one's ``target``, the words to take from it.
 
-    What a full source cannot take is shared among the others by weight, until none is above.
+    That is ``share`` of all words by weight, but at most ``repeats`` times the source; what a full source cannot
+    take is shared among the others by weight, until none is above.  A round finds the share of
+    one unit of weight from a few sums over all sources; it only grows, so few rounds are needed.
     """
-    found, open_ = [0.0] * len(sizes), {i for i in range(len(sizes)) if sizes[i]}
-    left = share * sum(sizes)
-    while open_:
-        unit = left / sum(weights[i] for i in open_)
-        full = {i for i in open_ if unit * weights[i] > repeats * sizes[i]}
-        for i in full or open_:
-            found[i] = repeats * float(sizes[i]) if full else unit * weights[i]
-        if not full:
+    most, unit, full = repeats * F.col("words"), 0.0, -1
+    while True:
+        is_full = most < F.lit(unit) * F.col("weight")
+        of_full = F.sum(F.when(is_full, most).otherwise(0.0))
+        r = sources.filter("words > 0").agg(F.count_if(is_full).alias("n"), F.sum("words").alias("words"), of_full.alias("full"), F.sum(F.when(~is_full, F.col("weight"))).alias("weight")).first()
+        if r.n == full or not r.weight:
             break
-        left -= sum(found[i] for i in full)
-        open_ -= full
-    return found
+        unit, full = (share * r.words - r.full) / r.weight, r.n
+    # where every source is full, none takes a share by weight
+    return sources.withColumn("target", F.least(most, F.lit(unit) * F.col("weight")) if r.weight else most.cast("double"))
 
 
-def split_quotas(counts: np.ndarray, shards: int, seed: int) -> np.ndarray:
+def split_quotas(counts: np.ndarray, shards: int | Sequence[int], seed: int | Sequence[int]) -> np.ndarray:
     """Blocks of each source for each shard, as an array shards x sources whose columns sum to ``counts``.
 
-    Shards get equally many blocks, to within one.
+    ``shards`` gives the blocks of each shard, or their number; then they get equally many, to within one.
     """
-    rng = np.random.default_rng(seed)
+    rng, counts = np.random.default_rng(seed), np.asarray(counts, dtype=np.int64)
+    sizes = np.diff(int(counts.sum()) * np.arange(shards + 1) // shards) if isinstance(shards, int) else np.asarray(shards)
 
-    def split(left: np.ndarray, n: int) -> list[np.ndarray]:
-        if n == 1:
+    def split(left: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+        if len(sizes) == 1:
             return [left]
-        half = n // 2
-        take = int(left.sum()) * half // n
-        first = rng.multivariate_hypergeometric(left, take, method="marginals")
-        return split(first, half) + split(left - first, n - half)
+        half = len(sizes) // 2
+        first = rng.multivariate_hypergeometric(left, int(sizes[:half].sum()), method="marginals")
+        return split(first, sizes[:half]) + split(left - first, sizes[half:])
 
-    return np.array(split(np.asarray(counts, dtype=np.int64), shards))
+    return np.array(split(counts, sizes))
+
+
+def shard_ends(drawn: DataFrame, shards: int, seed: int) -> DataFrame:
+    """For each ``source_key`` of the drawn blocks the last ``place`` that falls to each shard, as ``ends``.
+
+    The splitting tree first divides the blocks of groups of sources, of which there are at most
+    ``GROUPS``, and within each group those of its sources, so no table of all sources is gathered.
+    """
+    group = F.pmod(F.xxhash64("source_key"), F.lit(GROUPS)).cast("int")
+    counts = materialize(drawn.groupBy("source_key").count().withColumn("group", group))
+    groups = {r.group: r.n for r in counts.groupBy("group").agg(F.sum("count").alias("n")).orderBy("group").collect()}
+    quotas = split_quotas(np.array(list(groups.values()) or [0]), shards, seed)
+    table = drawn.sparkSession.createDataFrame([(g, quotas[:, i].tolist()) for i, g in enumerate(groups)], "group int, quota array<long>")
+
+    def deal(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("source_key")
+        own = split_quotas(rows["count"].to_numpy(), rows["quota"].iloc[0], [seed, int(rows["group"].iloc[0])])
+        return pd.DataFrame({"source_key": rows["source_key"], "ends": list(own.cumsum(axis=0).T)})
+
+    return counts.join(F.broadcast(table), "group").groupBy("group").applyInPandas(deal, "source_key string, ends array<long>")
 
 
 def fill(rows: pd.DataFrame) -> pd.DataFrame:
@@ -133,30 +153,25 @@ def draw(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str =
     """
     key = F.when(F.col(source).isNull(), "1").otherwise(F.concat(F.lit("0"), F.col(source)))
     rows = materialize(docs.select(F.col(id).alias("id"), key.alias("source_key"), F.xxhash64(F.lit(seed), F.col(id), F.col(text)).alias("rank"), word_count(F.col(text)).alias("size")))
-    spark = docs.sparkSession
-
-    totals = rows.groupBy("source_key").agg(F.sum("size").alias("words")).limit(MOST_SOURCES + 1).collect()
-    if len(totals) > MOST_SOURCES:
-        raise ValueError(f"more than {MOST_SOURCES} sources")
-    totals = sorted((r.source_key, r.words) for r in totals)
-    aims = targets([w for _, w in totals], [x for x, _ in zip(cycle(weights), totals)], share, repeats)
-    plan = [(k, w, t, max(1, min(MOST_BLOCKS, -(-w // BLOCK_WORDS)))) for (k, w), t in zip(totals, aims)]
-    plan = spark.createDataFrame(plan, "source_key string, source_size long, target double, n_blocks long")
-
-    # a row a source, at most MOST_SOURCES: rows of a large source stay where they are
-    dealt = rows.join(F.broadcast(plan), "source_key").withColumn("block", F.pmod(F.xxhash64("rank"), "n_blocks"))
+
+    sources = row_index(materialize(rows.groupBy("source_key").agg(F.sum("size").alias("words"))), ["source_key"])
+    weight = F.get(F.lit([float(w) for w in weights]), (F.col("row_index") % len(weights)).cast("int"))
+    aims = targets(materialize(sources.withColumn("weight", weight)), share, repeats)
+    n_blocks = F.greatest(F.lit(1), F.least(F.lit(MOST_BLOCKS), F.ceil(F.col("words") / BLOCK_WORDS)))
+    plan = materialize(aims.select("source_key", F.col("words").alias("source_size"), "target", n_blocks.alias("n_blocks")))
+
+    # a row a source: where they are few, Spark sends them to the rows of large sources
+    dealt = rows.join(plan, "source_key").withColumn("block", F.pmod(F.xxhash64("rank"), "n_blocks"))
     blocks = dealt.filter("size > 0").groupBy("source_key", "block", "source_size", "target").agg(F.sum("size").alias("words"))
     passes = F.floor(F.col("target") / F.col("source_size"))
     upto = F.sum("words").over(Window.partitionBy("source_key").orderBy("block"))
     blocks = blocks.withColumns({"passes": passes, "wanted": F.col("target") - passes * F.col("source_size") - upto + F.col("words")})
     times = F.col("passes") + F.when(F.col("wanted") > 0, 1).otherwise(0)
-    order = Window.partitionBy("source_key").orderBy(F.xxhash64(F.lit(seed), "block", "time"), "block", "time")
+    order = Window.partitionBy("source_key").orderBy(F.xxhash64(F.lit(seed), "source_key", "block", "time"), "block", "time")
     drawn = blocks.filter(times > 0).withColumn("time", F.explode(F.sequence(F.lit(1).cast("long"), times))).withColumn("place", F.row_number().over(order))
     drawn = materialize(drawn.select("source_key", "block", "words", "wanted", "place", (F.col("time") > F.col("passes")).alias("last")))
 
-    counts = {r.source_key: r["count"] for r in drawn.groupBy("source_key").count().collect()}
-    quotas = split_quotas(np.array(list(counts.values()) or [0]), shards, seed)
-    ends = spark.createDataFrame([(k, quotas[:, i].cumsum().tolist()) for i, k in enumerate(counts)], "source_key string, ends array<long>")
+    ends = shard_ends(drawn, shards, seed)
     shard = F.size(F.filter("ends", lambda e: e < F.col("place")))
     partial = F.col("last") & (F.col("wanted") < F.col("words"))
     by_block = drawn.join(ends, "source_key").withColumn("shard", shard).groupBy("source_key", "block").agg(
@@ -172,7 +187,7 @@ def draw(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str =
     nowhere = F.array().cast("array<int>")
     drawn_whole = F.coalesce("whole", nowhere)
     # blocks that the last pass has not drawn; ``short`` has a row a source
-    spare = placed.filter(F.col("part").isNull() & (F.col("size") > 0) & (F.size(drawn_whole) == passes)).drop("part").join(F.broadcast(short), "source_key")
+    spare = placed.filter(F.col("part").isNull() & (F.col("size") > 0) & (F.size(drawn_whole) == passes)).drop("part").join(short, "source_key")
     spare = spare.filter("size <= missing").groupBy("source_key", "block", "rank", "part", "missing").agg(F.sum("size").alias("size")).filter("size <= missing")
     fitting = filled.filter("fits").select("source_key", "rank", "part").unionByName(top_up(spare)).withColumnRenamed("part", "extra")
     whole = F.when(F.col("size") > 0, drawn_whole).otherwise(nowhere)

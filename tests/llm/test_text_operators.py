@@ -105,7 +105,9 @@ def test_split_groups_still_connect_everything(spark):
 
 
 def test_mix_targets_and_draws(spark, empty):
-    assert mixing.targets([100, 100, 10], [3, 1, 2]) == [200.0, 95.0, 20.0]
+    for sizes, weights, want in (([100, 100, 10], [3, 1, 2], [200.0, 95.0, 20.0]), ([0, 10], [1, 1], [0.0, 15.0]), ([4, 4], [0.5, 9], [4.0, 8.0])):
+        sources = spark.createDataFrame(list(zip(sizes, map(float, weights))), "words long, weight double")
+        assert [r.target for r in mixing.targets(sources).collect()] == want
     counts = np.array([50, 7, 0, 300])
     quotas = mixing.split_quotas(counts, 8, 1)
     assert (quotas.sum(axis=0) == counts).all() and np.ptp(quotas.sum(axis=1)) <= 1
@@ -121,6 +123,18 @@ def test_mix_targets_and_draws(spark, empty):
     assert mixing.mix(df).count() == drawn["shards"].map(len).sum() and mixing.mix(empty).count() == 0
 
 
+def test_mix_of_very_many_sources(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "GROUPS", 50)
+    df = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("a b c").alias("text"), F.col("id").cast("string").alias("source"))
+    rows = mixing.draw(df, shards=8).withColumn("times", F.size("shards")).collect()
+    # of three weights the largest takes its source twice, the others share the rest
+    names = sorted(str(i) for i in range(6000))
+    want = {int(n): (6.0, 2.5, 5.0)[i % 3] for i, n in enumerate(names)}
+    assert len(rows) == 6000 and all(abs(r.target - want[r.doc_id]) < 1e-6 and r.times == int(r.target // 3) for r in rows)
+    shards = Counter(s for r in rows for s in r.shards)
+    assert len(shards) == 8 and max(shards.values()) < 1.2 * min(shards.values())
+
+
 def test_mix_reaches_its_targets_beside_very_long_texts(spark):
     # each source has 1,500 short texts and one of 18,000 words, made up for the test
     size = F.when(F.col("id") < 6, 18_000).otherwise(1 + F.col("id") * 7 % 59).cast("int")
