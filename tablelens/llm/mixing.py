@@ -29,6 +29,8 @@ SHARE, REPEATS = 1.5, 2
 BLOCK_WORDS, MOST_BLOCKS = 20_000, 65_536
 #: Groups of sources that shards' quotas are first drawn for; the quotas of a group are then dealt to its sources.
 GROUPS = 4096
+#: Tables with a row for each source are broadcast up to so many sources, so that a large source's rows stay where they are.
+FEW_SOURCES = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -160,8 +162,8 @@ def draw(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str =
     n_blocks = F.greatest(F.lit(1), F.least(F.lit(MOST_BLOCKS), F.ceil(F.col("words") / BLOCK_WORDS)))
     plan = materialize(aims.select("source_key", F.col("words").alias("source_size"), "target", n_blocks.alias("n_blocks")))
 
-    # a row a source: where they are few, Spark sends them to the rows of large sources
-    dealt = rows.join(plan, "source_key").withColumn("block", F.pmod(F.xxhash64("rank"), "n_blocks"))
+    small = F.broadcast if plan.count() <= FEW_SOURCES else lambda table: table
+    dealt = rows.join(small(plan), "source_key").withColumn("block", F.pmod(F.xxhash64("rank"), "n_blocks"))
     blocks = dealt.filter("size > 0").groupBy("source_key", "block", "source_size", "target").agg(F.sum("size").alias("words"))
     passes = F.floor(F.col("target") / F.col("source_size"))
     upto = F.sum("words").over(Window.partitionBy("source_key").orderBy("block"))
@@ -187,7 +189,7 @@ def draw(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str =
     nowhere = F.array().cast("array<int>")
     drawn_whole = F.coalesce("whole", nowhere)
     # blocks that the last pass has not drawn; ``short`` has a row a source
-    spare = placed.filter(F.col("part").isNull() & (F.col("size") > 0) & (F.size(drawn_whole) == passes)).drop("part").join(short, "source_key")
+    spare = placed.filter(F.col("part").isNull() & (F.col("size") > 0) & (F.size(drawn_whole) == passes)).drop("part").join(small(short), "source_key")
     spare = spare.filter("size <= missing").groupBy("source_key", "block", "rank", "part", "missing").agg(F.sum("size").alias("size")).filter("size <= missing")
     fitting = filled.filter("fits").select("source_key", "rank", "part").unionByName(top_up(spare)).withColumnRenamed("part", "extra")
     whole = F.when(F.col("size") > 0, drawn_whole).otherwise(nowhere)
