@@ -19,6 +19,7 @@ from tablelens.operators import numeric as N
 from tablelens.operators import sampling as L
 from tablelens.operators import series as W
 from tablelens.operators import table as T
+from tablelens.operators import trends
 from tablelens.session import read_table
 
 ORDER = ["event_ts", "event_id", "ingest_ts"]
@@ -117,6 +118,12 @@ def monthly_drift(spark, data_dir):
     return drift.monthly_drift(usage_events(spark, data_dir), "event_ts", CATEGORIES, MEASURES)
 
 
+def account_trends(spark, data_dir):
+    """Accounts whose weekly money rises or falls over their whole history, tested for significance."""
+    once = E.first_deliveries(usage_events(spark, data_dir), ["account_id", "event_ts", "amount"])
+    return trends.group_trends(once, "account_id", "event_ts", "amount")
+
+
 # Reference SQL (DuckDB dialect) for the queries whose result SQL can state; the event
 # log is a view named usage_events.
 
@@ -276,3 +283,21 @@ EVENTS_COLUMN_SUMMARY_SQL = f"""
 SELECT *, CAST(row_number() OVER (ORDER BY missing_pct DESC, ordinal) AS INTEGER) AS rank
 FROM ({EVENTS_COLUMN_SUMMARY_SQL})
 """
+
+# The p-value comes from the finite series for whole degrees of freedom, its coefficients from gamma functions.
+ACCOUNT_TRENDS_SQL = """
+WITH once AS (SELECT * FROM usage_events QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingest_ts) = 1),
+w AS (SELECT account_id, date_diff('week', DATE '2000-01-03', CAST(date_trunc('week', event_ts) AS DATE)) AS week, round(sum(amount), 2) AS y
+      FROM once WHERE account_id IS NOT NULL AND isfinite(amount) GROUP BY ALL),
+span AS (SELECT account_id, min(week) AS a, max(week) AS b FROM w GROUP BY account_id),
+filled AS (SELECT account_id, week - a AS x, coalesce(y, 0) AS y FROM (SELECT account_id, a, unnest(range(a, b + 1)) AS week FROM span) LEFT JOIN w USING (account_id, week)),
+f AS (SELECT account_id, count(*) AS n_weeks, CASE WHEN count(*) > 1 THEN regr_slope(y, x) END AS slope,
+             CASE WHEN count(*) <= 2 THEN 0 WHEN min(y) < max(y) THEN corr(y, x) END AS r FROM filled GROUP BY account_id),
+t AS (SELECT *, n_weeks - 2 AS df, CASE WHEN n_weeks > 2 THEN list_sum(list_transform(range(0, (n_weeks - 2) // 2), lambda k:
+               pow(1 - r * r, k) * CASE WHEN n_weeks % 2 = 0 THEN exp(lgamma(k + 0.5) - lgamma(0.5) - lgamma(k + 1.0))
+                                        ELSE exp(lgamma(k + 1.0) + lgamma(1.5) - lgamma(k + 1.5)) END)) END AS series FROM f),
+p AS (SELECT *, round(CASE WHEN df <= 0 THEN 1 WHEN df % 2 = 0 THEN 1 - abs(r) * series
+               ELSE 1 - 2 / pi() * (asin(least(1, abs(r))) + abs(r) * sqrt(greatest(0, 1 - r * r)) * coalesce(series, 0)) END, 5) AS p_value FROM t)
+SELECT account_id, n_weeks, slope, r, p_value,
+       CASE WHEN p_value < 0.05 AND slope > 0 THEN 'rising' WHEN p_value < 0.05 AND slope < 0 THEN 'falling' ELSE 'flat' END AS direction FROM p
+"""

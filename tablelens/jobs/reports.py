@@ -8,9 +8,12 @@ wrote.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelens.functions.columns import finite
 from tablelens.jobs import accounts as A
 from tablelens.jobs import events as E
 from tablelens.jobs import uploads as J
@@ -21,7 +24,10 @@ from tablelens.operators import groups as G
 from tablelens.operators import numeric as N
 from tablelens.operators import sampling as L
 from tablelens.operators import series as W
+from tablelens.operators import summaries
 from tablelens.operators import table as T
+from tablelens.operators import trends
+from tablelens.operators.drivers import group_differences
 from tablelens.plans.report import CLASSIC, CLASSIC_SECTIONS, CURRENT, CURRENT_SECTIONS, Dataset, run_file_reports, run_report
 from tablelens.plans.sinks import write_tables
 from tablelens.operators.insights import insights
@@ -79,6 +85,53 @@ def account_activity_report(spark: SparkSession, data_dir: str, output: str | No
     return table
 
 
+def trend_page(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The trend page of the event log: every measure by hour, day, week and month with rolling means.
+
+    Writes and returns the table ``series``; writes each measure's headline figures (``kpis``)
+    and labelled extremes (``extremes``) beside it, in place of an earlier run's.
+    """
+    events = E.usage_events(spark, data_dir)
+    numbers = events.withColumns({m: finite(events, m) for m in E.MEASURES})
+
+    def each(table) -> DataFrame:
+        parts = [table(m).select(F.lit(m).alias("measure"), "*") for m in E.MEASURES]
+        return reduce(DataFrame.unionByName, parts)
+
+    folder = output_dir(spark, "trend_page", output)
+    write_tables(spark, {
+        "series": lambda: trends.bucket_series(events, "event_ts", E.MEASURES),
+        "kpis": lambda: each(lambda m: W.trend_kpis(numbers, "event_ts", m, ["event_id", "ingest_ts"])),
+        "extremes": lambda: each(lambda m: D.labeled_points(numbers, "event_ts", m, "event_type", ["event_id", "ingest_ts"], 5, ["event_id"]).withColumnRenamed(m, "value")),
+    }, folder)
+    return spark.read.parquet(f"{folder}/series")
+
+
+def rolling_profile(spark: SparkSession, data_dir: str, output: str | None = None, days: int = 28) -> DataFrame:
+    """Profiles of the event log over the ``days`` days up to each day, from one stored summary a day and column."""
+    folder = f"{output_dir(spark, 'rolling_profile', output)}/days"
+    summaries.store_days(summaries.summarise_days(E.usage_events(spark, data_dir), "event_ts", E.MEASURES), folder, only_these=True)
+    return summaries.profile_spans(spark, folder, days)
+
+
+def refresh_days(spark: SparkSession, data_dir: str, days: list[str], output: str | None = None) -> None:
+    """Summarise single days of the event log again, or for the first time, and leave the other stored days as they are."""
+    folder = f"{output_dir(spark, 'rolling_profile', output)}/days"
+    events = E.usage_events(spark, data_dir).where(F.to_date("event_ts").isin(*[F.lit(d).cast("date") for d in days]))
+    summaries.store_days(summaries.summarise_days(events, "event_ts", E.MEASURES), folder)
+
+
+def churn_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What sets lost accounts apart: each attribute and event total, ranked by how far churned and kept accounts differ."""
+    text = ["region", "plan", "contract", "payment_method"]
+    own = ["tenure_months", "monthly_fee", "total_spend", "support_calls", "data_gb", "satisfaction"]
+    activity = ["n_events", "total_amount", "total_bytes", "mean_latency_ms"]
+    people = V.account_activity(A.accounts(spark, data_dir), E.usage_events(spark, data_dir), [*text, *own, "churned"])
+    people = materialize(people.withColumn("mean_latency_ms", F.round("mean_latency_ms", 4)))
+    found = group_differences(people, "churned", text, own + activity)
+    return found.select("column_name", F.col("n_1").alias("n_churned"), F.col("n_0").alias("n_kept"), "distance", "rank")
+
+
 def file_report(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
     """The current report over one uploaded CSV, XLSX or Parquet file, whose records are numbered in file order."""
     table = files.read_dataset(spark, path)
@@ -146,3 +199,29 @@ SELECT DISTINCT account_id, plan, contract, tenure_months, monthly_fee, satisfac
        total_amount, total_bytes, mean_latency_ms, last_event_ts
 FROM accounts LEFT JOIN activity USING (account_id)
 """
+
+TREND_PAGE_SQL = " UNION ALL ".join(
+    f"""SELECT '{m}' AS measure, '{grain}' AS grain, bucket_start, n, round(total, 6) AS total, round(total / n, 6) AS mean,
+       CASE WHEN bucket_start - INTERVAL {width - 1} {grain} >= min(bucket_start) OVER () THEN
+         round(sum(total) OVER w / sum(n) OVER w, 6) END AS rolling_mean
+FROM (SELECT CAST(date_trunc('{grain}', event_ts) AS TIMESTAMP) AS bucket_start, count(*) AS n, sum(CAST({m} AS DOUBLE)) AS total
+      FROM usage_events WHERE isfinite(CAST({m} AS DOUBLE)) AND event_ts IS NOT NULL GROUP BY 1)
+WINDOW w AS (ORDER BY bucket_start RANGE BETWEEN INTERVAL {width - 1} {grain} PRECEDING AND CURRENT ROW)"""
+    for m in E.MEASURES for grain, width in trends.GRAINS.items()
+)
+
+_PEOPLE_SQL = """SELECT p.*, n_events, total_amount, total_bytes, round(mean_latency_ms, 4) AS mean_latency_ms
+FROM (SELECT DISTINCT * FROM accounts) p JOIN activity USING (account_id) WHERE p.churned IN (0, 1)"""
+
+CHURN_DRIVERS_SQL = f"WITH activity AS ({ACCOUNT_ACTIVITY_SQL}), people AS ({_PEOPLE_SQL}), d AS (" + " UNION ALL ".join(
+    f"""SELECT {place} AS place, '{c}' AS column_name, (SELECT count(*) FROM people WHERE churned = 1 AND {present}) AS n_churned,
+       (SELECT count(*) FROM people WHERE churned = 0 AND {present}) AS n_kept,
+       (SELECT CASE WHEN min(n_1) > 0 AND min(n_0) > 0 THEN {distance} END FROM
+          (SELECT sum(a) OVER () AS n_1, sum(b) OVER () AS n_0, a, b, sum(a) OVER (ORDER BY v) AS up_1, sum(b) OVER (ORDER BY v) AS up_0
+           FROM (SELECT {c} AS v, count(*) FILTER (WHERE churned = 1) AS a, count(*) FILTER (WHERE churned = 0) AS b FROM people WHERE {present} GROUP BY 1))) AS distance"""
+    for place, (c, present, distance) in enumerate(
+        [(c, f"{c} IS NOT NULL", "sum(abs(a / n_1 - b / n_0)) / 2") for c in ("region", "plan", "contract", "payment_method")]
+        + [(c, f"isfinite(CAST({c} AS DOUBLE))", "max(abs(up_1 / n_1 - up_0 / n_0))") for c in
+           ("tenure_months", "monthly_fee", "total_spend", "support_calls", "data_gb", "satisfaction", "n_events", "total_amount", "total_bytes", "mean_latency_ms")])
+) + """) SELECT column_name, n_churned, n_kept, distance,
+  CAST(row_number() OVER (ORDER BY round(distance, 6) DESC NULLS LAST, place) AS INTEGER) AS rank FROM d"""

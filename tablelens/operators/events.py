@@ -76,3 +76,8 @@ def account_activity(accounts: DataFrame, events: DataFrame, keep: list[str]) ->
     )
     people = accounts.select("account_id", *keep).dropDuplicates(["account_id"])
     return people.join(activity, "account_id", "left").withColumn("n_events", F.coalesce("n_events", F.lit(0).cast("long")))
+
+
+def first_deliveries(df: DataFrame, columns: list[str], key: str = "event_id", arrival: str = "ingest_ts") -> DataFrame:
+    """``key`` and ``columns`` of every event once, as it first arrived."""
+    return df.groupBy(q(key).alias(key)).agg(*[F.min_by(q(c), q(arrival)).alias(c) for c in columns])

@@ -65,14 +65,14 @@ def read_dataset(spark: SparkSession, path: str) -> DataFrame:
     if _reader(ext) == "csv":
         lines = csv_lines_from_files(spark, path)
         found = U.csv_column_types(lines).orderBy("column_no").collect()  # one row per column of one file
-        names = _distinct_names([c.column_name for c in found])
+        names = distinct_names([c.column_name for c in found])
         return U.typed_table(lines, [(c.column_name, n, c.kind) for c, n in zip(found, names)]).select(
             "record_no", *[q(n) for n in names])
     cells = X.read_workbooks(workbook_files(spark, path))
     found = X.column_kinds(cells).orderBy("column_no").collect()
     types = {"numeric": "double", "datetime": "timestamp_ntz", "boolean": "boolean", "categorical": "string"}
     values = [F.max(F.when(F.col("column_no") == c.column_no, F.col("value"))).try_cast(types[c.column_kind]).alias(n)
-              for c, n in zip(found, _distinct_names([c.column_name for c in found]))]
+              for c, n in zip(found, distinct_names([c.column_name for c in found]))]
     return cells.groupBy(F.col("record_no").cast("long").alias("record_no")).agg(*values)
 
 
@@ -86,7 +86,7 @@ def _reader(ext: str) -> str:
     return U.READERS[ext]
 
 
-def _distinct_names(names: list[str]) -> list[str]:
+def distinct_names(names: list[str]) -> list[str]:
     taken, out = {"record_no", "file_name", "n_unreadable"}, []
     for name in names:
         name = name.replace(".", "_")

@@ -29,6 +29,7 @@ CASES = [
     (E.ingest_delay_buckets, E.INGEST_DELAY_BUCKETS_SQL), (E.events_correlations, E.EVENTS_CORRELATIONS_SQL),
     (E.events_column_summary, E.EVENTS_COLUMN_SUMMARY_SQL), (E.missing_matrix, E.MISSING_MATRIX_SQL),
     (E.monthly_drift, E.MONTHLY_DRIFT_SQL), (P.account_activity_report, P.ACCOUNT_ACTIVITY_SQL),
+    (E.account_trends, E.ACCOUNT_TRENDS_SQL), (P.trend_page, P.TREND_PAGE_SQL), (P.churn_drivers, P.CHURN_DRIVERS_SQL),
 ]
 
 
