@@ -65,3 +65,14 @@ def test_complete_cases_keeps_infinity(spark):
     rows = [(1, 1.0), (2, float("inf")), (3, float("nan")), (4, None)]
     df = spark.createDataFrame(rows, "id long, v double")
     assert sorted(r["id"] for r in T.complete_cases(df, ["v"]).collect()) == [1, 2]
+
+
+def optimized(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_distinct_values_are_grouped_one_by_one(spark):
+    rows = [(1, 0.0, "a", None, {1: "x"}), (1, -0.0, "A", None, {1: "x"}), (2, float("nan"), "a ", None, {2: "x"}), (None, 1.5, None, None, None)]
+    summary = T.column_summary(spark.createDataFrame(rows, "a long, b double, c string, d string, e map<int,string>"))
+    assert {r["column_name"]: r["distinct"] for r in summary.collect()} == {"a": 2, "b": 2, "c": 3, "d": 0, "e": 2}
+    assert "Expand" not in optimized(summary)  # which would group rows as wide as the table
