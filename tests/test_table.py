@@ -76,3 +76,10 @@ def test_distinct_values_are_grouped_one_by_one(spark):
     summary = T.column_summary(spark.createDataFrame(rows, "a long, b double, c string, d string, e map<int,string>"))
     assert {r["column_name"]: r["distinct"] for r in summary.collect()} == {"a": 2, "b": 2, "c": 3, "d": 0, "e": 2}
     assert "Expand" not in optimized(summary)  # which would group rows as wide as the table
+
+
+def test_missing_flags_travel_packed(spark):
+    df = spark.createDataFrame([(3, None, "x"), (1, 2.0, None), (2, float("nan"), "y")], "id long, v double, s string")
+    flags = T.missing_flags(df, ["id"])
+    assert sorted(map(tuple, flags.collect())) == [(0, "s", 1), (0, "v", 0), (1, "s", 0), (1, "v", 1), (2, "s", 0), (2, "v", 1)]
+    assert "is_missing" not in optimized(flags).split("Window", 1)[1]  # rows are ordered before they are unpacked
