@@ -38,3 +38,12 @@ def test_approximate_profile_of_a_small_table_is_exact(spark):
     assert tuple(r) == ("x", 101, 1, 26, 51, 76, 101)
     rows = {r.column_name: (r.non_null, r.missing, r.approx_distinct) for r in column_summary(df, approx_distinct=True).collect()}
     assert rows["y"] == (51, 50, 5) and rows["x"][:2] == (101, 0) and abs(rows["x"][2] - 101) <= 6
+
+
+def test_csv_overview_keeps_records_whole(spark, lines):
+    more = spark.createDataFrame([("up/readings.csv", 8, "1.0,a"), ("up/readings.csv", 9, "5,b,c"), ("up/empty.csv", 1, "a,b")], lines.schema)
+    profile = U.csv_upload_profile(lines.union(more))
+    assert {tuple(r)[:9] + (r.n_bad,) for r in profile.collect()} == {
+        ("up/readings.csv", 7, 2, 1, 1, 0, 0, 1, 2, 1), ("up/empty.csv", 0, 2, 2, 0, 0, 0, 0, 0, 0)}
+    grouped = [line for line in profile._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [" in line]
+    assert not any("record_no" in line.split("]")[0] for line in grouped)  # no regrouping of single cells into records
