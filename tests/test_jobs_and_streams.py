@@ -1,7 +1,9 @@
 import os
 import tempfile
+import time
 
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 from oracle import rows_of
 from tablelens.jobs import events as E
@@ -60,6 +62,37 @@ def test_event_stream_survives_restart(spark, data_root):
     _same(stream_column_summary(spark, source, work), T.column_summary(events), 0)
 
 
+def test_event_stream_asks_its_store_once_per_value(spark):
+    asked = []
+
+    class Listener(StreamingQueryListener):
+        def onQueryStarted(self, event):
+            pass
+
+        def onQueryProgress(self, event):
+            asked.extend(s.customMetrics["rocksdbGetCount"] for s in event.progress.stateOperators)
+
+        def onQueryTerminated(self, event):
+            pass
+
+    root = tempfile.mkdtemp(prefix="tablelens-repeats-")
+    source, work = os.path.join(root, "in"), os.path.join(root, "work")
+    rows = spark.range(0, 3000, 1, 1).select((F.col("id") % 3).alias("kind"), F.when(F.col("id") % 2 == 0, F.lit(0.5)).alias("share"))
+    rows.write.parquet(source)
+    rows.write.mode("append").parquet(source)
+    listener = Listener()
+    spark.streams.addListener(listener)
+    try:
+        _same(stream_column_summary(spark, source, work), T.column_summary(rows.union(rows)), 0)
+        deadline = time.time() + 30
+        while len(asked) < 2 and time.time() < deadline:
+            time.sleep(0.1)
+    finally:
+        spark.streams.removeListener(listener)
+    # two batches of 3,000 rows with four values: once each, not once per cell
+    assert len(asked) >= 2 and 0 < sum(asked) <= 16
+
+
 def test_upload_stream_equals_batch_profile(spark, data_root):
     data = os.path.join(data_root, "sf0.001")
     lines = U.upload_lines(spark, data)
