@@ -2,6 +2,7 @@
 
 import math
 import random
+import tempfile
 
 from tablelens.operators.numeric import kde_grid
 
@@ -21,3 +22,12 @@ def test_densities_match_the_plain_sum(spark):
             assert abs(r.x - (min(xs) + r.point * (max(xs) - min(xs)) / 39)) < 1e-9 * max(xs)
             want = sum(math.exp(-(((r.x - x) / h) ** 2) / 2) for x in xs) / (n * h * math.sqrt(2 * math.pi))
             assert abs(r.density - want) <= 1e-9 / h
+
+
+def test_grids_of_many_groups_are_not_broadcast(spark):
+    df = spark.createDataFrame([(g, float(i * i)) for g in range(3) for i in range(30)], "g int, x double")
+    folder = tempfile.mkdtemp(prefix="density-")
+    df.write.mode("overwrite").parquet(folder)  # a small file, which the planner takes for a small result
+    plan = kde_grid(spark.read.parquet(folder), ["g"], 1000, few_groups=False)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join " in line and "_at" in line or "_cell" in line and "Join " in line]
+    assert len(joins) >= 2 and all("strategy=merge" in line for line in joins)

@@ -8,6 +8,7 @@ from fixtures import workbook
 from pyspark.sql import functions as F
 
 from tablelens.jobs import reports
+from tablelens.operators import filewise
 from tablelens.plans.report import CURRENT, Dataset, run_report
 from tablelens.sources import uploads as U
 from tablelens.sources import workbooks as X
@@ -89,3 +90,12 @@ def test_typed_cells_compare_outside_utc(spark, report):
         assert [r.duplicate_rows for r in U.csv_upload_profile(lines).collect()] == [1]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_sections_made_from_others_do_not_read_the_records_again(spark, report):
+    shared = {"quartiles", "top_values", "flows", "values"}
+    written = lambda name: spark.read.parquet(f"{report}/out/{'_inputs/' if name in shared else ''}{name}")
+    later = filewise.later_sections(spark.read.parquet(f"{report}/out/_inputs/columns"), written, CURRENT)
+    assert {"sankey_links", "scatter_matrix_diagonal", "pair_trends"} <= set(later)
+    for name in set(later) - {"normality_test", "sankey_links"}:  # these two run a first step when they are built
+        assert not [f for f in later[name]().inputFiles() if "/records/" in f], name
