@@ -19,8 +19,11 @@ from tablelens.functions.columns import columns_of_kind, q
 ROLE_SCHEMA = "chart string, role string, position int, column_name string"
 
 
-def column_roles(df: DataFrame, exclude: tuple[str, ...] = ()) -> DataFrame:
-    """Rows ``(chart, role, position, column_name)``; picks that are unavailable give no row."""
+def column_roles(df: DataFrame, exclude: tuple[str, ...] = (), counts: DataFrame | None = None) -> DataFrame:
+    """Rows ``(chart, role, position, column_name)``; picks that are unavailable give no row.
+
+    ``counts`` may pass the ``value_count_table`` of the text columns computed once before.
+    """
     num = columns_of_kind(df, "numeric", exclude)
     cat = columns_of_kind(df, "categorical", exclude)
     dt = [f.name for f in df.schema.fields
@@ -44,7 +47,10 @@ def column_roles(df: DataFrame, exclude: tuple[str, ...] = ()) -> DataFrame:
     fixed_df = spark.createDataFrame(fixed, ROLE_SCHEMA)
     if not cat:
         return fixed_df
-    d = df.agg(*[F.count_distinct(q(c)).alias(f"_d{i}") for i, c in enumerate(cat)])
+    if counts is None:
+        d = df.agg(*[F.count_distinct(q(c)).alias(f"_d{i}") for i, c in enumerate(cat)])
+    else:
+        d = counts.agg(*[F.count(F.when(F.col("column_name") == c, F.col("value"))).alias(f"_d{i}") for i, c in enumerate(cat)])
     entries = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(c).alias("name"), F.col(f"_d{i}").alias("d")) for i, c in enumerate(cat)])
 
     def first(lo: int, hi: int, nth: int = 1):

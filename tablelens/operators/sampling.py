@@ -7,9 +7,10 @@ partitioning; see ``tablelens.functions.sampling`` for how the cut stays distrib
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import finite, q
@@ -37,6 +38,52 @@ def _ties(df: DataFrame, key: str, tie_break: list[str] | None) -> list[str]:
     return list(tie_break) if tie_break else [key]
 
 
+def drawable_rows(df: DataFrame, key: str, samples: list[tuple[list[str], list[str], int]], cells: list[str] | None = None,
+                  cell_sample: tuple[list[str], int] | None = None, seed: int = 42) -> DataFrame:
+    """The rows of ``df`` that any of several samples can hold: a small table that yields the same samples.
+
+    A sample ``(numbers, texts, k)`` is the first ``k`` rows in MD5-of-key order that are complete in
+    those columns; ``cell_sample = (numbers, k)`` holds ``k`` such rows for every combination of the few
+    values of the columns ``cells``.  One pass counts rows by the leading zeros of their MD5; the second
+    keeps, per sample, the rows with as many zeros as at least ``k`` rows have.
+    """
+    cells = list(cells or [])
+
+    def complete(numbers: list[str], texts: list[str]) -> Column:
+        return reduce(Column.__and__, [finite(df, c).isNotNull() for c in numbers] + [q(c).isNotNull() for c in texts], F.lit(True))
+
+    wanted = [(complete(numbers, texts), k) for numbers, texts, k in samples]
+    if cell_sample:
+        wanted.append((complete(cell_sample[0], cells), cell_sample[1]))
+    md5 = sample_key(seed, q(key))
+    zeros = (F.lit(32) - F.length(F.ltrim(md5, F.lit("0")))).alias("_zeros")
+    wanted.append((F.lit(True), max(k for _, k in wanted)))
+    flags = [c.alias(f"_s{i}") for i, (c, _) in enumerate(wanted)]
+    counts = df.select(zeros, *[q(c).alias(f"_c{i}") for i, c in enumerate(cells)], *flags).groupBy(
+        "_zeros", *[f"_c{i}" for i in range(len(cells))]).agg(*[F.count_if(f"_s{i}") for i in range(len(wanted))]).collect()
+
+    def limit(rows: list, i: int) -> str:
+        """A text above the MD5s of the first ``k`` rows of sample ``i`` and below most others."""
+        for z in range(32, 0, -1):
+            if sum(r[1 + len(cells) + i] for r in rows if r[0] >= z) >= wanted[i][1]:
+                return "0" * (z - 1) + "1"
+        return "g"
+
+    # most samples lie within what the largest needs of complete rows; only rarer ones are looked for by their columns,
+    # which keeps the condition short enough to be compiled
+    common = limit(counts, len(wanted) - 1)
+    rare = [F.when(wanted[i][0], F.lit(at)) for i in range(len(samples)) if (at := limit(counts, i)) > common]
+    if cell_sample:
+        by_cell: dict[tuple, list] = {}
+        for r in counts:
+            by_cell.setdefault(tuple(r[1 : 1 + len(cells)]), []).append(r)
+        found = [(cell, limit(rows, len(samples))) for cell, rows in by_cell.items() if None not in cell]
+        here = [F.when(reduce(Column.__and__, [q(c) == F.lit(v) for c, v in zip(cells, cell)]), F.lit(at)) for cell, at in found if at > common]
+        if here:
+            rare.append(F.when(wanted[len(samples)][0], F.coalesce(*here)))
+    return df.where(md5 < (F.greatest(F.lit(common), *rare) if rare else F.lit(common)))
+
+
 def facet_sample(df: DataFrame, x: str, y: str, row: str, col: str | None, key: str, n: int = 300, seed: int = 42,
                  tie_break: list[str] | None = None) -> DataFrame:
     """At most ``n`` complete ``(x, y)`` points per ``(row, col)`` cell; without ``col`` the

@@ -55,3 +55,17 @@ def test_time_trend_on_events(spark, sf01):
     means = [r["rolling_mean"] for r in out]
     assert len(out) == 10000 and sum(m is None for m in means) == 332
     assert means[332] == pytest.approx(50.1146, abs=1e-4) and means[-1] == pytest.approx(46.0677, abs=1e-4)
+
+
+def test_trends_of_several_columns_skip_their_own_gaps(spark):
+    rows = [(i, float(i * i % 31) if i % 3 else None, float("nan") if i % 5 == 0 else float(i)) for i in range(200)]
+    df = spark.createDataFrame(rows, "id long, a double, b double").repartition(4)
+    got = {(r["column_name"], r["position"]): r for r in W.rolling_trend(df, ["a", "b"], ["id"], ["id"], 20).collect()}
+    for place, name in ((1, "a"), (2, "b")):
+        kept = [(r[0], r[place]) for r in rows if r[place] is not None and r[place] == r[place]]
+        w = len(kept) // 20
+        for i, (key, value) in enumerate(kept):
+            r = got.pop((name, i))
+            mean = None if i < w - 1 else pytest.approx(sum(v for _, v in kept[i - w + 1 : i + 1]) / w)
+            assert (r["id"], r["value"], r["rolling_mean"]) == (key, value, mean)
+    assert not got

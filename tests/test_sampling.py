@@ -66,3 +66,22 @@ def test_scatter_matrix_writes_its_diagonal(spark, sf01, tmp_path):
     for points in areas.values():
         # the grid ends at the extremes, so a little of each density lies outside it
         assert 0.7 < sum((b[0] - a[0]) * (a[1] + b[1]) / 2 for a, b in zip(points, points[1:])) <= 1.001
+
+
+def test_few_rows_yield_every_sample(spark):
+    """Samples drawn from the preselected rows equal those of the whole table, also of rare cells and sparse columns."""
+    def row(i):
+        return (i, float(i % 97), None if i % 3 else float(i), float(i) if i % 2000 == 0 else None, "rare" if i % 1000 == 1 else "often", "u" if i % 2 else None)
+
+    df = spark.createDataFrame([row(i) for i in range(30_000)], "id long, x double, y double, sparse double, g string, h string").repartition(5)
+    samples = [(["x", "y"], ["h"], 40), (["x", "sparse"], [], 40), (["x"], [], 25)]
+    few = L.drawable_rows(df, "id", samples, ["g"], (["x", "y"], 20)).localCheckpoint()
+    assert few.count() < 2_000
+
+    def drawn(rows):
+        return [sorted(map(tuple, t.collect()), key=str) for t in (
+            L.scatter_points(rows, [("x", "y")], "id", "h", 40), L.scatter_points(rows, [("x", "sparse")], "id", None, 40),
+            L.scatter_matrix(rows, ["x"], "id", 25), L.facet_sample(rows, "x", "y", "g", None, "id", 20))]
+
+    want = drawn(df)
+    assert [len(t) for t in want] == [40, 15, 25, 30] and drawn(few) == want
